@@ -1,0 +1,24 @@
+"""Join helpers: broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows, so the check stays cheap for a side
+    that turns out to be large."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_with_checked_broadcast(big: DataFrame, small: DataFrame, on: Column, how: str,
+                                max_rows: int) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when its row
+    count is proven to be at most ``max_rows``; otherwise a shuffle join, where
+    adaptive execution may still choose a broadcast or split skewed keys."""
+    if fits_broadcast(small, max_rows):
+        small = F.broadcast(small)
+    return big.join(small, on, how)
