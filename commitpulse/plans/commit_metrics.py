@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from commitpulse.operators import approx as X
 from commitpulse.operators import commits as C
+from commitpulse.operators import dedup as D
 from commitpulse.operators import metrics as M
 from commitpulse.operators import quality as Q
 from commitpulse.operators import ranking as R
+from commitpulse.operators import summary as S
 from commitpulse.plans.commit_tables import changelog, commit_log, decoded, first, latest
+from commitpulse.plans.log_jobs import new_workdir
+from commitpulse.sources.files import write_once
 
 
 def total_commits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,3 +113,55 @@ def daily_authors_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_committers_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.top_committers_approx(first(spark, base_dir))
+
+
+def all_commit_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every committer and author metric in one plan over one read of the log."""
+    return S.all_metrics(decoded(spark, base_dir))
+
+
+def author_metrics_app(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five author tables (daily commits, daily authors, by login, by day
+    and login, by language) over one latest-per-URL table."""
+    by_url = S.shared_by_url(decoded(spark, base_dir))
+    flat_rows = C.flat_commits(by_url)
+    return S.author_metric_tables(D.latest_commit_per_url(flat_rows),
+                                  D.commit_changelog(flat_rows))
+
+
+def metrics_as_of_seq(spark: SparkSession, base_dir: str, upto_seq: int | None = None) -> DataFrame:
+    """Committer metrics as they stood once the log reached ``upto_seq``
+    (the whole log when None): the filter reaches the Parquet scan."""
+    log = commit_log(spark, base_dir)
+    if upto_seq is not None:
+        log = log.where(F.col("seq") <= F.lit(int(upto_seq)))
+    dec = C.decode_commits(log)
+    return S.committer_metric_rows(dec, D.first_commit_per_url(dec))
+
+
+def export_author_counts(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Export commits-per-author lines ``{"key": login, "value": commits}`` to
+    ``out_dir``: every author that any version ever named, with its current
+    count (0 once no URL names it any more). Returns the export read back,
+    latest line per login."""
+    by_url = S.shared_by_url(decoded(spark, base_dir))
+    flat_rows = C.flat_commits(by_url)
+    counts = M.commits_by_author(D.latest_commit_per_url(flat_rows))
+    authors = (D.commit_changelog(flat_rows).where(F.col("login").isNotNull())
+               .select("login").distinct())
+    lines = (authors.join(counts, "login", "left")
+             .select(F.col("login").alias("key"),
+                     F.coalesce(F.col("commits"), F.lit(0).cast("bigint")).alias("value")))
+    write_once(lines, f"{out_dir}/batch_id=0", fmt="json")
+    return read_exported_counts(spark, out_dir)
+
+
+def read_exported_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Exported author lines read back: the latest line (largest batch) per login."""
+    exported = spark.read.schema("key string, value long, batch_id long").json(out_dir)
+    return (exported.groupBy("key").agg(F.max_by("value", "batch_id").alias("commits"))
+            .select(F.col("key").alias("login"), "commits"))
+
+
+def export_author_counts_in_workdir(spark: SparkSession, base_dir: str) -> DataFrame:
+    return export_author_counts(spark, base_dir, new_workdir(spark, "export_author_counts"))
