@@ -43,15 +43,17 @@ def top_committers(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     return top.select(rank.alias("rank"), "login", "commits")
 
 
-def top_committers_report(top: DataFrame) -> DataFrame:
-    """The ranking as one keyed line, none when the ranking is empty.
-    Columns: key, value."""
+def top_committers_report(top: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """The ranking as one keyed line, none when the ranking is empty; with
+    ``by``, one line per group of rankings (each at most ``k`` rows).
+    Columns: (by...), key, value."""
+    by = by or []
     entry = F.concat(json_quote_or_null(F.col("login")), F.lit(" ("),
                      F.col("commits").cast("string"), F.lit(")"))
-    folded = top.agg(F.array_sort(F.collect_list(F.struct("rank", entry.alias("entry"))))
-                     .alias("entries"))
+    folded = top.groupBy(*by).agg(
+        F.array_sort(F.collect_list(F.struct("rank", entry.alias("entry")))).alias("entries"))
     return (folded.where(F.size("entries") > 0)
-            .select(F.lit(KEY_TOP5).alias("key"),
+            .select(*by, F.lit(KEY_TOP5).alias("key"),
                     F.concat(F.lit("top5_committers: "),
                              F.array_join(F.transform("entries", lambda e: e["entry"]), ", "))
                     .alias("value")))

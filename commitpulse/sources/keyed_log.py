@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from commitpulse.sources.files import list_versions, write_once
+from commitpulse.sources.files import exists, list_versions, write_once
 
 LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -102,7 +102,8 @@ def log_high_water(spark: SparkSession, log_path: str) -> int:
 
 
 def append_keyed_log(spark: SparkSession, log_path: str, records: DataFrame,
-                     order_by: list[str], partitions: int = 16) -> DataFrame:
+                     order_by: list[str], partitions: int = 16,
+                     segment: str | None = None) -> DataFrame:
     """Append ``records`` (key, value and any provenance columns) to the log.
 
     New seqs are larger than every seq in the log, distinct, and rise in the
@@ -112,7 +113,12 @@ def append_keyed_log(spark: SparkSession, log_path: str, records: DataFrame,
     gets ``hash(key) mod partitions``. The batch lands as one new segment
     folder, written completely before it becomes visible; earlier segments are
     never rewritten. Returns the appended records as stored, with their
-    provenance columns."""
+    provenance columns.
+
+    ``segment`` names the new segment; a caller that replays the same batch
+    under the same name (a retried micro-batch) appends nothing twice."""
+    if segment is not None and exists(spark, f"{log_path}/segment={segment}"):
+        return spark.read.parquet(f"{log_path}/segment={segment}")
     base = log_high_water(spark, log_path)
     numbered = (records.orderBy(*order_by)
                 .withColumn("seq", F.lit(base + 1) + F.monotonically_increasing_id()))
@@ -129,6 +135,6 @@ def append_keyed_log(spark: SparkSession, log_path: str, records: DataFrame,
     out = numbered.select(
         "seq", F.coalesce(F.col("_known"), new_partition).cast("int").alias("log_partition"),
         "key", "value", F.current_timestamp().alias("log_time"), *extras)
-    path = f"{log_path}/segment={base + 1:020d}"
+    path = f"{log_path}/segment={segment if segment is not None else f'{base + 1:020d}'}"
     write_once(out, path)
     return spark.read.parquet(path).select(*LOG_COLUMNS, *extras)
