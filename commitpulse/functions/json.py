@@ -14,7 +14,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Marker appended after the parsed text; a control character (written as a
@@ -25,17 +25,36 @@ _END_MARKER_JSON = '"\\u0001end"'
 JSON_SPACE = " \t\n\r"
 
 
+PARSED = "_json_doc"
+
+
+def parse_wrapped(text: Column) -> Column:
+    """``text`` parsed inside ``[<text>,"<end marker>"]`` as a variant."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _END_MARKER_JSON + "]")))
+
+
+def with_parsed_json(df: DataFrame, text: str) -> DataFrame:
+    """Add the parsed form of column ``text`` as its own column, parsed once.
+
+    Parsing is the expensive step, and the optimizer would otherwise copy it
+    into every filter it pushes towards the scan. Passing the rows through a
+    one-element ``inline`` makes the parsed value a generated column: later
+    filters and field extractions read it and cannot be pushed beneath it."""
+    parsed = df.withColumn(PARSED, parse_wrapped(F.col(text)))
+    return parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns]))))
+
+
 class JsonDoc:
     """A text column parsed as exactly one JSON object.
 
-    ``doc.is_object`` is true only for such text; the field getters return
-    NULL for missing fields, JSON nulls and values of another JSON type.
-    Paths are written relative to the object, as ``"$.a.b"``.
+    Build it over a frame from :func:`with_parsed_json`. ``doc.is_object`` is
+    true only for text that is one strict JSON object; the field getters
+    return NULL for missing fields, JSON nulls and values of another JSON
+    type. Paths are written relative to the object, as ``"$.a.b"``.
     """
 
-    def __init__(self, text: Column):
-        wrapped = F.concat(F.lit("["), text, F.lit("," + _END_MARKER_JSON + "]"))
-        self._v = F.try_parse_json(wrapped)
+    def __init__(self, text: Column, parsed: Column | None = None):
+        self._v = F.col(PARSED) if parsed is None else parsed
         first_char = F.substring(F.ltrim(text, F.lit(JSON_SPACE)), 1, 1)
         self.is_object = F.coalesce(
             (first_char == F.lit("{"))
@@ -49,8 +68,8 @@ class JsonDoc:
         return "$[0]" + path[1:]
 
     def node(self, path: str) -> Column:
-        """The variant node at ``path``; NULL when missing or not an object doc."""
-        return F.when(self.is_object, F.variant_get(self._v, self._abs(path), "variant"))
+        """The variant node at ``path``; NULL when missing."""
+        return F.variant_get(self._v, self._abs(path), "variant")
 
     def kind(self, path: str) -> Column:
         """JSON type of the node as Spark names it (STRING, BIGINT, VOID for
@@ -74,8 +93,3 @@ class JsonDoc:
     def has(self, path: str) -> Column:
         """True when the field exists (a JSON null counts as present)."""
         return F.coalesce(self.node(path).isNotNull(), F.lit(False))
-
-
-def parse_object(text: Column) -> JsonDoc:
-    """Parse ``text`` as exactly one strict JSON object (see :class:`JsonDoc`)."""
-    return JsonDoc(text)

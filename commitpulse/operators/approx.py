@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviations: a quarter of the accepted error (2% for the
-# totals, 3% per day), i.e. four standard deviations of head room.
-TOTAL_RSD = 0.005
-DAILY_RSD = 0.0075
+# Relative standard deviations, chosen so the accepted error (2% for the
+# totals, 3% per day) is at least 3.5 standard deviations: 0.0075 gives 2^15
+# registers (standard error about 0.57%), 0.01 gives 2^14 (about 0.81%).
+# Larger sketches cost more to merge and to compile without a real gain.
+TOTAL_RSD = 0.0075
+DAILY_RSD = 0.01
 # Logins tracked by the frequent-items sketch. Its count error is at most
 # about 3.5 / TRACKED of all rows, well inside 0.001 of them.
 TRACKED_LOGINS = 8192

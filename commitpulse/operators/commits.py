@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitpulse.functions.json import JsonDoc
+from commitpulse.functions.json import JsonDoc, with_parsed_json
 from commitpulse.functions.text import author_date_to_timestamp, utc_day
 
 DECODED_COLUMNS = [
@@ -47,7 +47,7 @@ def decode_status(commit_log: DataFrame) -> DataFrame:
               .when(F.col("value").isNull(), F.lit("deleted"))
               .when(~doc.is_object, F.lit("malformed"))
               .otherwise(F.lit("ok")))
-    return commit_log.select(
+    return with_parsed_json(commit_log, "value").select(
         "seq", "log_partition", "log_time", "key", "value", status.alias("status"),
         *_decode_columns(doc),
         doc.string("$.url").alias("message_url"),
@@ -62,7 +62,7 @@ def decode_commits(commit_log: DataFrame) -> DataFrame:
     Wrongly typed or missing fields are NULL; event_time is the author date in
     UTC, NULL when unreadable. Redeliveries and revisions each give a row."""
     doc = JsonDoc(F.col("value"))
-    decoded = commit_log.where(F.col("key").isNotNull()).select(
+    decoded = with_parsed_json(commit_log.where(F.col("key").isNotNull()), "value").select(
         "seq", "log_partition", "log_time", doc.is_object.alias("_ok"), *_decode_columns(doc))
     return (decoded.where(F.col("_ok"))
             .withColumn("event_time", author_date_to_timestamp(F.col("author_date")))
@@ -76,7 +76,8 @@ def commit_decode_rejects(commit_log: DataFrame) -> DataFrame:
     reason = (F.when(F.col("key").isNull(), F.lit("no key"))
               .when(F.col("value").isNull(), F.lit("deleted"))
               .when(~doc.is_object, F.lit("malformed")))
-    return (commit_log.select("seq", "key", "value", reason.alias("reason"))
+    return (with_parsed_json(commit_log, "value").select("seq", "key", "value",
+                                                          reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from commitpulse.functions.json import JsonDoc
+from commitpulse.functions.json import JsonDoc, with_parsed_json
 from commitpulse.functions.text import author_date_to_timestamp, utc_day
 
 FIRST_COLUMNS = ["seq", "log_time", "url", "committer_login", "author_login", "author_date",
@@ -67,7 +67,7 @@ def upsert_commit_table(commit_log: DataFrame) -> DataFrame:
     doc = JsonDoc(F.col("value"))
     author_date = doc.string("$.author_date")
     deleted = F.col("value").isNull()
-    candidates = commit_log.where(F.col("key").isNotNull()).select(
+    candidates = with_parsed_json(commit_log.where(F.col("key").isNotNull()), "value").select(
         F.col("key").alias("url"), "seq", deleted.alias("deleted"),
         doc.is_object.alias("_ok"),
         doc.string("$.author.login").alias("author_login"),

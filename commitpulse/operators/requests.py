@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitpulse.functions.intervals import DEFAULT_AS_OF, request_cutoff
-from commitpulse.functions.json import JsonDoc
+from commitpulse.functions.json import JsonDoc, with_parsed_json
 
 
 def _parsed_lines(request_lines: DataFrame) -> DataFrame:
     doc = JsonDoc(F.col("line"))
-    return request_lines.select(
+    return with_parsed_json(request_lines, "line").select(
         "line_id", "file_name", "line_no", "line",
         doc.is_object.alias("_is_object"),
         doc.string("$.login").alias("login"),
@@ -75,7 +75,7 @@ def publish_requests(valid: DataFrame) -> DataFrame:
 
 def _decoded_log(request_log: DataFrame) -> DataFrame:
     doc = JsonDoc(F.col("value"))
-    return request_log.select(
+    return with_parsed_json(request_log, "value").select(
         "seq", "key", "value", "log_time",
         doc.is_object.alias("_is_object"),
         doc.string("$.login").alias("login"),

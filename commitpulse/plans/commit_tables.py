@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from commitpulse.operators import commits as C
 from commitpulse.operators import dedup as D
 from commitpulse.session import prepare_session
-from commitpulse.sources.tables import COMMIT_LOG, read_table
+from commitpulse.sources.tables import COMMIT_LOG, read_table, spread_scan
 
 
 def commit_log(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare_session(spark)
-    return read_table(spark, base_dir, COMMIT_LOG)
+    return spread_scan(read_table(spark, base_dir, COMMIT_LOG))
 
 
 def decoded(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,3 +32,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(base_dir, name))
     cols = TABLE_COLUMNS.get(name)
     return df.select(*cols) if cols else df
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than cores.
+
+    A large log arrives as many files and splits, and this is a no-op; a log
+    held in one file with one row group would otherwise be decoded by a
+    single task."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

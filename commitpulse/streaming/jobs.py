@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitpulse.functions.json import JsonDoc
+from commitpulse.functions.json import JsonDoc, with_parsed_json
 from commitpulse.functions.text import author_date_to_timestamp, json_quote_or_null
 from commitpulse.operators.ranking import (KEY_COMMITTERS, KEY_TOP5, KEY_TOTAL_COMMITS,
                                            TOPIC_COMMITTERS, TOPIC_LANGUAGES, TOPIC_TOP5,
@@ -38,7 +38,7 @@ def upsert_candidates(log_stream: DataFrame) -> DataFrame:
     """Deletions and timed decodable records, per key, for the upsert table."""
     doc = JsonDoc(F.col("value"))
     author_date = doc.string("$.author_date")
-    rows = log_stream.where(F.col("key").isNotNull()).select(
+    rows = with_parsed_json(log_stream.where(F.col("key").isNotNull()), "value").select(
         F.col("key").alias("url"), "seq", F.col("value").isNull().alias("deleted"),
         doc.is_object.alias("_ok"), doc.string("$.author.login").alias("author_login"),
         author_date.alias("author_date"),
