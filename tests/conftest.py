@@ -10,11 +10,12 @@ import time
 
 import pytest
 
+from commitpulse.session import build_session, set_shared_dir_if_unset
+
+# Python-side timestamps (collect) follow the process zone; compare in UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from commitpulse.session import build_session, set_shared_dir_if_unset  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -16,6 +16,7 @@ def lines_df(spark, lines):
 
 
 def test_strict_json_objects(spark):
+    # Made-up request lines, clean and malformed, for the test.
     lines = ['{"login": "a", "interval": "3d"}', "", "   ", "nope", "{'login': 'a'}", "null",
              "[1]", "7", '"s"', '{"login": "x", "interval": "3d"', '{"login":"b"} trailing',
              '{"a":1}{"b":2}', ' \t{"login": "c", "interval": 3}\n', '{"login":"d","login":"e"}']
