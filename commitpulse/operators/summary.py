@@ -1,14 +1,16 @@
-"""Many metrics in one plan over one read of the log.
-
-``shared_by_url`` hash-partitions the decoded log on ``url`` once; the
-first-wins aggregate, the latest-wins aggregate and the changelog window all
-require exactly that distribution, so Spark adds no further exchange for them,
-and because every branch of the final union holds the same exchange, Spark's
-exchange reuse computes it (and the scan and decode under it) only once.
+"""Many metrics over one read of the log.
+
+``shared_by_url`` hash-partitions the decoded log on ``url`` once and writes
+it to the session's checkpoint folder (``spark.checkpoint.dir``), which cuts
+the lineage: every metric then reads that table instead of scanning and
+decoding the log again (the branches prune different columns, so Spark alone
+would not share their exchanges). Each metric still shuffles its own pruned
+columns of that table; the JSON parse, the costly step, happens once.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,12 @@ def _null() -> F.Column:
 
 
 def shared_by_url(decoded: DataFrame) -> DataFrame:
-    return decoded.repartition("url")
+    """The decoded log partitioned by url, computed once and read by every metric."""
+    by_url = decoded.repartition("url")
+    if decoded.sparkSession.sparkContext.getCheckpointDir():
+        return by_url.checkpoint(eager=True)
+    # Without a shared folder, keep it on the executors (recomputed if lost).
+    return by_url.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def committer_metric_rows(decoded: DataFrame, first: DataFrame) -> DataFrame:
