@@ -37,7 +37,7 @@ def _decimal_digit_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-_DIGITS_FROM, _DIGITS_TO = _decimal_digit_table()
+DIGITS_FROM, DIGITS_TO = _decimal_digit_table()
 
 
 def as_of_micros(as_of: _dt.datetime) -> int:
@@ -54,7 +54,7 @@ def max_lookback_hours(as_of: _dt.datetime) -> int:
 
 def lookback_parts(interval: Column) -> tuple[Column, Column]:
     """(digits as ASCII text, unit) of a valid interval, both NULL otherwise."""
-    ascii_form = F.translate(interval, _DIGITS_FROM, _DIGITS_TO)
+    ascii_form = F.translate(interval, DIGITS_FROM, DIGITS_TO)
     valid = ascii_form.rlike(r"^[0-9]+[hdw]\n?\z")
     core = F.regexp_replace(ascii_form, r"\n\z", "")
     digits = F.when(valid, core.substr(F.lit(1), F.length(core) - 1))

@@ -11,20 +11,35 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from commitpulse.functions.intervals import (DEFAULT_AS_OF, DIGITS_FROM, DIGITS_TO,
+                                             max_lookback_hours)
+
 _HERE = Path(__file__).resolve().parent
 SHARED_VIEWS = ["decoded_commits", "flat_commits", "first_commit_per_url",
-                "latest_commit_per_url", "commit_changelog"]
+                "latest_commit_per_url", "commit_changelog", "decoded_requests",
+                "request_cutoffs", "commits_since_cutoff"]
+# Values filled into the request SQL: the default as_of, the largest lookback
+# whose cutoff is not before year 1, and the decimal-digit mapping.
+PARAMETERS = {
+    "AS_OF": DEFAULT_AS_OF.strftime("%Y-%m-%d %H:%M:%S"),
+    "MAX_HOURS": str(max_lookback_hours(DEFAULT_AS_OF)),
+    "DIGITS_FROM": DIGITS_FROM,
+    "DIGITS_TO": DIGITS_TO,
+}
 
 
 def _body(name: str) -> str:
     text = (_HERE / f"{name}.sql").read_text()
-    return "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip()
+    body = "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip()
+    for key, value in PARAMETERS.items():
+        body = body.replace("{{" + key + "}}", value)
+    return body
 
 
 def available() -> list[str]:
     """Names of the jobs with reference SQL (excluding the shared views' helpers)."""
     names = sorted(p.stem for p in _HERE.glob("*.sql"))
-    return [n for n in names if n != "decoded_commits"]
+    return [n for n in names if n not in ("decoded_commits", "decoded_requests")]
 
 
 def reference_sql(name: str) -> str:
