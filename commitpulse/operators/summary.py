@@ -4,8 +4,10 @@
 it to the session's checkpoint folder (``spark.checkpoint.dir``), which cuts
 the lineage: every metric then reads that table instead of scanning and
 decoding the log again (the branches prune different columns, so Spark alone
-would not share their exchanges). Each metric still shuffles its own pruned
-columns of that table; the JSON parse, the costly step, happens once.
+would not share their exchanges). The table is built with adaptive execution
+paused, so it keeps its hash partitioning on ``url``: the first-wins and
+latest-wins aggregates and the changelog window then read it without any
+further shuffle, and only the small per-metric aggregates shuffle.
 """
 
 from __future__ import annotations
@@ -27,9 +29,17 @@ def _null() -> F.Column:
 
 def shared_by_url(decoded: DataFrame) -> DataFrame:
     """The decoded log partitioned by url, computed once and read by every metric."""
+    spark = decoded.sparkSession
     by_url = decoded.repartition("url")
-    if decoded.sparkSession.sparkContext.getCheckpointDir():
-        return by_url.checkpoint(eager=True)
+    if spark.sparkContext.getCheckpointDir():
+        # A checkpoint records its partitioning only when planned without
+        # adaptive execution, which could re-plan the final shuffle.
+        adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            return by_url.checkpoint(eager=True)
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     # Without a shared folder, keep it on the executors (recomputed if lost).
     return by_url.persist(StorageLevel.MEMORY_AND_DISK)
 
