@@ -35,8 +35,9 @@ def rows_of_duckdb(base_dir: str, sql: str) -> list[tuple]:
     return sorted((tuple(normalize(v) for v in r) for r in rows), key=repr)
 
 
-# The commit log of FIXTURES part 2: seq, batch, url, committer, author,
-# author date, language (empty = NULL). Made up for the tests.
+# A 12-record commit log in three batches where first wins, latest wins,
+# upsert and changelog disagree: seq, batch, url, committer, author, author
+# date, language (empty = NULL). Made up for the tests.
 GOLDEN = """\
 0,0,u1,ann,ann,2024-01-01T09:00:00,Python
 1,0,u2,bot,bob,2024-01-01T23:59:59,Go
