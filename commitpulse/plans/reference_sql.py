@@ -16,8 +16,13 @@ from commitpulse.functions.intervals import (DEFAULT_AS_OF, DIGITS_FROM, DIGITS_
 
 _HERE = Path(__file__).resolve().parent
 SHARED_VIEWS = ["decoded_commits", "flat_commits", "first_commit_per_url",
-                "latest_commit_per_url", "commit_changelog", "decoded_requests",
-                "request_cutoffs", "commits_since_cutoff"]
+                "latest_commit_per_url", "commit_changelog", "upsert_commit_table",
+                "top_committers", "committer_metric_rows", "metric_report_lines",
+                "top_committers_report", "author_metric_tables", "exported_author_counts",
+                "decoded_requests", "request_cutoffs", "commits_since_cutoff"]
+# Views that only serve other statements.
+HELPERS = {"decoded_commits", "decoded_requests", "committer_metric_rows",
+           "author_metric_tables", "exported_author_counts"}
 # Values filled into the request SQL: the default as_of, the largest lookback
 # whose cutoff is not before year 1, and the decimal-digit mapping.
 PARAMETERS = {
@@ -39,7 +44,7 @@ def _body(name: str) -> str:
 def available() -> list[str]:
     """Names of the jobs with reference SQL (excluding the shared views' helpers)."""
     names = sorted(p.stem for p in _HERE.glob("*.sql"))
-    return [n for n in names if n not in ("decoded_commits", "decoded_requests")]
+    return [n for n in names if n not in HELPERS]
 
 
 def reference_sql(name: str) -> str:
