@@ -55,9 +55,11 @@ class JsonDoc:
 
     def __init__(self, text: Column, parsed: Column | None = None):
         self._v = F.col(PARSED) if parsed is None else parsed
-        first_char = F.substring(F.ltrim(text, F.lit(JSON_SPACE)), 1, 1)
+        # The first non-space character opens an object; the anchored pattern
+        # stops there instead of copying the whole text.
+        opens_object = text.rlike(r"^[ \t\n\r]*\{")
         self.is_object = F.coalesce(
-            (first_char == F.lit("{"))
+            opens_object
             & (F.try_variant_get(self._v, "$[1]", "string") == F.lit(END_MARKER))
             & F.variant_get(self._v, "$[2]", "variant").isNull(),
             F.lit(False),
@@ -78,13 +80,13 @@ class JsonDoc:
 
     def string(self, path: str) -> Column:
         """The node's text when it is a JSON string, else NULL."""
-        return F.when(self.kind(path) == "STRING",
-                      F.try_variant_get(self._v, self._abs(path), "string"))
+        node = self.node(path)
+        return F.when(F.schema_of_variant(node) == "STRING", F.try_variant_get(node, "$", "string"))
 
     def int32(self, path: str) -> Column:
         """The node's value when it is a JSON integer within INT range, else NULL."""
-        return F.when(self.kind(path) == "BIGINT",
-                      F.try_variant_get(self._v, self._abs(path), "int"))
+        node = self.node(path)
+        return F.when(F.schema_of_variant(node) == "BIGINT", F.try_variant_get(node, "$", "int"))
 
     def is_object_at(self, path: str) -> Column:
         """True when the node at ``path`` is a JSON object."""
