@@ -37,11 +37,11 @@ def with_parsed_json(df: DataFrame, text: str) -> DataFrame:
     """Add the parsed form of column ``text`` as its own column, parsed once.
 
     Parsing is the expensive step, and the optimizer would otherwise copy it
-    into every filter it pushes towards the scan. Passing the rows through a
-    one-element ``inline`` makes the parsed value a generated column: later
-    filters and field extractions read it and cannot be pushed beneath it."""
-    parsed = df.withColumn(PARSED, parse_wrapped(F.col(text)))
-    return parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns]))))
+    into every filter it pushes towards the scan. Producing the parsed value
+    with a one-element ``explode`` makes it a generated column: filters and
+    field extractions that read it stay above the generator, while the other
+    columns pass through, so unused ones are still pruned from the scan."""
+    return df.select("*", F.explode(F.array(parse_wrapped(F.col(text)))).alias(PARSED))
 
 
 class JsonDoc:

@@ -19,42 +19,42 @@ VALIDATION_CHECKS = [
 def commit_log_validation(commit_log: DataFrame) -> DataFrame:
     """Counts of each kind of defect; always all twelve checks.
 
-    'redelivered' needs each record's predecessors with the same key and
-    value, which a shuffle on (key, value) hash provides; every other check is
-    a conditional count in the same aggregate. Columns: check, count."""
-    s = decode_status(commit_log)
+    Every check depends only on a record's key and value, so records are first
+    counted per (key, SHA-256 digest of the value): map-side partial counts,
+    one shuffle of a key and 32 bytes per group. Within a group all records
+    share their status, and all but the first of a decodable group repeat an
+    earlier record ('redelivered'). One parse, one shuffle, then a global sum.
+    Columns: check, count."""
+    s = decode_status(commit_log).withColumn(
+        "event_time_missing", author_date_to_timestamp(F.col("author_date")).isNull())
     ok = F.col("status") == "ok"
-    # A record repeats an earlier one when a smaller seq has the same key and
-    # value text; the first record of each (key, value) group is not a repeat.
-    # Messages are compared through their SHA-256 digest, so the shuffle
-    # carries 32 bytes per record instead of the whole text.
-    groups = (s.where(ok).groupBy("key", F.sha2("value", 256).alias("_digest"))
-              .agg(F.count(F.lit(1)).alias("n")))
-    redelivered = groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint")
-                             .alias("count")).select(F.lit("redelivered").alias("check"), "count")
 
     def n(cond) -> F.Column:
         return F.count(F.when(cond, True))
 
-    s = s.withColumn("event_time_missing", author_date_to_timestamp(F.col("author_date")).isNull())
-    counts = s.agg(
-        F.count(F.lit(1)).alias("records"),
-        n(F.col("status") == "no key").alias("no_key"),
-        n(F.col("status") == "deleted").alias("deleted"),
-        n(F.col("status") == "malformed").alias("malformed"),
-        n(ok).alias("decoded"),
-        n(ok & (F.col("message_url").isNull() | (F.col("message_url") != F.col("key"))))
-        .alias("url_differs_from_key"),
-        n(ok & F.col("has_commiter") & F.col("has_committer")).alias("both_spellings"),
-        n(ok & F.col("has_committer") & ~F.col("has_commiter")).alias("only_committer_spelling"),
-        n(ok & F.col("event_time_missing")).alias("unreadable_author_date"),
-        n(ok & F.col("author_login").isNull()).alias("null_author"),
-        n(ok & F.col("language").isNull()).alias("null_language"),
-    )
-    checks = [c for c in VALIDATION_CHECKS if c != "redelivered"]
-    stack = ", ".join(f"'{c}', `{c}`" for c in checks)
-    rows = counts.select(F.expr(f"stack({len(checks)}, {stack}) as (check, count)"))
-    return rows.unionByName(redelivered)
+    checks = {
+        "no_key": F.col("status") == "no key",
+        "deleted": F.col("status") == "deleted",
+        "malformed": F.col("status") == "malformed",
+        "decoded": ok,
+        "url_differs_from_key": ok & (F.col("message_url").isNull()
+                                      | (F.col("message_url") != F.col("key"))),
+        "both_spellings": ok & F.col("has_commiter") & F.col("has_committer"),
+        "only_committer_spelling": ok & F.col("has_committer") & ~F.col("has_commiter"),
+        "unreadable_author_date": ok & F.col("event_time_missing"),
+        "null_author": ok & F.col("author_login").isNull(),
+        "null_language": ok & F.col("language").isNull(),
+    }
+    groups = (s.groupBy("key", F.sha2("value", 256).alias("_digest"))
+              .agg(F.count(F.lit(1)).alias("records"),
+                   *[n(cond).alias(name) for name, cond in checks.items()]))
+    totals = groups.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ["records", *checks]],
+        F.coalesce(F.sum(F.when(F.col("decoded") > 0, F.col("decoded") - 1)), F.lit(0))
+        .cast("bigint").alias("redelivered"))
+    stack = ", ".join(f"'{c}', `{c}`" for c in VALIDATION_CHECKS)
+    return totals.select(F.expr(f"stack({len(VALIDATION_CHECKS)}, {stack}) as (check, count)"))
 
 
 def redelivered_commits(decoded_with_value: DataFrame) -> DataFrame:

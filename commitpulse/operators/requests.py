@@ -58,6 +58,15 @@ def valid_requests(scanned: DataFrame) -> DataFrame:
             .select("line_id", "login", "interval"))
 
 
+def valid_request_lines(request_lines: DataFrame) -> DataFrame:
+    """Valid requests with the file and line they came from, in one pass.
+    Columns: line_id, file_name, line_no, login, interval."""
+    return (_parsed_lines(request_lines)
+            .where(F.col("_is_object") & _is_present(F.col("login"))
+                   & _is_present(F.col("interval")))
+            .select("line_id", "file_name", "line_no", "login", "interval"))
+
+
 def request_message(login, interval) -> F.Column:
     """JSON text of the request object, login first, then interval."""
     return F.to_json(F.struct(login.alias("login"), interval.alias("interval")))

@@ -20,6 +20,7 @@ from commitpulse.operators import commits as C
 from commitpulse.operators import dedup as D
 from commitpulse.operators import metrics as M
 from commitpulse.operators import ranking as R
+from commitpulse.session import shared_dir
 
 
 
@@ -27,11 +28,19 @@ def _null() -> F.Column:
     return F.lit(None).cast("string")
 
 
+def _has_shared_dir(spark) -> bool:
+    try:
+        shared_dir(spark)
+    except RuntimeError:
+        return False
+    return bool(spark.sparkContext.getCheckpointDir())
+
+
 def shared_by_url(decoded: DataFrame) -> DataFrame:
     """The decoded log partitioned by url, computed once and read by every metric."""
     spark = decoded.sparkSession
     by_url = decoded.repartition("url")
-    if spark.sparkContext.getCheckpointDir():
+    if _has_shared_dir(spark):
         # A checkpoint records its partitioning only when planned without
         # adaptive execution, which could re-plan the final shuffle.
         adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")

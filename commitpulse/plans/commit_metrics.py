@@ -44,9 +44,10 @@ def top_committers_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def metric_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.metric_report_lines(total_commits(spark, base_dir),
-                                 total_committers(spark, base_dir),
-                                 commits_by_first_language(spark, base_dir))
+    """The three counting jobs' report lines from one decode of the log."""
+    shared = S.shared_by_url(decoded(spark, base_dir))
+    return R.metric_report_lines(M.total_commits(shared), M.total_committers(shared),
+                                 M.commits_by_first_language(D.first_commit_per_url(shared)))
 
 
 def daily_commits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,12 +75,18 @@ def daily_commits_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def language_count_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.language_count_comparison(commits_by_first_language(spark, base_dir),
-                                       commits_by_latest_language(spark, base_dir))
+    """First-seen and current counts per language from one decode of the log."""
+    shared = S.shared_by_url(decoded(spark, base_dir))
+    return M.language_count_comparison(
+        M.commits_by_first_language(D.first_commit_per_url(shared)),
+        M.commits_by_latest_language(D.latest_commit_per_url(C.flat_commits(shared))))
 
 
 def first_latest_differences(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.first_latest_differences(first(spark, base_dir), latest(spark, base_dir))
+    """First record vs current state per URL, from one decode of the log."""
+    shared = S.shared_by_url(decoded(spark, base_dir))
+    return Q.first_latest_differences(D.first_commit_per_url(shared),
+                                      D.latest_commit_per_url(C.flat_commits(shared)))
 
 
 def late_commit_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,7 +142,7 @@ def metrics_as_of_seq(spark: SparkSession, base_dir: str, upto_seq: int | None =
     log = commit_log(spark, base_dir)
     if upto_seq is not None:
         log = log.where(F.col("seq") <= F.lit(int(upto_seq)))
-    dec = C.decode_commits(log)
+    dec = S.shared_by_url(C.decode_commits(log))
     return S.committer_metric_rows(dec, D.first_commit_per_url(dec))
 
 

@@ -9,6 +9,7 @@ place them in a fresh folder under the session's shared working folder
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from commitpulse.operators import ingest as I
 from commitpulse.operators import requests as RQ
 from commitpulse.session import prepare_session, shared_dir
 from commitpulse.sources import keyed_log as KL
-from commitpulse.sources.files import write_once
+from commitpulse.sources.files import list_versions, write_once
 from commitpulse.sources.tables import (COMMIT_ARCHIVE, COMMIT_LOG, REPOSITORIES, REQUEST_LINES,
                                         REQUEST_LOG, read_table, table_path)
 
@@ -39,11 +40,9 @@ def publish_request_file(spark: SparkSession, base_dir: str, log_path: str,
     prepare_session(spark)
     lines = read_table(spark, base_dir, REQUEST_LINES)
     write_once(RQ.account_file_rejects(lines), quarantine_path)
-    valid = RQ.valid_requests(RQ.scan_account_file(lines))
-    ordered = (valid.join(lines.select("line_id", "file_name", "line_no"), "line_id")
-               .select("line_id", "file_name", "line_no",
-                       F.col("login").alias("key"),
-                       RQ.request_message(F.col("login"), F.col("interval")).alias("value")))
+    ordered = RQ.valid_request_lines(lines).select(
+        "line_id", "file_name", "line_no", F.col("login").alias("key"),
+        RQ.request_message(F.col("login"), F.col("interval")).alias("value"))
     appended = KL.append_keyed_log(spark, log_path, ordered, ["file_name", "line_no"])
     return appended.select("line_id", "key", "value", "seq")
 
@@ -60,18 +59,25 @@ def expand_requests_to_commits(spark: SparkSession, base_dir: str, commit_log_pa
     position, quarantine undecodable requests, compute cutoffs, find and
     enrich commits, append commit messages keyed by url to the commit log and
     then save the request log position. Returns the appended records:
-    request_seq, key, value, seq."""
+    request_seq, key, value, seq.
+
+    The appended segment and the quarantine are named after the position the
+    run started from, so a run that stopped after appending but before saving
+    its position appends nothing twice when it is run again."""
     prepare_session(spark)
     source = request_log_path or table_path(base_dir, REQUEST_LOG)
     positions = f"{state_path}/positions"
     requests = KL.scan_keyed_log(spark, source, positions)
-    batch_tag = uuid.uuid4().hex
-    write_once(RQ.request_decode_rejects(requests), f"{state_path}/rejects/run={batch_tag}")
+    versions = list_versions(spark, positions)
+    run = "start" if not versions else f"v{versions[-1]}"
+    consumer = hashlib.sha1(state_path.encode()).hexdigest()[:12]
+    write_once(RQ.request_decode_rejects(requests), f"{state_path}/rejects/after={run}")
     cutoffs = RQ.request_cutoffs(RQ.decode_requests(requests), as_of)
     found = I.commits_since_cutoff(cutoffs, read_table(spark, base_dir, COMMIT_ARCHIVE))
     enriched = I.commits_with_repository(found, read_table(spark, base_dir, REPOSITORIES))
     messages = I.publish_commits(I.commit_records(enriched))
-    appended = KL.append_keyed_log(spark, commit_log_path, messages, ["request_seq", "key"])
+    appended = KL.append_keyed_log(spark, commit_log_path, messages, ["request_seq", "key"],
+                                   segment=f"ingest-{consumer}-after-{run}")
     KL.save_positions(spark, requests, positions)
     return appended.select("request_seq", "key", "value", "seq")
 

@@ -49,14 +49,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide working folder named by ``spark.checkpoint.dir``.
 
     Jobs write checkpoints, quarantines and intermediate tables below it, so
-    every executor can read them back. Raises when the session names none.
+    every executor can read them back. A local-mode session that names none
+    gets a scratch folder (one machine is the whole cluster there); on a
+    cluster a missing setting is an error, never a machine-local folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
-    return path
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+        return set_shared_dir_if_unset(spark, tempfile.mkdtemp(prefix="commitpulse-"))
+    raise RuntimeError("spark.checkpoint.dir is not set on this session")
 
 
 def set_shared_dir_if_unset(spark: SparkSession, path: str) -> str:

@@ -84,3 +84,19 @@ def test_approximate_metrics_within_bounds(spark, data_root, folder):
         assert counts[r.login] >= fifth - 0.002 * n
     listed = {r.login for r in top}
     assert all(login in listed for login, c in counts.items() if c > fifth + 0.002 * n)
+
+
+def test_expand_requests_after_a_crash_before_the_position_save(spark, sf001, workdir,
+                                                                 monkeypatch):
+    original = KL.save_positions
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("injected failure before the position is saved")
+
+    monkeypatch.setattr(KL, "save_positions", crash)
+    with pytest.raises(RuntimeError):
+        log_jobs.expand_requests_to_commits(spark, sf001, f"{workdir}/commits", f"{workdir}/state")
+    monkeypatch.setattr(KL, "save_positions", original)
+    log_jobs.expand_requests_to_commits(spark, sf001, f"{workdir}/commits", f"{workdir}/state")
+    appended = KL.read_log(spark, f"{workdir}/commits").count()
+    assert appended == ingestion.publish_commits(spark, sf001).count()
