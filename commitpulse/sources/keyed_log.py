@@ -138,3 +138,32 @@ def append_keyed_log(spark: SparkSession, log_path: str, records: DataFrame,
     path = f"{log_path}/segment={segment if segment is not None else f'{base + 1:020d}'}"
     write_once(out, path)
     return spark.read.parquet(path).select(*LOG_COLUMNS, *extras)
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Kafka source rows as log records: offset -> seq, partition ->
+    log_partition, key and value decoded as UTF-8, timestamp -> log_time.
+
+    Offsets rise per partition and a key stays in one partition, which is all
+    the jobs need from ``seq``: every per-key order and the streaming
+    high-water marks are kept per ``log_partition``."""
+    return records.select(
+        F.col("offset").alias("seq"), F.col("partition").cast("int").alias("log_partition"),
+        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+        F.col("timestamp").alias("log_time"))
+
+
+def read_kafka_log_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
+                          starting_offsets: str = "earliest") -> DataFrame:
+    """A topic as a log stream (needs Spark's Kafka connector on the classpath;
+    the query's checkpoint then holds the consumer positions)."""
+    records = (spark.readStream.format("kafka")
+               .option("kafka.bootstrap.servers", bootstrap_servers)
+               .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    return from_kafka_records(records)
+
+
+def to_kafka_records(records: DataFrame) -> DataFrame:
+    """Keyed records (key, value) in the shape Spark's Kafka sink writes."""
+    return records.select(F.col("key").cast("string").alias("key"),
+                          F.col("value").cast("string").alias("value"))

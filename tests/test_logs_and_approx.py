@@ -3,6 +3,8 @@ the approximate metrics' error bounds, on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +102,13 @@ def test_expand_requests_after_a_crash_before_the_position_save(spark, sf001, wo
     log_jobs.expand_requests_to_commits(spark, sf001, f"{workdir}/commits", f"{workdir}/state")
     appended = KL.read_log(spark, f"{workdir}/commits").count()
     assert appended == ingestion.publish_commits(spark, sf001).count()
+
+
+def test_kafka_records_map_to_log_records(spark):
+    # Made-up Kafka source rows for the test.
+    rows = spark.createDataFrame(
+        [(b"u1", b'{"a": 1}', "commits", 3, 41, dt.datetime(2024, 1, 1))],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    log = KL.from_kafka_records(rows).collect()[0]
+    assert (log.seq, log.log_partition, log.key, log.value) == (41, 3, "u1", '{"a": 1}')
+    assert KL.to_kafka_records(KL.from_kafka_records(rows)).columns == ["key", "value"]
