@@ -83,17 +83,56 @@ def upsert_commit_table(commit_log: DataFrame) -> DataFrame:
                     "last.repository_language"))
 
 
-def commit_changelog(flat: DataFrame) -> DataFrame:
+# Width of a seq chunk. A running window never holds more than one chunk of
+# one URL, however many records that URL has.
+CHUNK_SEQS = 1 << 20
+
+
+def seq_chunk(chunk_seqs: int = CHUNK_SEQS) -> F.Column:
+    return F.floor(F.col("seq") / F.lit(chunk_seqs)).cast("long")
+
+
+def _running_state(df: DataFrame, window) -> list:
+    return [F.last("author_login", ignorenulls=True).over(window).alias("login"),
+            F.last("author_date", ignorenulls=True).over(window).alias("date"),
+            F.last("repository_language", ignorenulls=True).over(window).alias("language"),
+            F.max("event_time").over(window).alias("event_time")]
+
+
+def commit_changelog(flat: DataFrame, chunk_seqs: int = CHUNK_SEQS) -> DataFrame:
     """Every successive version of the current-state table: for each timed
     record, the state over its URL's records up to and including it.
 
-    A running window per URL, so versions are computed in one sorted pass."""
-    upto = (Window.partitionBy("url").orderBy("seq")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (flat.select(
+    A segmented scan, so that a URL with very many records is never one
+    task's work: records are cut into chunks of ``chunk_seqs`` consecutive
+    seqs; a running window per (url, chunk) gives each record the state
+    within its chunk; each chunk's final state, carried forward over the URL's
+    earlier chunks (a small window over one row per chunk), gives the state
+    before the chunk; the two combine column by column (latest non-NULL wins,
+    the larger event time wins)."""
+    # A frame already carrying its chunks (and partitioned by them) keeps them.
+    chunked = flat if "_chunk" in flat.columns else flat.withColumn("_chunk",
+                                                                    seq_chunk(chunk_seqs))
+    within_chunk = (Window.partitionBy("url", "_chunk").orderBy("seq")
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    within = chunked.select("seq", "url", "_chunk", *_running_state(chunked, within_chunk))
+    ends = (within.groupBy("url", "_chunk")
+            .agg(F.max_by(F.struct("login", "date", "language", "event_time"), F.col("seq"))
+                 .alias("end")))
+    earlier = (Window.partitionBy("url").orderBy("_chunk")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    before = ends.select(
+        "url", "_chunk",
+        F.last("end.login", ignorenulls=True).over(earlier).alias("p_login"),
+        F.last("end.date", ignorenulls=True).over(earlier).alias("p_date"),
+        F.last("end.language", ignorenulls=True).over(earlier).alias("p_language"),
+        F.max("end.event_time").over(earlier).alias("p_event_time"))
+    joined = within.join(before, ["url", "_chunk"], "left")
+    event_time = F.greatest("event_time", "p_event_time")
+    return joined.select(
         "seq", "url",
-        F.last("author_login", ignorenulls=True).over(upto).alias("login"),
-        F.last("author_date", ignorenulls=True).over(upto).alias("date"),
-        F.last("repository_language", ignorenulls=True).over(upto).alias("language"),
-        F.max("event_time").over(upto).alias("event_time"))
-        .withColumn("day", utc_day(F.col("event_time"))))
+        F.coalesce("login", "p_login").alias("login"),
+        F.coalesce("date", "p_date").alias("date"),
+        F.coalesce("language", "p_language").alias("language"),
+        event_time.alias("event_time"),
+        utc_day(event_time).alias("day"))

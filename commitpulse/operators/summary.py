@@ -1,13 +1,14 @@
 """Many metrics over one read of the log.
 
-``shared_by_url`` hash-partitions the decoded log on ``url`` once and writes
-it to the session's checkpoint folder (``spark.checkpoint.dir``), which cuts
-the lineage: every metric then reads that table instead of scanning and
-decoding the log again (the branches prune different columns, so Spark alone
-would not share their exchanges). The table is built with adaptive execution
-paused, so it keeps its hash partitioning on ``url``: the first-wins and
-latest-wins aggregates and the changelog window then read it without any
-further shuffle, and only the small per-metric aggregates shuffle.
+``shared_decode`` decodes the log once, hash-partitions it on (url, seq
+chunk) and writes it to the session's checkpoint folder
+(``spark.checkpoint.dir``), which cuts the lineage: every metric then reads
+that table instead of scanning and parsing the log again (the branches prune
+different columns, so Spark alone would not share their exchanges). The
+chunk keeps a URL with very many records from landing in one task: per-URL
+aggregates combine each partition's rows first and then shuffle one partial
+row per (url, partition); the changelog's running windows already sit in the
+table's partitions.
 """
 
 from __future__ import annotations
@@ -37,9 +38,10 @@ def _has_shared_dir(spark) -> bool:
 
 
 def shared_by_url(decoded: DataFrame) -> DataFrame:
-    """The decoded log partitioned by url, computed once and read by every metric."""
+    """The decoded log partitioned by (url, seq chunk), computed once and read
+    by every metric; it carries the chunk as ``_chunk``."""
     spark = decoded.sparkSession
-    by_url = decoded.repartition("url")
+    by_url = decoded.withColumn("_chunk", D.seq_chunk()).repartition("url", "_chunk")
     if _has_shared_dir(spark):
         # A checkpoint records its partitioning only when planned without
         # adaptive execution, which could re-plan the final shuffle.
@@ -71,6 +73,14 @@ def committer_metric_rows(decoded: DataFrame, first: DataFrame) -> DataFrame:
                 F.col("language").alias("key"), F.col("commits").alias("value"))))
 
 
+def flat_with_chunks(shared: DataFrame) -> DataFrame:
+    """Flat commits of the shared table, keeping its chunk column."""
+    return shared.where(F.col("event_time").isNotNull()).select(
+        "seq", "author_login", "url", "sha", "author_date",
+        F.col("language").alias("repository_language"),
+        F.col("stargazers_count").alias("repository_stargazers_count"), "event_time", "_chunk")
+
+
 def author_metric_tables(latest: DataFrame, changelog: DataFrame) -> DataFrame:
     """The five author tables in one frame: (table_name, day, login, language,
     value); unused grouping columns are NULL."""
@@ -92,7 +102,7 @@ def all_metrics(decoded: DataFrame) -> DataFrame:
     one shared shuffle of the decoded log on url."""
     by_url = shared_by_url(decoded)
     first = D.first_commit_per_url(by_url)
-    flat = C.flat_commits(by_url)
+    flat = flat_with_chunks(by_url)
     latest = D.latest_commit_per_url(flat)
     changelog = D.commit_changelog(flat)
 

@@ -79,14 +79,14 @@ def language_count_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     shared = S.shared_by_url(decoded(spark, base_dir))
     return M.language_count_comparison(
         M.commits_by_first_language(D.first_commit_per_url(shared)),
-        M.commits_by_latest_language(D.latest_commit_per_url(C.flat_commits(shared))))
+        M.commits_by_latest_language(D.latest_commit_per_url(S.flat_with_chunks(shared))))
 
 
 def first_latest_differences(spark: SparkSession, base_dir: str) -> DataFrame:
     """First record vs current state per URL, from one decode of the log."""
     shared = S.shared_by_url(decoded(spark, base_dir))
     return Q.first_latest_differences(D.first_commit_per_url(shared),
-                                      D.latest_commit_per_url(C.flat_commits(shared)))
+                                      D.latest_commit_per_url(S.flat_with_chunks(shared)))
 
 
 def late_commit_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def author_metrics_app(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five author tables (daily commits, daily authors, by login, by day
     and login, by language) over one latest-per-URL table."""
     by_url = S.shared_by_url(decoded(spark, base_dir))
-    flat_rows = C.flat_commits(by_url)
+    flat_rows = S.flat_with_chunks(by_url)
     return S.author_metric_tables(D.latest_commit_per_url(flat_rows),
                                   D.commit_changelog(flat_rows))
 
@@ -152,7 +152,7 @@ def export_author_counts(spark: SparkSession, base_dir: str, out_dir: str) -> Da
     count (0 once no URL names it any more). Returns the export read back,
     latest line per login."""
     by_url = S.shared_by_url(decoded(spark, base_dir))
-    flat_rows = C.flat_commits(by_url)
+    flat_rows = S.flat_with_chunks(by_url)
     counts = M.commits_by_author(D.latest_commit_per_url(flat_rows))
     authors = (D.commit_changelog(flat_rows).where(F.col("login").isNotNull())
                .select("login").distinct())

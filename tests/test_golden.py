@@ -111,3 +111,10 @@ def test_all_metrics_match_the_single_queries(decoded):
     assert rows[("daily_authors", "2024-01-02", None)] == 3
     assert rows[("top_committers", "ann", "1")] == 2
     assert rows[("commits_by_first_language", None, None)] == 1
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 3, 5, 100])
+def test_changelog_is_the_same_for_any_chunk_width(decoded, chunk):
+    flat = C.flat_commits(decoded)
+    expected = sorted(tuple(r) for r in D.commit_changelog(flat).collect())
+    assert sorted(tuple(r) for r in D.commit_changelog(flat, chunk_seqs=chunk).collect()) == expected
