@@ -10,7 +10,7 @@ Report formats (one line per metric key):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitpulse.functions.text import json_quote_or_null
@@ -32,15 +32,24 @@ def ranking_order() -> list:
     return [F.desc("commits"), F.asc_nulls_last("login")]
 
 
+def number_ranking(top: DataFrame) -> DataFrame:
+    """Rank numbers for an already limited ranking (at most ``k`` rows): the
+    rows are sorted inside one small array, so no window moves data."""
+    key = F.struct((-F.col("commits")).alias("c"), F.col("login").isNull().alias("n"),
+                   F.col("login").alias("l"), F.col("commits").alias("commits"))
+    ranked = top.agg(F.array_sort(F.collect_list(key)).alias("ranked"))
+    return ranked.select(F.posexplode("ranked").alias("pos", "e")).select(
+        (F.col("pos") + 1).cast("int").alias("rank"), F.col("e.l").alias("login"),
+        F.col("e.commits").alias("commits"))
+
+
 def top_committers(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` logins with the most commits. Columns: rank, login, commits.
 
     ``orderBy().limit()`` plans as a per-partition top-k merged once
     (TakeOrderedAndProject), so only ``k`` rows per task leave the map side;
     ranks are numbered over those ``k`` rows only."""
-    top = counts.select("login", "commits").orderBy(*ranking_order()).limit(k)
-    rank = F.row_number().over(Window.orderBy(*ranking_order())).cast("int")
-    return top.select(rank.alias("rank"), "login", "commits")
+    return number_ranking(counts.select("login", "commits").orderBy(*ranking_order()).limit(k))
 
 
 def top_committers_report(top: DataFrame, by: list[str] | None = None) -> DataFrame:

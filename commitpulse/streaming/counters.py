@@ -16,11 +16,11 @@ a hot committer or day costs one partial count per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitpulse.operators.commits import decode_commits
-from commitpulse.operators.ranking import TOP_K, ranking_order
+from commitpulse.operators.ranking import TOP_K, number_ranking, ranking_order
 from commitpulse.streaming.runner import (read_batches, run_until_caught_up, write_batch)
 from commitpulse.streaming.tracker import DELTA_SCHEMA, FIRST_SCHEMA, PAIR_SCHEMA
 
@@ -53,9 +53,7 @@ def _next_top(changed: DataFrame, previous: DataFrame) -> DataFrame:
                   .select(F.col("key").alias("login"), F.col("value").alias("commits"))
                   .unionByName(previous.select("login", "commits"))
                   .groupBy("login").agg(F.max("commits").alias("commits")))
-    top = candidates.orderBy(*ranking_order()).limit(TOP_K)
-    rank = F.row_number().over(Window.orderBy(*ranking_order())).cast("int")
-    return top.select(rank.alias("rank"), "login", "commits")
+    return number_ranking(candidates.orderBy(*ranking_order()).limit(TOP_K))
 
 
 def handle_counts(changed: DataFrame, batch_id: int, out: str) -> None:
