@@ -17,7 +17,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitpulse.operators import commits as C
 from commitpulse.operators import dedup as D
 from commitpulse.operators import metrics as M
 from commitpulse.operators import ranking as R

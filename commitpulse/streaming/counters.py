@@ -12,6 +12,9 @@ a hot committer or day costs one partial count per task.
   so a revised commit leaves its old group (which may fall to 0)
 * daily authors: distinct (day, login) pairs, then a count per day
 * committers: distinct committer logins over the raw log, then one count
+
+The counting jobs also append each batch's changed values as keyed report
+lines to four output logs (``logs/<topic>``), one folder per batch.
 """
 
 from __future__ import annotations
@@ -20,7 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitpulse.operators.commits import decode_commits
-from commitpulse.operators.ranking import TOP_K, number_ranking, ranking_order
+from commitpulse.functions.text import json_quote_or_null
+from commitpulse.operators.ranking import (KEY_COMMITTERS, KEY_TOTAL_COMMITS, TOP_K,
+                                           TOPIC_COMMITTERS, TOPIC_LANGUAGES, TOPIC_TOP5,
+                                           TOPIC_TOTAL_COMMITS, number_ranking, ranking_order,
+                                           top_committers_report)
 from commitpulse.streaming.runner import (read_batches, run_until_caught_up, write_batch)
 from commitpulse.streaming.tracker import DELTA_SCHEMA, FIRST_SCHEMA, PAIR_SCHEMA
 
@@ -56,17 +63,54 @@ def _next_top(changed: DataFrame, previous: DataFrame) -> DataFrame:
     return number_ranking(candidates.orderBy(*ranking_order()).limit(TOP_K))
 
 
+def log_folder(out: str, topic: str) -> str:
+    """The output log of one report topic."""
+    return f"{out}/logs/{topic}"
+
+
+def count_update_lines(changed: DataFrame) -> DataFrame:
+    """Changed counts rendered as keyed report lines (topic, key, value)."""
+    value = F.col("value").cast("string")
+    language_key = json_quote_or_null(F.col("key"))
+    total = (changed.where(F.col("metric") == "total_commits")
+             .select(F.lit(TOPIC_TOTAL_COMMITS).alias("topic"),
+                     F.lit(KEY_TOTAL_COMMITS).alias("key"),
+                     F.concat(F.lit("total_commits: "), value).alias("value")))
+    committers = (changed.where(F.col("metric") == "total_committers")
+                  .select(F.lit(TOPIC_COMMITTERS).alias("topic"),
+                          F.lit(KEY_COMMITTERS).alias("key"),
+                          F.concat(F.lit("total_committers: "), value).alias("value")))
+    languages = (changed.where(F.col("metric") == "commits_by_first_language")
+                 .select(F.lit(TOPIC_LANGUAGES).alias("topic"), language_key.alias("key"),
+                         F.concat(language_key, F.lit(": "), value).alias("value")))
+    return total.unionByName(committers).unionByName(languages)
+
+
+def publish_updates(lines: DataFrame, out: str, batch_id: int, topics: list[str]) -> None:
+    """Append this batch's update lines to each topic's output log."""
+    for topic in topics:
+        write_batch(lines.where(F.col("topic") == topic).select("key", "value"),
+                    log_folder(out, topic), batch_id)
+
+
 def handle_counts(changed: DataFrame, batch_id: int, out: str) -> None:
     spark = changed.sparkSession
     changed = changed.persist()
     try:
         write_batch(changed, f"{out}/counts", batch_id)
+        publish_updates(count_update_lines(changed), out, batch_id,
+                        [TOPIC_TOTAL_COMMITS, TOPIC_LANGUAGES])
         if changed.where(F.col("metric") == "commits_by_committer").limit(1).count() == 0:
             return
         tops = read_batches(spark, f"{out}/top5", TOP_SCHEMA).where(F.col("batch_id") < batch_id)
         last = tops.agg(F.max("batch_id")).first()[0]
         previous = tops.where(F.col("batch_id") == F.lit(last)) if last is not None else tops
-        write_batch(_next_top(changed, previous).coalesce(1), f"{out}/top5", batch_id)
+        top = _next_top(changed, previous).coalesce(1).persist()
+        try:
+            write_batch(top, f"{out}/top5", batch_id)
+            write_batch(top_committers_report(top), log_folder(out, TOPIC_TOP5), batch_id)
+        finally:
+            top.unpersist()
     finally:
         changed.unpersist()
 
@@ -125,7 +169,16 @@ def committer_count(log_stream: DataFrame) -> DataFrame:
                     F.lit(None).cast("string").alias("key"), "value"))
 
 
+def handle_committers(changed: DataFrame, batch_id: int, out: str) -> None:
+    changed = changed.persist()
+    try:
+        write_batch(changed, f"{out}/committers", batch_id)
+        publish_updates(count_update_lines(changed), out, batch_id, [TOPIC_COMMITTERS])
+    finally:
+        changed.unpersist()
+
+
 def run_committer_count(spark: SparkSession, log_stream: DataFrame, out: str,
                         checkpoint: str) -> None:
     run_until_caught_up(committer_count(log_stream),
-                        lambda df, b: write_batch(df, f"{out}/committers", b), checkpoint)
+                        lambda df, b: handle_committers(df, b, out), checkpoint)

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitpulse.functions.json import JsonDoc, with_parsed_json
-from commitpulse.functions.text import author_date_to_timestamp, json_quote_or_null
-from commitpulse.operators.ranking import (KEY_COMMITTERS, KEY_TOP5, KEY_TOTAL_COMMITS,
-                                           TOPIC_COMMITTERS, TOPIC_LANGUAGES, TOPIC_TOP5,
-                                           TOPIC_TOTAL_COMMITS, top_committers_report)
+from commitpulse.functions.text import author_date_to_timestamp
+from commitpulse.operators.ranking import (TOPIC_COMMITTERS, TOPIC_LANGUAGES, TOPIC_TOP5,
+                                           TOPIC_TOTAL_COMMITS)
 from commitpulse.sources.files import exists
 from commitpulse.sources.keyed_log import read_log_stream
 from commitpulse.streaming import counters as CT
@@ -31,6 +30,7 @@ EXPORT_SCHEMA = "key string, value long"
 
 UPSERT_SCHEMA = ("url string, seq long, deleted boolean, author_login string, "
                  "author_date string, repository_language string")
+REPORT_TOPICS = [TOPIC_TOTAL_COMMITS, TOPIC_COMMITTERS, TOPIC_LANGUAGES, TOPIC_TOP5]
 STAGES = ("tracker", "first_counts", "revised", "daily_authors", "committers", "upsert")
 
 
@@ -138,27 +138,15 @@ class CommitMetricStreams:
                 .select("url", "seq", "author_login", "author_date", "repository_language"))
 
     def report_updates(self) -> DataFrame:
-        """Every published update line (topic, key, value, batch_id) of the four
-        output logs, rendered from the per-batch changes."""
-        counts = read_batches(self.spark, f"{self.out}/counts", CT.COUNT_SCHEMA)
-        committers = read_batches(self.spark, f"{self.out}/committers", CT.COUNT_SCHEMA)
-        tops = read_batches(self.spark, f"{self.out}/top5", CT.TOP_SCHEMA)
-        value = F.col("value").cast("string")
-        lines = (counts.where(F.col("metric") == "total_commits")
-                 .select(F.lit(TOPIC_TOTAL_COMMITS).alias("topic"),
-                         F.lit(KEY_TOTAL_COMMITS).alias("key"),
-                         F.concat(F.lit("total_commits: "), value).alias("value"), "batch_id")
-                 .unionByName(committers.select(
-                     F.lit(TOPIC_COMMITTERS).alias("topic"), F.lit(KEY_COMMITTERS).alias("key"),
-                     F.concat(F.lit("total_committers: "), value).alias("value"), "batch_id"))
-                 .unionByName(counts.where(F.col("metric") == "commits_by_first_language")
-                              .select(F.lit(TOPIC_LANGUAGES).alias("topic"),
-                                      json_quote_or_null(F.col("key")).alias("key"),
-                                      F.concat(json_quote_or_null(F.col("key")), F.lit(": "),
-                                               value).alias("value"), "batch_id")))
-        top_lines = (top_committers_report(tops, by=["batch_id"])
-                     .select(F.lit(TOPIC_TOP5).alias("topic"), "key", "value", "batch_id"))
-        return lines.unionByName(top_lines)
+        """Every update line published to the four output logs:
+        (topic, key, value, batch_id)."""
+        logs = [read_batches(self.spark, CT.log_folder(self.out, topic), "key string, value string")
+                .select(F.lit(topic).alias("topic"), "key", "value", "batch_id")
+                for topic in REPORT_TOPICS]
+        out = logs[0]
+        for log in logs[1:]:
+            out = out.unionByName(log)
+        return out
 
     def report_lines(self) -> DataFrame:
         """The latest update per (topic, key): the current metric lines."""
