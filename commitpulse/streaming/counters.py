@@ -11,7 +11,7 @@ a hot committer or day costs one partial count per task.
 * revised counts: the author tables, summed from the tracker's +1/-1 deltas,
   so a revised commit leaves its old group (which may fall to 0)
 * daily authors: distinct (day, login) pairs, then a count per day
-* committers: distinct committer logins over the raw log, then one count
+* committers: distinct committer logins of every record, then one count
 
 The counting jobs also append each batch's changed values as keyed report
 lines to four output logs (``logs/<topic>``), one folder per batch.
@@ -22,14 +22,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitpulse.operators.commits import decode_commits
 from commitpulse.functions.text import json_quote_or_null
 from commitpulse.operators.ranking import (KEY_COMMITTERS, KEY_TOTAL_COMMITS, TOP_K,
                                            TOPIC_COMMITTERS, TOPIC_LANGUAGES, TOPIC_TOP5,
                                            TOPIC_TOTAL_COMMITS, number_ranking, ranking_order,
                                            top_committers_report)
 from commitpulse.streaming.runner import (read_batches, run_until_caught_up, write_batch)
-from commitpulse.streaming.tracker import DELTA_SCHEMA, FIRST_SCHEMA, PAIR_SCHEMA
+from commitpulse.streaming.tracker import (COMMITTER_SCHEMA, DELTA_SCHEMA, FIRST_SCHEMA,
+                                          PAIR_SCHEMA)
 
 COUNT_SCHEMA = "metric string, key string, value long"
 TOP_SCHEMA = "rank int, login string, commits long"
@@ -160,9 +160,9 @@ def run_daily_authors(spark: SparkSession, tracker_out: str, out: str, checkpoin
                         lambda df, b: write_batch(df, f"{out}/daily_authors", b), checkpoint)
 
 
-def committer_count(log_stream: DataFrame) -> DataFrame:
-    """Distinct committer logins over every decoded record (NULL once)."""
-    return (decode_commits(log_stream).select("committer_login")
+def committer_count(committers: DataFrame) -> DataFrame:
+    """Distinct committer logins (NULL once) over a stream of logins."""
+    return (committers.select("committer_login")
             .dropDuplicates(["committer_login"])
             .groupBy().agg(F.count(F.lit(1)).alias("value"))
             .select(F.lit("total_committers").alias("metric"),
@@ -178,7 +178,11 @@ def handle_committers(changed: DataFrame, batch_id: int, out: str) -> None:
         changed.unpersist()
 
 
-def run_committer_count(spark: SparkSession, log_stream: DataFrame, out: str,
+def run_committer_count(spark: SparkSession, tracker_out: str, out: str,
                         checkpoint: str) -> None:
-    run_until_caught_up(committer_count(log_stream),
+    """Count distinct committers from the tracker's per-batch committer logins
+    (every record's committer, revisions included), so the log is decoded
+    once per micro-batch for all jobs."""
+    logins = _folder_stream(spark, f"{tracker_out}/committers", COMMITTER_SCHEMA)
+    run_until_caught_up(committer_count(logins),
                         lambda df, b: handle_committers(df, b, out), checkpoint)

@@ -79,7 +79,7 @@ class CommitMetricStreams:
         """Bring the chosen jobs up to date with the log, then stop."""
         s = self.spark
         if "tracker" in stages or any(x in stages for x in ("first_counts", "revised",
-                                                             "daily_authors")):
+                                                             "daily_authors", "committers")):
             TR.run_tracker(s, self._log(), self.tracker_out, self._checkpoint("tracker"))
         if "first_counts" in stages:
             CT.run_first_seen_counts(s, self.tracker_out, self.out,
@@ -90,7 +90,7 @@ class CommitMetricStreams:
         if "daily_authors" in stages:
             CT.run_daily_authors(s, self.tracker_out, self.out, self._checkpoint("daily_authors"))
         if "committers" in stages:
-            CT.run_committer_count(s, self._log(), self.out, self._checkpoint("committers"))
+            CT.run_committer_count(s, self.tracker_out, self.out, self._checkpoint("committers"))
         if "upsert" in stages:
             run_until_caught_up(upsert_state(upsert_candidates(self._log())),
                                 lambda df, b: write_batch(df, f"{self.out}/upsert", b),

@@ -9,13 +9,15 @@ handler then derives, with plain DataFrame expressions:
 * ``latest``  the new current state of URLs that got new timed versions
 * ``deltas``  -1 for the groups a revised commit leaves, +1 for those it joins
 * ``pairs``   (day, login) of every new changelog version (login may be NULL)
+* ``committers`` the committer logins of every changed URL (repeats are
+  harmless: the committer count deduplicates them)
 * ``hwm``     the largest seq seen so far per log partition
 
 "Arrived in this batch" means a seq above the partition's high-water mark of
 the earlier batches: a key stays in one log partition, and a partition is read
 in seq order, so this needs no per-record bookkeeping.
 
-All five outputs are written once per batch id, so downstream jobs reading
+All outputs are written once per batch id, so downstream jobs reading
 them as file streams see every batch exactly once.
 """
 
@@ -35,6 +37,7 @@ LATEST_SCHEMA = ("url string, login string, date string, language string, "
                  "event_time timestamp, day string")
 DELTA_SCHEMA = "table_name string, day string, login string, language string, delta long"
 PAIR_SCHEMA = "day string, login string"
+COMMITTER_SCHEMA = "committer_login string"
 HWM_SCHEMA = "log_partition int, hwm long"
 NO_SEQ = -(2 ** 63)
 
@@ -47,7 +50,9 @@ def commit_state(decoded: DataFrame) -> DataFrame:
                        "author_date", "language", "event_time")).alias("first"),
         F.max("seq").alias("last_seq"),
         F.collect_list(F.when(timed, F.struct(
-            "seq", "author_login", "author_date", "language", "event_time"))).alias("versions"))
+            "seq", "author_login", "author_date", "language", "event_time"))).alias("versions"),
+        # Wrapped in a struct so a NULL committer is kept as one value.
+        F.collect_set(F.struct("committer_login")).alias("committers"))
 
 
 def _fold(versions: Column) -> dict[str, Column]:
@@ -90,7 +95,7 @@ def previous_high_water(spark: SparkSession, out: str, batch_id: int) -> DataFra
 
 
 def handle_batch(changed: DataFrame, batch_id: int, out: str) -> None:
-    """Derive and write the five per-batch outputs of the tracker."""
+    """Derive and write the per-batch outputs of the tracker."""
     spark = changed.sparkSession
     prev = previous_high_water(spark, out, batch_id)
     # One row per log partition: bounded by the log's partition count.
@@ -138,6 +143,9 @@ def handle_batch(changed: DataFrame, batch_id: int, out: str) -> None:
         pairs = u.select(F.explode(versions).alias("p")).select("p.*")
         write_batch(pairs, f"{out}/pairs", batch_id)
 
+        committers = u.select(F.explode("committers").alias("c")).select("c.committer_login")
+        write_batch(committers, f"{out}/committers", batch_id)
+
         latest = u.where(grew).select("url", *[new[c].alias(c) for c in
                                                ("login", "date", "language", "event_time",
                                                 "day")])
@@ -153,7 +161,7 @@ def handle_batch(changed: DataFrame, batch_id: int, out: str) -> None:
 
 def run_tracker(spark: SparkSession, log_stream: DataFrame, out: str, checkpoint: str) -> None:
     """Run the tracker over everything available in the log stream."""
-    for folder in ("first", "deltas", "pairs", "latest", "hwm"):
+    for folder in ("first", "deltas", "pairs", "committers", "latest", "hwm"):
         ensure_folder(spark, f"{out}/{folder}")
     state = commit_state(decode_commits(log_stream))
     run_until_caught_up(state, lambda df, b: handle_batch(df, b, out), checkpoint)
