@@ -43,3 +43,40 @@ def test_stream_jobs_equal_batch_jobs(spark, data_root, folder):
 def test_stream_export_equals_batch_export(spark, sf001):
     exported = rows_of_spark(sj.stream_export_author_counts(spark, sf001))
     assert exported == rows_of_spark(cm.export_author_counts_in_workdir(spark, sf001))
+
+
+def test_stream_jobs_over_four_micro_batches_equal_batch_jobs(spark, sf001, workdir):
+    import time
+
+    from commitpulse.sources.keyed_log import read_log
+    from commitpulse.streaming.jobs import CommitMetricStreams
+
+    log = read_log(spark, f"{sf001}/commit_log.parquet")
+    bounds = log.agg(F.percentile_approx("seq", [0.25, 0.5, 0.75])).first()[0]
+    edges = [None, *bounds, None]
+    log_dir = f"{workdir}/log"
+    for i in range(4):
+        part = log
+        if edges[i] is not None:
+            part = part.where(F.col("seq") > edges[i])
+        if edges[i + 1] is not None:
+            part = part.where(F.col("seq") <= edges[i + 1])
+        part.coalesce(1).write.parquet(f"{log_dir}/segment={i}")
+        time.sleep(1.1)
+    streams = CommitMetricStreams(spark, log_dir, f"{workdir}/job", max_files_per_trigger=1).run()
+    assert rows_of_spark(streams.first_seen()) == rows_of_spark(ct.first_commit_per_url(spark, sf001))
+    assert rows_of_spark(streams.latest_commits()) == rows_of_spark(
+        ct.latest_commit_per_url(spark, sf001))
+    assert rows_of_spark(streams.upsert_table()) == rows_of_spark(
+        ct.upsert_commit_table(spark, sf001))
+    assert rows_of_spark(streams.daily_authors()) == rows_of_spark(cm.daily_authors(spark, sf001))
+    assert rows_of_spark(streams.leaderboard()) == rows_of_spark(cm.top_committers(spark, sf001))
+    assert rows_of_spark(streams.running_counts()) == rows_of_spark(
+        cm.metrics_as_of_seq(spark, sf001))
+    current = streams.revised_counts().where(F.col("commits") > 0)
+    tables = S.author_metric_tables(ct.latest(spark, sf001), ct.changelog(spark, sf001))
+    assert rows_of_spark(current) == rows_of_spark(tables.where(F.col("table_name") != "commiters"))
+    exported = rows_of_spark(streams.exported_author_counts())
+    assert exported == rows_of_spark(cm.export_author_counts_in_workdir(spark, sf001))
+    batches = spark.read.parquet(f"{workdir}/job/tracker/hwm").select("batch_id").distinct().count()
+    assert batches == 4
