@@ -27,7 +27,8 @@ from commitpulse.operators.ranking import (KEY_COMMITTERS, KEY_TOTAL_COMMITS, TO
                                            TOPIC_COMMITTERS, TOPIC_LANGUAGES, TOPIC_TOP5,
                                            TOPIC_TOTAL_COMMITS, number_ranking, ranking_order,
                                            top_committers_report)
-from commitpulse.streaming.runner import (read_batches, run_until_caught_up, write_batch)
+from commitpulse.streaming.runner import (batch_path, latest_batch_before, run_until_caught_up,
+                                          write_batch)
 from commitpulse.streaming.tracker import (COMMITTER_SCHEMA, DELTA_SCHEMA, FIRST_SCHEMA,
                                           PAIR_SCHEMA)
 
@@ -102,9 +103,9 @@ def handle_counts(changed: DataFrame, batch_id: int, out: str) -> None:
                         [TOPIC_TOTAL_COMMITS, TOPIC_LANGUAGES])
         if changed.where(F.col("metric") == "commits_by_committer").limit(1).count() == 0:
             return
-        tops = read_batches(spark, f"{out}/top5", TOP_SCHEMA).where(F.col("batch_id") < batch_id)
-        last = tops.agg(F.max("batch_id")).first()[0]
-        previous = tops.where(F.col("batch_id") == F.lit(last)) if last is not None else tops
+        last = latest_batch_before(spark, f"{out}/top5", batch_id)
+        previous = (spark.createDataFrame([], TOP_SCHEMA) if last is None else
+                    spark.read.schema(TOP_SCHEMA).parquet(batch_path(f"{out}/top5", last)))
         top = _next_top(changed, previous).coalesce(1).persist()
         try:
             write_batch(top, f"{out}/top5", batch_id)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitpulse.session import prepare_session
-from commitpulse.sources.files import _fs, exists, write_once
+from commitpulse.sources.files import _fs, exists, list_versions, write_once
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -59,6 +59,12 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
         raise RuntimeError(str(query.exception()))
 
 
+def latest_batch_before(spark: SparkSession, out: str, batch_id: int) -> int | None:
+    """The largest batch id below ``batch_id`` with an output folder, or None."""
+    earlier = [b for b in list_versions(spark, out, prefix="batch_id") if b < batch_id]
+    return max(earlier) if earlier else None
+
+
 def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """All per-batch outputs of a job with their ``batch_id`` (empty when the
     job has produced nothing yet)."""

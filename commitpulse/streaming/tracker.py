@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from commitpulse.functions.text import utc_day
 from commitpulse.operators.commits import decode_commits
-from commitpulse.streaming.runner import (ensure_folder, read_batches, run_until_caught_up,
-                                          write_batch)
+from commitpulse.streaming.runner import (batch_path, ensure_folder, latest_batch_before,
+                                          run_until_caught_up, write_batch)
 
 FIRST_SCHEMA = ("seq long, log_time timestamp, url string, committer_login string, "
                 "author_login string, author_date string, language string, event_time timestamp")
@@ -88,10 +88,15 @@ def _group_entries(state: dict[str, Column], sign: int, when: Column) -> list[Co
 
 
 def previous_high_water(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
-    """Largest seq per log partition over the batches before ``batch_id``."""
-    marks = read_batches(spark, f"{out}/hwm", HWM_SCHEMA)
-    return (marks.where(F.col("batch_id") < batch_id).groupBy("log_partition")
-            .agg(F.max("hwm").alias("h")))
+    """Largest seq per log partition over the batches before ``batch_id``.
+
+    Each batch writes the running maximum, so only the latest earlier batch's
+    folder is read."""
+    earlier = latest_batch_before(spark, f"{out}/hwm", batch_id)
+    if earlier is None:
+        return spark.createDataFrame([], "log_partition int, h long")
+    return (spark.read.schema(HWM_SCHEMA).parquet(batch_path(f"{out}/hwm", earlier))
+            .select("log_partition", F.col("hwm").alias("h")))
 
 
 def handle_batch(changed: DataFrame, batch_id: int, out: str) -> None:
