@@ -19,7 +19,8 @@ SHARED_VIEWS = ["decoded_commits", "flat_commits", "first_commit_per_url",
                 "latest_commit_per_url", "commit_changelog", "upsert_commit_table",
                 "top_committers", "committer_metric_rows", "metric_report_lines",
                 "top_committers_report", "author_metric_tables", "exported_author_counts",
-                "decoded_requests", "request_cutoffs", "commits_since_cutoff"]
+                "decoded_requests", "request_cutoffs", "commits_since_cutoff",
+                "commits_with_repository", "publish_commits"]
 # Views that only serve other statements.
 HELPERS = {"decoded_commits", "decoded_requests", "committer_metric_rows",
            "author_metric_tables", "exported_author_counts"}
