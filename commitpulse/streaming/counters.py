@@ -4,14 +4,14 @@ Each counter is one native streaming aggregate in update mode whose state
 holds one count per group; Spark aggregates map-side within a micro-batch, so
 a hot committer or day costs one partial count per task.
 
-* first-seen counts: total commits, commits per committer and per first
-  language, summed from the tracker's ``first`` rows; also keeps the top five
-  committers (counts only grow, so the new top five always lies within the
-  old top five plus the groups that changed)
+* running counts: total commits, commits per committer and per first
+  language, summed from the tracker's ``first`` rows, and total committers
+  from its deduplicated committer logins, in one aggregate; also keeps the top
+  five committers (counts only grow, so the new top five always lies within
+  the old top five plus the groups that changed)
 * revised counts: the author tables, summed from the tracker's +1/-1 deltas,
   so a revised commit leaves its old group (which may fall to 0)
 * daily authors: distinct (day, login) pairs, then a count per day
-* committers: distinct committer logins of every record, then one count
 
 The counting jobs also append each batch's changed values as keyed report
 lines to four output logs (``logs/<topic>``), one folder per batch.
@@ -42,19 +42,6 @@ def _folder_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.readStream.schema(f"{schema}, batch_id long").parquet(folder).drop("batch_id")
 
 
-def first_seen_counts(first_rows: DataFrame) -> DataFrame:
-    """Running (metric, key, value) over first-seen rows."""
-    null = F.lit(None).cast("string")
-    entries = F.array(
-        F.struct(F.lit("total_commits").alias("metric"), null.alias("key")),
-        F.struct(F.lit("commits_by_committer").alias("metric"),
-                 F.col("committer_login").alias("key")),
-        F.struct(F.lit("commits_by_first_language").alias("metric"),
-                 F.col("language").alias("key")))
-    return (first_rows.select(F.explode(entries).alias("e")).select("e.*")
-            .groupBy("metric", "key").agg(F.count(F.lit(1)).alias("value")))
-
-
 def _next_top(changed: DataFrame, previous: DataFrame) -> DataFrame:
     """Top five from the previous top five and the changed committer counts."""
     candidates = (changed.where(F.col("metric") == "commits_by_committer")
@@ -100,7 +87,7 @@ def handle_counts(changed: DataFrame, batch_id: int, out: str) -> None:
     try:
         write_batch(changed, f"{out}/counts", batch_id)
         publish_updates(count_update_lines(changed), out, batch_id,
-                        [TOPIC_TOTAL_COMMITS, TOPIC_LANGUAGES])
+                        [TOPIC_TOTAL_COMMITS, TOPIC_COMMITTERS, TOPIC_LANGUAGES])
         if changed.where(F.col("metric") == "commits_by_committer").limit(1).count() == 0:
             return
         last = latest_batch_before(spark, f"{out}/top5", batch_id)
@@ -116,10 +103,36 @@ def handle_counts(changed: DataFrame, batch_id: int, out: str) -> None:
         changed.unpersist()
 
 
-def run_first_seen_counts(spark: SparkSession, tracker_out: str, out: str,
-                          checkpoint: str) -> None:
+def committer_entries(committers: DataFrame) -> DataFrame:
+    """One (total_committers, NULL) entry per distinct committer login (NULL
+    once), from a stream of logins that may repeat."""
+    return (committers.select("committer_login").dropDuplicates(["committer_login"])
+            .select(F.lit("total_committers").alias("metric"),
+                    F.lit(None).cast("string").alias("key")))
+
+
+def running_counts(first_rows: DataFrame, committers: DataFrame) -> DataFrame:
+    """All committer metrics in one streaming aggregate: first-seen entries
+    and deduplicated committer logins, counted per (metric, key)."""
+    null = F.lit(None).cast("string")
+    entries = F.array(
+        F.struct(F.lit("total_commits").alias("metric"), null.alias("key")),
+        F.struct(F.lit("commits_by_committer").alias("metric"),
+                 F.col("committer_login").alias("key")),
+        F.struct(F.lit("commits_by_first_language").alias("metric"),
+                 F.col("language").alias("key")))
+    first_entries = first_rows.select(F.explode(entries).alias("e")).select("e.*")
+    return (first_entries.unionByName(committer_entries(committers))
+            .groupBy("metric", "key").agg(F.count(F.lit(1)).alias("value")))
+
+
+def run_running_counts(spark: SparkSession, tracker_out: str, out: str, checkpoint: str) -> None:
+    """Total commits, total committers and first-seen commits per committer and
+    per first language, with the leaderboard and the four output logs, from
+    the tracker's per-batch outputs (the log is decoded once, by the tracker)."""
     rows = _folder_stream(spark, f"{tracker_out}/first", FIRST_SCHEMA)
-    run_until_caught_up(first_seen_counts(rows), lambda df, b: handle_counts(df, b, out),
+    logins = _folder_stream(spark, f"{tracker_out}/committers", COMMITTER_SCHEMA)
+    run_until_caught_up(running_counts(rows, logins), lambda df, b: handle_counts(df, b, out),
                         checkpoint)
 
 
@@ -159,31 +172,3 @@ def run_daily_authors(spark: SparkSession, tracker_out: str, out: str, checkpoin
     pairs = _folder_stream(spark, f"{tracker_out}/pairs", PAIR_SCHEMA)
     run_until_caught_up(daily_author_counts(pairs),
                         lambda df, b: write_batch(df, f"{out}/daily_authors", b), checkpoint)
-
-
-def committer_count(committers: DataFrame) -> DataFrame:
-    """Distinct committer logins (NULL once) over a stream of logins."""
-    return (committers.select("committer_login")
-            .dropDuplicates(["committer_login"])
-            .groupBy().agg(F.count(F.lit(1)).alias("value"))
-            .select(F.lit("total_committers").alias("metric"),
-                    F.lit(None).cast("string").alias("key"), "value"))
-
-
-def handle_committers(changed: DataFrame, batch_id: int, out: str) -> None:
-    changed = changed.persist()
-    try:
-        write_batch(changed, f"{out}/committers", batch_id)
-        publish_updates(count_update_lines(changed), out, batch_id, [TOPIC_COMMITTERS])
-    finally:
-        changed.unpersist()
-
-
-def run_committer_count(spark: SparkSession, tracker_out: str, out: str,
-                        checkpoint: str) -> None:
-    """Count distinct committers from the tracker's per-batch committer logins
-    (every record's committer, revisions included), so the log is decoded
-    once per micro-batch for all jobs."""
-    logins = _folder_stream(spark, f"{tracker_out}/committers", COMMITTER_SCHEMA)
-    run_until_caught_up(committer_count(logins),
-                        lambda df, b: handle_committers(df, b, out), checkpoint)

@@ -81,16 +81,13 @@ class CommitMetricStreams:
         if "tracker" in stages or any(x in stages for x in ("first_counts", "revised",
                                                              "daily_authors", "committers")):
             TR.run_tracker(s, self._log(), self.tracker_out, self._checkpoint("tracker"))
-        if "first_counts" in stages:
-            CT.run_first_seen_counts(s, self.tracker_out, self.out,
-                                     self._checkpoint("first_counts"))
+        if "first_counts" in stages or "committers" in stages:
+            CT.run_running_counts(s, self.tracker_out, self.out, self._checkpoint("counts"))
         if "revised" in stages:
             CT.run_revised_counts(s, self.tracker_out, self.out, self._checkpoint("revised"),
                                   self.export_dir)
         if "daily_authors" in stages:
             CT.run_daily_authors(s, self.tracker_out, self.out, self._checkpoint("daily_authors"))
-        if "committers" in stages:
-            CT.run_committer_count(s, self.tracker_out, self.out, self._checkpoint("committers"))
         if "upsert" in stages:
             run_until_caught_up(upsert_state(upsert_candidates(self._log())),
                                 lambda df, b: write_batch(df, f"{self.out}/upsert", b),
@@ -110,11 +107,8 @@ class CommitMetricStreams:
     def running_counts(self) -> DataFrame:
         """(metric, key, value): total commits and committers, first-seen
         commits per committer and per first language."""
-        counts = latest_per_key(self.spark, f"{self.out}/counts", CT.COUNT_SCHEMA,
-                                ["metric", "key"])
-        committers = latest_per_key(self.spark, f"{self.out}/committers", CT.COUNT_SCHEMA,
-                                    ["metric", "key"])
-        return counts.unionByName(committers)
+        return latest_per_key(self.spark, f"{self.out}/counts", CT.COUNT_SCHEMA,
+                              ["metric", "key"])
 
     def leaderboard(self) -> DataFrame:
         """The last emitted top five: rank, login, commits."""
