@@ -53,7 +53,9 @@ def commits_since_cutoff(cutoffs: DataFrame, archive: DataFrame,
     execution splits a hot author's partition."""
     requests = cutoffs.select(F.col("seq").alias("request_seq"), "login", "cutoff",
                               ascii_lower(F.col("login")).alias("_login_key"))
-    earliest = cutoffs.agg(F.min("cutoff")).first()[0]
+    # One pass over the request side gives both the earliest cutoff and the
+    # row count that decides the broadcast.
+    earliest, request_rows = cutoffs.agg(F.min("cutoff"), F.count(F.lit(1))).first()
     commits = archive.where(F.col("author_login").isNotNull())
     if earliest is None:
         commits = commits.where(F.lit(False))
@@ -64,7 +66,7 @@ def commits_since_cutoff(cutoffs: DataFrame, archive: DataFrame,
     joined = join_with_checked_broadcast(
         commits, requests,
         (F.col("_author_key") == F.col("_login_key")) & (F.col("author_ts") > F.col("cutoff")),
-        how="inner", max_rows=broadcast_max_rows)
+        how="inner", max_rows=broadcast_max_rows, small_rows=request_rows)
     return joined.select(*FOUND_COLUMNS)
 
 

@@ -15,10 +15,13 @@ def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
 
 
 def join_with_checked_broadcast(big: DataFrame, small: DataFrame, on: Column, how: str,
-                                max_rows: int) -> DataFrame:
+                                max_rows: int, small_rows: int | None = None) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when its row
-    count is proven to be at most ``max_rows``; otherwise a shuffle join, where
-    adaptive execution may still choose a broadcast or split skewed keys."""
-    if fits_broadcast(small, max_rows):
+    count is proven to be at most ``max_rows`` (``small_rows`` when the caller
+    already counted it); otherwise a shuffle join, where adaptive execution may
+    still choose a broadcast or split skewed keys."""
+    small_enough = (small_rows <= max_rows) if small_rows is not None \
+        else fits_broadcast(small, max_rows)
+    if small_enough:
         small = F.broadcast(small)
     return big.join(small, on, how)
