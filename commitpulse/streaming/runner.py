@@ -46,14 +46,27 @@ def write_batch(df: DataFrame, out: str, batch_id: int, fmt: str = "parquet") ->
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                         checkpoint: str, output_mode: str = "update",
-                        name: str | None = None) -> None:
+                        name: str | None = None, state_partitions: int | None = None) -> None:
     """Process everything available now in micro-batches, then stop. Running
-    again with the same checkpoint continues where the last run ended."""
+    again with the same checkpoint continues where the last run ended.
+
+    The state of a job is split into as many partitions as the session's
+    shuffle partitions when the job first starts (the checkpoint keeps that
+    number); ``state_partitions`` (default: the cluster's total cores) sets it
+    for this query only, since a started query works on its own copy of the
+    session settings."""
+    spark = stream.sparkSession
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
