@@ -292,6 +292,16 @@ def _between(pairs: DataFrame, label: DataFrame) -> DataFrame:
             .where(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select(*pairs.columns))
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near copies, the one with the smallest id. Of rows
+    that share that ``doc_id`` one stays; rows without a ``doc_id`` all stay."""
+    groups = materialise(near_duplicate_groups(docs, shingle_words, percent).where("doc_id is not null")
+                         .groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows")), "groups")
+    single = docs.join(groups.where("not kept or rows > 1").select("doc_id"), "doc_id", "left_anti")
+    repeated = docs.join(groups.where("kept and rows > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.select(*docs.columns).unionByName(repeated.select(*docs.columns))
+
+
 def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class of every document by two-word shingles, to train on one copy of each text."""
     return near_duplicate_groups(read(spark, base_dir, "documents"), shingle_words=2)
