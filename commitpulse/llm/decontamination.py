@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commitpulse.llm.bitmaps import hash_bitmap, may_contain
 from commitpulse.llm.tables import materialise, read
 from commitpulse.llm.words import mix, span_hashes, split_words, text_chunks
 
@@ -65,8 +66,6 @@ def template_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def _windows(rows: DataFrame, key: str, lengths: list[int], bitmap: bytes | None) -> DataFrame:
     """id, at (token position), size, tokens (of the whole text), window (hash), slots (own hashes
     of its placeholders in order)."""
-    known = None if bitmap is None else np.frombuffer(bitmap, np.uint8)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches, "text"):
             template, own, bounds = template_tokens(texts)
@@ -79,11 +78,10 @@ def _windows(rows: DataFrame, key: str, lengths: list[int], bitmap: bytes | None
                     window = window * np.uint64(0x9E3779B97F4A7C15) + spread[k:k + n]
                 window = mix(window ^ np.uint64(size))
                 keep = np.arange(n) + size <= bounds[owner[:n] + 1]
-                if size < WINDOW and known is None:
+                if size < WINDOW and bitmap is None:
                     keep &= total[owner[:n]] == size
-                if known is not None:
-                    bit = window % np.uint64(BITMAP_BITS)
-                    keep &= (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                if bitmap is not None:
+                    keep &= may_contain(bitmap, window)
                 at = np.flatnonzero(keep)
                 # Windows that are mostly placeholders say nothing about their text.
                 is_slot = template <= NAME
@@ -100,17 +98,6 @@ def _windows(rows: DataFrame, key: str, lengths: list[int], bitmap: bytes | None
         run, "id long, at long, size long, tokens long, window long, slots array<long>")
 
 
-def _bitmap(windows: DataFrame) -> bytes:
-    """One bit for each window hash modulo ``BITMAP_BITS``; 2 MB at most whatever the input."""
-    bits = windows.select(F.pmod("window", F.lit(BITMAP_BITS)).alias("bit")).groupBy(
-        F.expr("cast(bit div 8 as int)").alias("byte")).agg(
-        F.expr("bit_or(shiftleft(1, cast(bit % 8 as int)))").alias("bits"))
-    out = bytearray(BITMAP_BITS // 8)
-    for byte, value in bits.collect():
-        out[byte] = value
-    return bytes(out)
-
-
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, covered: float = 0.5) -> DataFrame:
     """Pairs of documents and benchmark items whose templates match: ``doc_id``, ``item_id``,
     ``matched_tokens``, ``item_tokens`` and ``same_values`` (no placeholder was filled anew).
@@ -120,7 +107,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, covered: float
     short = _windows(benchmark, "item_id", list(range(SHORTEST, WINDOW + 1)), None)
     items = materialise(short, "benchmark-windows")
     lengths = sorted(r[0] for r in items.select("size").distinct().collect())
-    found = materialise(_windows(docs, "doc_id", lengths, _bitmap(items)), "document-windows")
+    found = materialise(_windows(docs, "doc_id", lengths, hash_bitmap(items, "window", BITMAP_BITS)), "document-windows")
     item = items.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "size", "window",
                         F.col("tokens").alias("item_tokens"), F.col("slots").alias("item_slots"))
     matched = found.drop("tokens").join(item, ["window", "size"]).withColumn("offset", F.col("at") - F.col("item_at"))

@@ -114,6 +114,16 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(out), np.arange(n) + size <= last
 
 
+def rolling_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``shingles``, at a cost that doesn't depend on ``size``."""
+    n = len(words.hash)
+    total = np.zeros(n + size, dtype=np.uint64)
+    np.cumsum(words.hash * _power_table(_BASE, n), out=total[1:n + 1])
+    total[n + 1:] = total[n]
+    last = np.repeat(words.bounds[1:], np.diff(words.bounds))
+    return mix((total[size:] - total[:n]) * _power_table(_INVERSE, n)), np.arange(n) + size <= last
+
+
 def per_text(words: Words, flags: np.ndarray) -> np.ndarray:
     """Sum of per-byte ``flags`` for each text."""
     total = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
