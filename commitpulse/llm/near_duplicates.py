@@ -32,8 +32,8 @@ from commitpulse.llm.words import Words, mix, shingles, split_words, text_chunks
 TOKENS = 128          # minwise tokens in a sketch
 SMALL_NODE = 24       # nodes of up to this many documents are compared exhaustively
 FIRST_LEVELS = 4      # levels branched before node sizes are counted
-NEXT_LEVELS = 2       # further levels for nodes that are still large, each time
-ROUNDS = 3            # times that nodes branch before the large ones are taken for dense groups
+NEXT_LEVELS = 3       # further levels for what is left of large nodes, each time
+LIKELY_ROUNDS = 3     # rounds in which components confirm their likeliest link only
 BLOCK = 256           # documents on either side of a block comparison
 _RNG = np.random.default_rng(7)
 _FACTORS = _RNG.integers(0, 1 << 31, TOKENS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -213,27 +213,37 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def _compare_nodes(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All pairs (a, b) of the small nodes, and the rows (node, doc) of the large ones."""
-    sizes = rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+    """Pairs (a, b) to compare: all of the small nodes, and each document of a large node with the node's
+    first. Also the rows (node, doc) of the large nodes."""
+    sizes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("doc").alias("head")).where("n > 1")
     sized = materialise(rows.join(sizes, "node"), "nodes")
-    members = sized.where(F.col("n") <= SMALL_NODE).groupBy("node").agg(F.collect_set("doc").alias("docs"))
+    large = F.col("n") > SMALL_NODE
+    members = sized.where(~large).groupBy("node").agg(F.collect_set("doc").alias("docs"))
     pairs = (members.select("docs", F.explode("docs").alias("a"))
              .select("a", F.explode(F.expr("filter(docs, d -> d > a)")).alias("b")))
-    return pairs, sized.where(F.col("n") > SMALL_NODE).select("node", "doc")
-
-
-def _confirm_likely_first(found: DataFrame, label: DataFrame | None, sets: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links among the pairs (a, b, equal) that join components of ``label``.
-
-    Each document's likeliest link goes first. Those join most of a group, and only pairs between
-    different components are left to confirm."""
-    if label is not None:
-        found = materialise(_between(found, label), "candidates")
-    likely = found.groupBy("b").agg(F.max_by("a", F.struct("equal", "a")).alias("a")).select("a", "b")
-    likely = materialise(_confirmed(likely, sets, percent), "confirmed")
-    if likely.isEmpty():
-        return _confirmed(found, sets, percent)
-    return likely.unionByName(_confirmed(_between(found, connected_components(likely)), sets, percent))
+    heads = sized.where(large & (F.col("head") < F.col("doc"))).select(F.col("head").alias("a"), F.col("doc").alias("b"))
+    return pairs.unionByName(heads), sized.where(large).select("node", "doc")
+
+
+def _confirm_likely_first(found: DataFrame, links: DataFrame, label: DataFrame, sets: DataFrame,
+                          percent: int) -> tuple[DataFrame, DataFrame]:
+    """Confirm the pairs (a, b, equal) that join components; returns all links and their components.
+
+    In the first rounds, every component tries its likeliest link to another one. Those join
+    most of a group, and only pairs that are still between components are left to confirm."""
+    rounds = LIKELY_ROUNDS
+    while rounds >= 0 and not (found := materialise(_between(found, label), "candidates")).isEmpty():
+        pick = F.max_by(F.struct("a", "b"), F.struct("equal", "a", "b")).alias("pair")
+        likely = _union([found.groupBy(end).agg(pick).select("pair.*") for end in ("a_in", "b_in")]).distinct()
+        more = materialise(_confirmed(likely if rounds else found.select("a", "b"), sets, percent), "confirmed")
+        found = found.join(likely, ["a", "b"], "left_anti").select("a", "b", "equal")
+        if more.isEmpty():
+            rounds = 0 if rounds else -1
+        else:
+            rounds -= 1
+            links = links.unionByName(more)
+            label = connected_components(links)
+    return links, label
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -248,18 +258,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     sketches = classes.select("doc", "sketch")
 
     rows = _branch(sketches, threshold, FIRST_LEVELS, tree_count(threshold, FIRST_LEVELS, miss))
-    found = []
-    for left in reversed(range(ROUNDS)):
-        pairs, large = _compare_nodes(rows)
-        found.append(pairs)
-        if left:
-            rows = _branch(large.join(sketches, "doc"), threshold, NEXT_LEVELS, None)
-    found = materialise(_agreeing(_union(found).distinct(), sketches, threshold), "candidates")
+    pairs, large = _compare_nodes(rows)
+    found = materialise(_agreeing(pairs.distinct(), sketches, threshold), "candidates")
 
     ids = _union([found.select(F.col(c).alias("doc")) for c in ("a", "b")] + [large.select("doc")]).distinct()
     sets = materialise(_full_sets(docs, ids, shingle_words), "shingle-sets")
-    links = materialise(_confirm_likely_first(found, None, sets, percent), "confirmed")
-    label = connected_components(links)
+    links = found.select("a", "b").limit(0)
+    links, label = _confirm_likely_first(found, links, connected_components(links), sets, percent)
     while not large.isEmpty():
         own = F.coalesce("component", "doc")
         placed = large.join(label.withColumnRenamed("node", "doc"), "doc", "left").select("node", "doc", own.alias("own"))
@@ -268,11 +273,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         outside = materialise(placed.join(main, "node").where("own <> main").select("node", "doc", "main"), "outside")
         pairs, large = _compare_nodes(outside.select("node", "doc"))
         pairs = _agreeing(pairs.distinct(), sketches, threshold)
-        more = materialise(_against_groups(outside.select("doc", "main").distinct(), label, sets, percent)
-                           .unionByName(_confirm_likely_first(pairs, label, sets, percent)), "confirmed")
+        more = materialise(_against_groups(outside.select("doc", "main").distinct(), label, sets, percent), "confirmed")
         if not more.isEmpty():
             links = links.unionByName(more)
             label = connected_components(links)
+        links, label = _confirm_likely_first(pairs, links, label, sets, percent)
         large = materialise(_branch(large.join(sketches, "doc"), threshold, NEXT_LEVELS, None), "nodes")
 
     classes = (classes.select("set_a", "set_b", "doc").join(label.withColumnRenamed("node", "doc"), "doc", "left")
@@ -286,10 +291,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
 
 def _between(pairs: DataFrame, label: DataFrame) -> DataFrame:
-    """The pairs whose ends are in different components."""
+    """The pairs whose ends are in different components, with these as a_in and b_in."""
     side = lambda end: label.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in"))
+    own = lambda end: F.coalesce(f"{end}_in", end).alias(f"{end}_in")
     return (pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
-            .where(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select(*pairs.columns))
+            .select("a", "b", "equal", own("a"), own("b")).where("a_in <> b_in"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
