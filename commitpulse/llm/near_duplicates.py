@@ -34,7 +34,8 @@ SMALL_NODE = 24       # nodes of up to this many documents are compared exhausti
 FIRST_LEVELS = 4      # levels branched before node sizes are counted
 NEXT_LEVELS = 3       # further levels for what is left of large nodes, each time
 LIKELY_ROUNDS = 3     # rounds in which components confirm their likeliest link only
-BLOCK = 256           # documents on either side of a block comparison
+BLOCK_ROWS = 512      # documents compared with a block of a dense group at once
+BLOCK_TOKENS = 1 << 21  # shingles in a block of a dense group
 _RNG = np.random.default_rng(7)
 _FACTORS = _RNG.integers(0, 1 << 31, TOKENS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RNG.integers(0, 1 << 32, TOKENS, dtype=np.uint32)
@@ -155,8 +156,8 @@ def _against_groups(outside: DataFrame, label: DataFrame, sets: DataFrame, perce
     named = sets.join(label.withColumnRenamed("node", "doc"), "doc", "left").select(
         F.coalesce("component", "doc").alias("main"), "doc", "tokens")
     inside = materialise(named.join(outside.select("main").distinct(), "main", "left_semi"), "groups")
-    blocks = (outside.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("rows"))
-              .join(inside.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("cols")), "main"))
+    blocks = (outside.groupBy("main").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("rows"))
+              .join(inside.groupBy("main").agg(F.ceil(F.sum(F.size("tokens")) / BLOCK_TOKENS).cast("int").alias("cols")), "main"))
     deal = lambda n: F.pmod(F.xxhash64("doc"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     left = (outside.join(sets, "doc").join(blocks, "main")
