@@ -25,9 +25,11 @@ TRACKED_LOGINS = 8192
 
 
 def distinct_estimate(column: str, lgk: int) -> F.Column:
-    """Estimated distinct non-NULL values of ``column``; 0 for no values."""
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lgk)),
-                      F.lit(0)).cast("bigint")
+    """Estimated distinct non-NULL values of ``column``; 0 for no values. The
+    sketch ignores empty strings, so they are counted beside it."""
+    has_empty = F.coalesce(F.max((F.col(column) == "").cast("int")), F.lit(0))
+    return (F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lgk)),
+                       F.lit(0)) + has_empty).cast("bigint")
 
 
 def total_commits_approx(decoded: DataFrame) -> DataFrame:

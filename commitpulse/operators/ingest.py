@@ -54,13 +54,14 @@ def commits_since_cutoff(cutoffs: DataFrame, archive: DataFrame,
     requests = cutoffs.select(F.col("seq").alias("request_seq"), "login", "cutoff",
                               ascii_lower(F.col("login")).alias("_login_key"))
     # One pass over the request side gives both the earliest cutoff and the
-    # row count that decides the broadcast.
-    earliest, request_rows = cutoffs.agg(F.min("cutoff"), F.count(F.lit(1))).first()
+    # row count that decides the broadcast. It stays a number, since year 1 is no Python datetime
+    # in every time zone.
+    earliest, request_rows = cutoffs.agg(F.min(F.unix_micros("cutoff")), F.count(F.lit(1))).first()
     commits = archive.where(F.col("author_login").isNotNull())
     if earliest is None:
         commits = commits.where(F.lit(False))
     else:
-        commits = commits.where(F.col("author_ts") > F.lit(earliest))
+        commits = commits.where(F.col("author_ts") > F.timestamp_micros(F.lit(earliest)))
     commits = commits.select(*ARCHIVE_COLUMNS,
                              ascii_lower(F.col("author_login")).alias("_author_key"))
     joined = join_with_checked_broadcast(

@@ -15,7 +15,7 @@ from commitpulse.operators import ranking as R
 from commitpulse.operators import summary as S
 from commitpulse.plans.commit_tables import changelog, commit_log, decoded, first, latest
 from commitpulse.plans.log_jobs import new_workdir
-from commitpulse.sources.files import write_once
+from commitpulse.sources.files import list_versions, write_once
 
 
 def total_commits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,7 +159,8 @@ def export_author_counts(spark: SparkSession, base_dir: str, out_dir: str) -> Da
     lines = (authors.join(counts, "login", "left")
              .select(F.col("login").alias("key"),
                      F.coalesce(F.col("commits"), F.lit(0).cast("bigint")).alias("value")))
-    write_once(lines, f"{out_dir}/batch_id=0", fmt="json")
+    batches = list_versions(spark, out_dir, "batch_id")
+    write_once(lines, f"{out_dir}/batch_id={batches[-1] + 1 if batches else 0}", fmt="json")
     return read_exported_counts(spark, out_dir)
 
 

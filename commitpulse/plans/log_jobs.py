@@ -39,7 +39,7 @@ def publish_request_file(spark: SparkSession, base_dir: str, log_path: str,
     line_id, key, value, seq."""
     prepare_session(spark)
     lines = read_table(spark, base_dir, REQUEST_LINES)
-    write_once(RQ.account_file_rejects(lines), quarantine_path)
+    write_once(RQ.account_file_rejects(lines), f"{quarantine_path}/run={uuid.uuid4().hex}")
     ordered = RQ.valid_request_lines(lines).select(
         "line_id", "file_name", "line_no", F.col("login").alias("key"),
         RQ.request_message(F.col("login"), F.col("interval")).alias("value"))
@@ -70,6 +70,12 @@ def expand_requests_to_commits(spark: SparkSession, base_dir: str, commit_log_pa
     requests = KL.scan_keyed_log(spark, source, positions)
     versions = list_versions(spark, positions)
     run = "start" if not versions else f"v{versions[-1]}"
+    # What this run covers is fixed before it appends: a rerun after a crash takes the same requests,
+    # however far the request log has grown since.
+    planned = f"{state_path}/planned/after={run}"
+    write_once(requests.groupBy("log_partition").agg(F.max("seq").alias("last_seq")), planned)
+    ends = spark.read.schema("log_partition int, last_seq long").parquet(planned)
+    requests = (requests.join(ends, "log_partition").where("seq <= last_seq").select(*requests.columns))
     consumer = hashlib.sha1(state_path.encode()).hexdigest()[:12]
     write_once(RQ.request_decode_rejects(requests), f"{state_path}/rejects/after={run}")
     cutoffs = RQ.request_cutoffs(RQ.decode_requests(requests), as_of)

@@ -13,12 +13,13 @@ completely before it counts, so a crash never leaves a half-saved position.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from commitpulse.sources.files import exists, list_versions, write_once
+from commitpulse.sources.files import exists, is_folder, list_versions, write_once
 
 LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -31,23 +32,23 @@ LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 POSITION_SCHEMA = "log_partition int, next_seq long"
 
 
-def _source(path: str) -> tuple[str, dict[str, str]]:
+def _source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
     """A log may be a folder of files or a single Parquet file."""
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         return os.path.dirname(path), {"pathGlobFilter": os.path.basename(path)}
     return path, {}
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """The whole log as a batch DataFrame."""
-    folder, options = _source(path)
+    folder, options = _source(spark, path)
     return spark.read.schema(LOG_SCHEMA).options(**options).parquet(folder).select(*LOG_COLUMNS)
 
 
 def read_log_stream(spark: SparkSession, path: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The log as a stream: files are read in the order they were appended."""
-    folder, options = _source(path)
+    folder, options = _source(spark, path)
     reader = spark.readStream.schema(LOG_SCHEMA).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -94,10 +95,9 @@ def save_positions(spark: SparkSession, read: DataFrame, positions_path: str) ->
 
 def log_high_water(spark: SparkSession, log_path: str) -> int:
     """Largest seq in the log, -1 for an empty or missing log."""
-    try:
-        value = read_log(spark, log_path).agg(F.max("seq")).first()[0]
-    except Exception:  # a log that does not exist yet is empty
+    if not exists(spark, log_path):
         return -1
+    value = read_log(spark, log_path).agg(F.max("seq")).first()[0]
     return -1 if value is None else int(value)
 
 
@@ -135,7 +135,9 @@ def append_keyed_log(spark: SparkSession, log_path: str, records: DataFrame,
     out = numbered.select(
         "seq", F.coalesce(F.col("_known"), new_partition).cast("int").alias("log_partition"),
         "key", "value", F.current_timestamp().alias("log_time"), *extras)
-    path = f"{log_path}/segment={segment if segment is not None else f'{base + 1:020d}'}"
+    # Without a name from the caller, each append gets a folder of its own: two producers that
+    # start from the same end of the log both keep their records.
+    path = f"{log_path}/segment={segment or f'{base + 1:020d}-{uuid.uuid4().hex}'}"
     write_once(out, path)
     return spark.read.parquet(path).select(*LOG_COLUMNS, *extras)
 

@@ -12,6 +12,7 @@ batch's outputs exist.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,8 @@ from commitpulse.streaming.runner import prepare_streaming, run_until_caught_up,
 
 
 def expand_batch(requests: DataFrame, batch_id: int, archive: DataFrame, repositories: DataFrame,
-                 commit_log_path: str, rejects_path: str, as_of: _dt.datetime) -> None:
+                 commit_log_path: str, rejects_path: str, as_of: _dt.datetime,
+                 job: str = "requests") -> None:
     requests = requests.persist()
     try:
         write_batch(RQ.request_decode_rejects(requests), rejects_path, batch_id)
@@ -32,7 +34,7 @@ def expand_batch(requests: DataFrame, batch_id: int, archive: DataFrame, reposit
         messages = I.publish_commits(I.commit_records(I.commits_with_repository(found,
                                                                                 repositories)))
         append_keyed_log(requests.sparkSession, commit_log_path, messages,
-                         ["request_seq", "key"], segment=f"batch-{batch_id:012d}")
+                         ["request_seq", "key"], segment=f"{job}-batch-{batch_id:012d}")
     finally:
         requests.unpersist()
 
@@ -44,11 +46,14 @@ def run_request_stream(spark: SparkSession, request_log_path: str, archive: Data
     """Expand everything available in the request log, then stop; run again to
     continue from the checkpoint."""
     prepare_streaming(spark)
+    # Segments carry the job's own id, so jobs that share a commit log don't take each other's
+    # batches for their own.
+    job = hashlib.sha1(work_dir.encode()).hexdigest()[:12]
     stream = read_log_stream(spark, request_log_path, max_files_per_trigger)
     run_until_caught_up(
         stream,
         lambda df, b: expand_batch(df, b, archive, repositories, commit_log_path,
-                                   f"{work_dir}/rejects", as_of),
+                                   f"{work_dir}/rejects", as_of, job),
         f"{work_dir}/checkpoint", output_mode="append")
 
 
