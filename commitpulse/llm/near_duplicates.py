@@ -189,11 +189,14 @@ def _against_groups(outside: DataFrame, label: DataFrame, sets: DataFrame, perce
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets reach the threshold."""
-    side = lambda end, name: sets.select(F.col("doc").alias(end), F.col("tokens").alias(name))
-    common = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
-            .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"))
+    """The pairs whose full sets reach the threshold. Only the sets of these pairs are shuffled as long as
+    the pairs are few enough for Spark to broadcast."""
+    pairs = materialise(pairs.select("a", "b"), "pairs")
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc"))
+    both = sets.join(ends, "doc").groupBy("a", "b").agg(F.collect_list(F.struct("doc", "tokens")).alias("sides"))
+    reaches = F.expr(f"""exists(sides, x -> x.doc = a and exists(sides, y -> y.doc = b and
+        (100 + {percent}) * size(array_intersect(x.tokens, y.tokens)) >= {percent} * (size(x.tokens) + size(y.tokens))))""")
+    return both.where(reaches).select("a", "b")
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
