@@ -8,23 +8,25 @@ from pyspark.sql import functions as F
 from commitpulse.llm.tables import materialise
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one link to a smaller one, which has none itself."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up")))
+    nodes = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return nodes.where("down > 1 or (down = 1 and up = 1)").count() == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``links`` has two long columns ``a`` and ``b``; returns ``node`` and ``component``, the
     smallest node it reaches, for every linked node except the smallest ones themselves.
 
-    Alternates two steps until nothing changes: every node hands its larger neighbours to its
+    Alternates two steps until every node is linked with its smallest one only: every node hands its larger neighbours to its
     smallest one, then its smaller neighbours. Each step is an aggregation that combines before
     the shuffle and a join whose hot keys Spark splits, so a hub with many links is no single
     task. Each step's links are written to the shared folder. Null ends and self-links are ignored."""
     links = materialise(links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while (now := _fingerprint(links)) != before:
-        before = now
+    while not _settled(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))

@@ -33,7 +33,6 @@ TOKENS = 128          # minwise tokens in a sketch
 SMALL_NODE = 24       # nodes of up to this many documents are compared exhaustively
 FIRST_LEVELS = 4      # levels branched before node sizes are counted
 NEXT_LEVELS = 3       # further levels for what is left of large nodes, each time
-LIKELY_ROUNDS = 3     # rounds in which components confirm their likeliest link only
 BLOCK_ROWS = 512      # documents compared with a block of a dense group at once
 BLOCK_TOKENS = 1 << 21  # shingles in a block of a dense group
 _RNG = np.random.default_rng(7)
@@ -190,8 +189,7 @@ def _against_groups(outside: DataFrame, label: DataFrame, sets: DataFrame, perce
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the threshold. Only the sets of these pairs are shuffled as long as
-    the pairs are few enough for Spark to broadcast."""
-    pairs = materialise(pairs.select("a", "b"), "pairs")
+    the pairs are few enough for Spark to broadcast, which it tells from the size of a written table."""
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc"))
     both = sets.join(ends, "doc").groupBy("a", "b").agg(F.collect_list(F.struct("doc", "tokens")).alias("sides"))
     reaches = F.expr(f"""exists(sides, x -> x.doc = a and exists(sides, y -> y.doc = b and
@@ -229,25 +227,33 @@ def _compare_nodes(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs.unionByName(heads), sized.where(large).select("node", "doc")
 
 
-def _confirm_likely_first(found: DataFrame, links: DataFrame, label: DataFrame, sets: DataFrame,
-                          percent: int) -> tuple[DataFrame, DataFrame]:
-    """Confirm the pairs (a, b, equal) that join components; returns all links and their components.
-
-    In the first rounds, every component tries its likeliest link to another one. Those join
-    most of a group, and only pairs that are still between components are left to confirm."""
-    rounds = LIKELY_ROUNDS
-    while rounds >= 0 and not (found := materialise(_between(found, label), "candidates")).isEmpty():
-        pick = F.max_by(F.struct("a", "b"), F.struct("equal", "a", "b")).alias("pair")
-        likely = _union([found.groupBy(end).agg(pick).select("pair.*") for end in ("a_in", "b_in")]).distinct()
-        more = materialise(_confirmed(likely if rounds else found.select("a", "b"), sets, percent), "confirmed")
-        found = found.join(likely, ["a", "b"], "left_anti").select("a", "b", "equal")
-        if more.isEmpty():
-            rounds = 0 if rounds else -1
-        else:
-            rounds -= 1
-            links = links.unionByName(more)
-            label = connected_components(links)
-    return links, label
+def _joined(label: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``label`` (node, component) after ``links`` (a, b) join some of them."""
+    return connected_components(label.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
+
+
+def _confirm_likely_first(found: DataFrame, label: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Confirm the pairs (a, b, equal) that join components; returns the components then.
+
+    At first, every component tries its likeliest link to another one. That joins most of a group, so
+    that few of its pairs are still between components. Once most of these tries fail, all pairs left
+    are confirmed."""
+    likely_first = True
+    while not (found := materialise(_between(found, label), "candidates")).isEmpty():
+        tried = found.select("a", "b")
+        if likely_first:
+            pick = F.max_by(F.struct("a", "b"), F.struct("equal", "a", "b")).alias("pair")
+            tried = _union([found.groupBy(end).agg(pick).select("pair.*") for end in ("a_in", "b_in")]).distinct()
+        tried = materialise(tried, "pairs")
+        links = materialise(_confirmed(tried, sets, percent), "confirmed")
+        confirmed = links.count()
+        if confirmed:
+            label = _joined(label, links)
+        if not likely_first:
+            break
+        found = found.join(tried, ["a", "b"], "left_anti").select("a", "b", "equal")
+        likely_first = 2 * confirmed > tried.count()
+    return label
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -267,8 +273,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     ids = _union([found.select(F.col(c).alias("doc")) for c in ("a", "b")] + [large.select("doc")]).distinct()
     sets = materialise(_full_sets(docs, ids, shingle_words), "shingle-sets")
-    links = found.select("a", "b").limit(0)
-    links, label = _confirm_likely_first(found, links, connected_components(links), sets, percent)
+    label = found.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
+    label = _confirm_likely_first(found, label, sets, percent)
     while not large.isEmpty():
         own = F.coalesce("component", "doc")
         placed = large.join(label.withColumnRenamed("node", "doc"), "doc", "left").select("node", "doc", own.alias("own"))
@@ -279,9 +285,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         pairs = _agreeing(pairs.distinct(), sketches, threshold)
         more = materialise(_against_groups(outside.select("doc", "main").distinct(), label, sets, percent), "confirmed")
         if not more.isEmpty():
-            links = links.unionByName(more)
-            label = connected_components(links)
-        links, label = _confirm_likely_first(pairs, links, label, sets, percent)
+            label = _joined(label, more)
+        label = _confirm_likely_first(pairs, label, sets, percent)
         large = materialise(_branch(large.join(sketches, "doc"), threshold, NEXT_LEVELS, None), "nodes")
 
     classes = (classes.select("set_a", "set_b", "doc").join(label.withColumnRenamed("node", "doc"), "doc", "left")
