@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitpulse.functions.text import repo_full_name_from_comments_url, utc_iso_seconds
-from commitpulse.operators.joins import join_with_checked_broadcast
 from commitpulse.operators.metrics import commits_by_committer
 from commitpulse.operators.ranking import top_committers
 
@@ -39,24 +38,21 @@ def commit_repo_names(archive: DataFrame) -> DataFrame:
                           .alias("repo_full_name"))
 
 
-def commits_since_cutoff(cutoffs: DataFrame, archive: DataFrame,
-                         broadcast_max_rows: int = 1_000_000) -> DataFrame:
+def commits_since_cutoff(cutoffs: DataFrame, archive: DataFrame) -> DataFrame:
     """Every (request, archive row) pair where the archive author equals the
     requested login ignoring ASCII case and the author date is strictly after
     the request's cutoff. Overlapping requests and repeated archive rows each
     give their own row.
 
     The archive is first narrowed to dates after the earliest cutoff (a
-    literal, so it reaches the Parquet scan as a pushed filter). The request
-    side is broadcast only when its row count is checked to be small;
-    otherwise both sides shuffle on the lower-cased login and adaptive
-    execution splits a hot author's partition."""
+    literal, so it reaches the Parquet scan as a pushed filter). Spark picks the
+    join by the sides' sizes in bytes: it broadcasts small requests; otherwise
+    both sides shuffle on the lower-cased login and adaptive execution splits
+    a hot author's partition."""
     requests = cutoffs.select(F.col("seq").alias("request_seq"), "login", "cutoff",
                               ascii_lower(F.col("login")).alias("_login_key"))
-    # One pass over the request side gives both the earliest cutoff and the
-    # row count that decides the broadcast. It stays a number, since year 1 is no Python datetime
-    # in every time zone.
-    earliest, request_rows = cutoffs.agg(F.min(F.unix_micros("cutoff")), F.count(F.lit(1))).first()
+    # A number, since year 1 is no Python datetime in every time zone.
+    earliest = cutoffs.agg(F.min(F.unix_micros("cutoff"))).first()[0]
     commits = archive.where(F.col("author_login").isNotNull())
     if earliest is None:
         commits = commits.where(F.lit(False))
@@ -64,15 +60,13 @@ def commits_since_cutoff(cutoffs: DataFrame, archive: DataFrame,
         commits = commits.where(F.col("author_ts") > F.timestamp_micros(F.lit(earliest)))
     commits = commits.select(*ARCHIVE_COLUMNS,
                              ascii_lower(F.col("author_login")).alias("_author_key"))
-    joined = join_with_checked_broadcast(
-        commits, requests,
-        (F.col("_author_key") == F.col("_login_key")) & (F.col("author_ts") > F.col("cutoff")),
-        how="inner", max_rows=broadcast_max_rows, small_rows=request_rows)
+    joined = commits.join(
+        requests,
+        (F.col("_author_key") == F.col("_login_key")) & (F.col("author_ts") > F.col("cutoff")))
     return joined.select(*FOUND_COLUMNS)
 
 
-def commits_with_repository(found: DataFrame, repositories: DataFrame,
-                            broadcast_max_rows: int = 1_000_000) -> DataFrame:
+def commits_with_repository(found: DataFrame, repositories: DataFrame) -> DataFrame:
     """Found commits with their repository's language, stars and forks, looked
     up by the exact ``owner/name`` derived from the comments URL. Commits of
     unknown repositories keep NULLs; no row is dropped or repeated (full_name
@@ -81,9 +75,7 @@ def commits_with_repository(found: DataFrame, repositories: DataFrame,
                              repo_full_name_from_comments_url(F.col("comments_url")))
     repos = repositories.select(F.col("full_name").alias("_repo_name"), "language",
                                 "stargazers_count", "forks_count")
-    joined = join_with_checked_broadcast(named, repos,
-                                         F.col("repo_full_name") == F.col("_repo_name"),
-                                         how="left", max_rows=broadcast_max_rows)
+    joined = named.join(repos, F.col("repo_full_name") == F.col("_repo_name"), "left")
     return joined.select(*ENRICHED_COLUMNS)
 
 
