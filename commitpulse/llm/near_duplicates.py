@@ -6,11 +6,11 @@ every document moves to the child named by its token there. The number of tokens
 1 / threshold on average, which keeps a pair at the threshold together in one child on average while
 unrelated documents part. Nodes with few documents are compared exhaustively, larger ones branch
 on, and independent trees repeat the search until a pair at the threshold is missed with a chance
-below ``miss``. Pairs whose sketches agree are confirmed on the full sets.
+below ``miss``.
 
-A node that stays large holds a dense group of copies. Its members aren't paired: those outside the
-node's largest component are compared with that component in blocks, join it or branch on among
-themselves, until no large node has members left outside.
+A large node in which most documents resemble one of them is dense: branching on would not part it.
+Its members aren't paired but count as one cluster, as do the documents of pairs whose sketches agree.
+The documents of a cluster are then compared on their full sets in blocks of a bounded size.
 
 Defined results: equal sets are one class whatever their number; a document without words is alone;
 rows that share a ``doc_id`` are versions of one document; a null ``doc_id`` is linked with nothing."""
@@ -26,15 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitpulse.llm.components import connected_components
-from commitpulse.llm.tables import free_name, materialise, read
+from commitpulse.llm.tables import materialise, read
 from commitpulse.llm.words import Words, mix, shingles, split_words, text_chunks
 
 TOKENS = 128          # minwise tokens in a sketch
 SMALL_NODE = 24       # nodes of up to this many documents are compared exhaustively
 FIRST_LEVELS = 4      # levels branched before node sizes are counted
 NEXT_LEVELS = 3       # further levels for what is left of large nodes, each time
-BLOCK_ROWS = 512      # documents compared with a block of a dense group at once
-BLOCK_TOKENS = 1 << 21  # shingles in a block of a dense group
+BLOCK_ROWS = 512      # documents compared with a block of a large cluster at once
+BLOCK_TOKENS = 1 << 18  # shingles in a block of a cluster
 _RNG = np.random.default_rng(7)
 _FACTORS = _RNG.integers(0, 1 << 31, TOKENS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RNG.integers(0, 1 << 32, TOKENS, dtype=np.uint32)
@@ -132,128 +132,112 @@ def _tokens(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, TOKENS)
 
 
-def _agreeing(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose sketches agree well enough, with the number of equal tokens."""
-    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """``pairs`` (a, b and a long ``node``) with ``agree``, whether their sketches agree well enough."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             equal = (_tokens(batch.column("x")) == _tokens(batch.column("y"))).sum(axis=1)
-            found = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(equal, pa.int32())],
-                                               ["a", "b", "equal"])
-            yield found.filter(pa.array(equal >= _least_equal(threshold)))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "a", "b")),
+                                              pa.array(equal >= _least_equal(threshold))], ["node", "a", "b", "agree"])
 
     side = lambda end, name: sketches.select(F.col("doc").alias(end), F.col("sketch").alias(name))
-    return (pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
-            .mapInArrow(agree, "a long, b long, equal int"))
-
-
-def _against_groups(outside: DataFrame, label: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare each document of ``outside`` (doc, main) with all members of component ``main`` on
-    the full sets. Returns links (a, b), one for each document and block at most: the members
-    are connected, so one link joins the document to all of them.
-
-    Both sides are dealt into blocks, and a task compares one block with another."""
-    named = sets.join(label.withColumnRenamed("node", "doc"), "doc", "left").select(
-        F.coalesce("component", "doc").alias("main"), "doc", "tokens")
-    inside = materialise(named.join(outside.select("main").distinct(), "main", "left_semi"), "groups")
-    blocks = (outside.groupBy("main").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("rows"))
-              .join(inside.groupBy("main").agg(F.ceil(F.sum(F.size("tokens")) / BLOCK_TOKENS).cast("int").alias("cols")), "main"))
-    deal = lambda n: F.pmod(F.xxhash64("doc"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = (outside.join(sets, "doc").join(blocks, "main")
-            .select("main", deal("rows").alias("i"), every("cols").alias("j"), "doc", "tokens"))
-    right = inside.join(blocks, "main").select("main", every("rows").alias("i"), deal("cols").alias("j"), "doc", "tokens")
-
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        a, b = [], []
-        if left.num_rows and right.num_rows:
-            members, lists = right["doc"].to_numpy(), right["tokens"].combine_chunks()
-            sizes = lists.value_lengths().to_numpy()
-            tokens, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
-            order = np.argsort(tokens)
-            tokens, owner = tokens[order], owner[order]
-            for doc, mine in zip(left["doc"].to_pylist(), left["tokens"].combine_chunks(), strict=True):
-                mine = mine.values.to_numpy()
-                first = np.searchsorted(tokens, mine)
-                count = np.searchsorted(tokens, mine, side="right") - first
-                at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                common = np.bincount(owner[at], minlength=len(sizes))
-                linked = np.flatnonzero(100 * common >= percent * (len(mine) + sizes - common))
-                if len(linked):
-                    a.append(min(doc, int(members[linked[0]])))
-                    b.append(max(doc, int(members[linked[0]])))
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    return (left.groupBy("main", "i", "j").cogroup(right.groupBy("main", "i", "j"))
-            .applyInArrow(compare, "a long, b long"))
+    return (pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("node", "a", "b", "x", "y")
+            .mapInArrow(compare, "node long, a long, b long, agree boolean"))
+
 
+def _search_nodes(rows: DataFrame, sketches: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Candidate pairs (a, b) of the nodes ``rows`` (node, doc), and the rows of nodes to branch further.
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets reach the threshold. Only the sets of these pairs are shuffled as long as
-    the pairs are few enough for Spark to broadcast, which it tells from the size of a written table."""
-    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc"))
-    both = sets.join(ends, "doc").groupBy("a", "b").agg(F.collect_list(F.struct("doc", "tokens")).alias("sides"))
-    reaches = F.expr(f"""exists(sides, x -> x.doc = a and exists(sides, y -> y.doc = b and
-        (100 + {percent}) * size(array_intersect(x.tokens, y.tokens)) >= {percent} * (size(x.tokens) + size(y.tokens))))""")
-    return both.where(reaches).select("a", "b")
+    Small nodes give their pairs with agreeing sketches. A large node draws one document; if half of the
+    others agree with it, the node is dense and gives a pair of that one with each, else it branches on."""
+    drawn = F.min(F.struct(F.xxhash64("node", "doc"), "doc")).getField("doc")
+    sizes = rows.groupBy("node").agg(F.count("*").alias("n"), drawn.alias("head")).where("n > 1")
+    sized = materialise(rows.join(sizes, "node"), "nodes")
+    members = sized.where(F.col("n") <= SMALL_NODE).groupBy("node").agg(F.collect_set("doc").alias("docs"))
+    pairs = (members.select("docs", F.explode("docs").alias("a"))
+             .select("a", F.explode(F.expr("filter(docs, d -> d > a)")).alias("b")).distinct())
+    small = _compared(pairs.withColumn("node", F.lit(0).cast("long")), sketches, threshold).where("agree")
+    large = sized.where(F.col("n") > SMALL_NODE).select("node", F.col("head").alias("a"), F.col("doc").alias("b"))
+    large = materialise(_compared(large, sketches, threshold), "large-nodes")
+    dense = large.groupBy("node").agg(F.avg(F.col("agree").cast("int")).alias("share")).where("share >= 0.5")
+    found = small.select("a", "b").unionByName(large.join(dense, "node", "left_semi").select("a", "b"))
+    return materialise(found, "candidates"), large.join(dense, "node", "left_anti").select("node", F.col("b").alias("doc"))
 
 
-def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+def _full_sets(docs: DataFrame, clusters: DataFrame, size: int) -> DataFrame:
+    """cluster, doc, n and tokens (the full set) of the documents in ``clusters`` (doc, cluster)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_chunks(batches, "text"):
             sets = [s.view(np.int64) for s in shingle_sets(split_words(texts), size)]
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc", "tokens"])
-
-    wanted = docs.select(F.col("doc_id").alias("doc"), "text").join(ids, "doc", "left_semi")
-    return wanted.mapInArrow(run, "doc long, tokens array<long>")
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    whole = parts[0]
-    for part in parts[1:]:
-        whole = whole.unionByName(part)
-    return whole
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("cluster"), rows.column("doc"), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array(sets, pa.list_(pa.int64()))], ["cluster", "doc", "n", "tokens"])
+
+    wanted = docs.select(F.col("doc_id").alias("doc"), "text").join(clusters, "doc").select("cluster", "doc", "text")
+    return wanted.mapInArrow(run, "cluster long, doc long, n long, tokens array<long>")
+
+
+def _links_in_blocks(rows: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join what is similar in each block of ``rows`` (cluster, i, j, doc, tokens, probe).
+    Rows with ``probe`` are compared with all rows of their block."""
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by("doc").combine_chunks()
+        docs, lists = block["doc"].to_numpy(), block["tokens"].combine_chunks()
+        sizes = lists.value_lengths().to_numpy()
+        tokens, starts = lists.flatten().to_numpy(), np.cumsum(sizes) - sizes
+        order = np.argsort(tokens, kind="stable")
+        owner = np.repeat(np.arange(len(sizes)), sizes)[order]
+        _, token, count = np.unique(tokens, return_inverse=True, return_counts=True)
+        first = np.cumsum(count) - count
+        root = np.arange(len(docs))
+        for i in np.flatnonzero(block["probe"].to_numpy(zero_copy_only=False)):
+            mine = token[starts[i]:starts[i] + sizes[i]]
+            n = count[mine]
+            at = np.repeat(first[mine] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            common = np.bincount(owner[at], minlength=len(docs))
+            joined = np.unique(root[100 * common >= percent * (sizes[i] + sizes - common)])
+            if len(joined) > 1:
+                root[np.isin(root, joined)] = joined[0]
+        moved = root != np.arange(len(docs))
+        return pa.table({"a": docs[moved], "b": docs[root[moved]]})
+
+    return (rows.select("cluster", "i", "j", "doc", "tokens", "probe").groupBy("cluster", "i", "j")
+            .applyInArrow(compare, "a long, b long"))
 
 
-def _compare_nodes(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) to compare: all of the small nodes, and each document of a large node with the node's
-    first. Also the rows (node, doc) of the large nodes."""
-    sizes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("doc").alias("head")).where("n > 1")
-    sized = materialise(rows.join(sizes, "node"), "nodes")
-    large = F.col("n") > SMALL_NODE
-    members = sized.where(~large).groupBy("node").agg(F.collect_set("doc").alias("docs"))
-    pairs = (members.select("docs", F.explode("docs").alias("a"))
-             .select("a", F.explode(F.expr("filter(docs, d -> d > a)")).alias("b")))
-    heads = sized.where(large & (F.col("head") < F.col("doc"))).select(F.col("head").alias("a"), F.col("doc").alias("b"))
-    return pairs.unionByName(heads), sized.where(large).select("node", "doc")
-
-
-def _joined(label: DataFrame, links: DataFrame) -> DataFrame:
-    """The components ``label`` (node, component) after ``links`` (a, b) join some of them."""
-    return connected_components(label.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
-
-
-def _confirm_likely_first(found: DataFrame, label: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Confirm the pairs (a, b, equal) that join components; returns the components then.
-
-    At first, every component tries its likeliest link to another one. That joins most of a group, so
-    that few of its pairs are still between components. Once most of these tries fail, all pairs left
-    are confirmed."""
-    likely_first = True
-    while not (found := materialise(_between(found, label), "candidates")).isEmpty():
-        tried = found.select("a", "b")
-        if likely_first:
-            pick = F.max_by(F.struct("a", "b"), F.struct("equal", "a", "b")).alias("pair")
-            tried = _union([found.groupBy(end).agg(pick).select("pair.*") for end in ("a_in", "b_in")]).distinct()
-        tried = materialise(tried, "pairs")
-        links = materialise(_confirmed(tried, sets, percent), "confirmed")
-        confirmed = links.count()
-        if confirmed:
-            label = _joined(label, links)
-        if not likely_first:
-            break
-        found = found.join(tried, ["a", "b"], "left_anti").select("a", "b", "equal")
-        likely_first = 2 * confirmed > tried.count()
-    return label
+def _linked_components(sets: DataFrame, percent: int) -> DataFrame:
+    """Components (node, component) over all links within the clusters of ``sets``.
+
+    Each document is compared with its own block and the first one of its cluster. In clusters of several
+    blocks that joins most documents; the others are then compared with the remaining blocks."""
+    blocks = (sets.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_TOKENS).cast("int").alias("blocks"))
+              .where("blocks > 1"))
+    blocks = materialise(blocks, "blocks")
+    dealt = (sets.join(blocks, "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .withColumn("own", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")))
+    near = F.when(F.col("own") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
+    rows = dealt.withColumn("i", F.explode(near)).withColumn("j", F.lit(0)).withColumn("probe", F.expr("i = own"))
+    links = materialise(_links_in_blocks(rows, percent), "links")
+    label = connected_components(links)
+    if blocks.isEmpty():
+        return label
+
+    wide = dealt.where("blocks > 1")
+    placed = (wide.select("cluster", "doc").join(label.withColumnRenamed("node", "doc"), "doc", "left")
+              .select("cluster", "doc", F.coalesce("component", "doc").alias("component")))
+    main = (placed.groupBy("cluster", "component").agg(F.count("*").alias("n")).groupBy("cluster")
+            .agg(F.max_by("component", F.struct("n", "component")).alias("main")))
+    outside = materialise(placed.join(main, "cluster").where("component <> main").select("cluster", "doc").distinct(), "outside")
+    parts = outside.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
+    probes = (wide.join(outside, ["cluster", "doc"], "left_semi").join(parts, "cluster")
+              .withColumn("i", F.pmod(F.xxhash64("doc", F.lit(1)), F.col("parts")).cast("int"))
+              .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("j <> own and j > 0"))
+    others = (wide.where("own > 0").join(parts, "cluster")
+              .withColumn("i", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("j", F.col("own")))
+    # The first block's own outsiders have met every block already, as all documents are compared with it.
+    rows = probes.where("own > 0").withColumn("probe", F.lit(True)).unionByName(others.withColumn("probe", F.lit(False)))
+    more = materialise(_links_in_blocks(rows, percent), "links")
+    return label if more.isEmpty() else connected_components(links.unionByName(more))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -268,26 +252,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     sketches = classes.select("doc", "sketch")
 
     rows = _branch(sketches, threshold, FIRST_LEVELS, tree_count(threshold, FIRST_LEVELS, miss))
-    pairs, large = _compare_nodes(rows)
-    found = materialise(_agreeing(pairs.distinct(), sketches, threshold), "candidates")
-
-    ids = _union([found.select(F.col(c).alias("doc")) for c in ("a", "b")] + [large.select("doc")]).distinct()
-    sets = materialise(_full_sets(docs, ids, shingle_words), "shingle-sets")
-    label = found.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
-    label = _confirm_likely_first(found, label, sets, percent)
+    found, large = _search_nodes(rows, sketches, threshold)
     while not large.isEmpty():
-        own = F.coalesce("component", "doc")
-        placed = large.join(label.withColumnRenamed("node", "doc"), "doc", "left").select("node", "doc", own.alias("own"))
-        main = (placed.groupBy("node", "own").agg(F.count("*").alias("n")).groupBy("node")
-                .agg(F.max_by("own", F.struct("n", "own")).alias("main")))
-        outside = materialise(placed.join(main, "node").where("own <> main").select("node", "doc", "main"), "outside")
-        pairs, large = _compare_nodes(outside.select("node", "doc"))
-        pairs = _agreeing(pairs.distinct(), sketches, threshold)
-        more = materialise(_against_groups(outside.select("doc", "main").distinct(), label, sets, percent), "confirmed")
-        if not more.isEmpty():
-            label = _joined(label, more)
-        label = _confirm_likely_first(pairs, label, sets, percent)
-        large = materialise(_branch(large.join(sketches, "doc"), threshold, NEXT_LEVELS, None), "nodes")
+        more, large = _search_nodes(_branch(large.join(sketches, "doc"), threshold, NEXT_LEVELS, None), sketches, threshold)
+        found = found.unionByName(more)
+
+    clusters = connected_components(found)
+    clusters = clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct())
+    sets = materialise(_full_sets(docs, clusters.toDF("doc", "cluster"), shingle_words), "shingle-sets")
+    label = _linked_components(sets, percent)
 
     classes = (classes.select("set_a", "set_b", "doc").join(label.withColumnRenamed("node", "doc"), "doc", "left")
                .select("set_a", "set_b", F.coalesce("component", "doc").alias("component_id")))
@@ -299,14 +272,6 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def _between(pairs: DataFrame, label: DataFrame) -> DataFrame:
-    """The pairs whose ends are in different components, with these as a_in and b_in."""
-    side = lambda end: label.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in"))
-    own = lambda end: F.coalesce(f"{end}_in", end).alias(f"{end}_in")
-    return (pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
-            .select("a", "b", "equal", own("a"), own("b")).where("a_in <> b_in"))
-
-
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest id. Of rows
     that share that ``doc_id`` one stays; rows without a ``doc_id`` all stay."""
