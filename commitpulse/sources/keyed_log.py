@@ -138,7 +138,8 @@ def append_keyed_log(spark: SparkSession, log_path: str, records: DataFrame,
     # Without a name from the caller, each append gets a folder of its own: two producers that
     # start from the same end of the log both keep their records.
     path = f"{log_path}/segment={segment or f'{base + 1:020d}-{uuid.uuid4().hex}'}"
-    write_once(out, path)
+    # A log partition's records share one file, so a stream meets each key's records in order.
+    write_once(out.repartition("log_partition").sortWithinPartitions("log_partition", "seq"), path)
     return spark.read.parquet(path).select(*LOG_COLUMNS, *extras)
 
 
@@ -147,8 +148,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     log_partition, key and value decoded as UTF-8, timestamp -> log_time.
 
     Offsets rise per partition and a key stays in one partition, which is all
-    the jobs need from ``seq``: every per-key order and the streaming
-    high-water marks are kept per ``log_partition``."""
+    the jobs need from ``seq``: every per-key order lies within one ``log_partition``."""
     return records.select(
         F.col("offset").alias("seq"), F.col("partition").cast("int").alias("log_partition"),
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),

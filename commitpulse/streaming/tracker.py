@@ -11,11 +11,10 @@ handler then derives, with plain DataFrame expressions:
 * ``pairs``   (day, login) of every new changelog version (login may be NULL)
 * ``committers`` the committer logins of every changed URL (repeats are
   harmless: the committer count deduplicates them)
-* ``hwm``     the largest seq seen so far per log partition
 
-"Arrived in this batch" means a seq above the partition's high-water mark of
-the earlier batches: a key stays in one log partition, and a partition is read
-in seq order, so this needs no per-record bookkeeping.
+"Arrived in this batch" is decided by the micro-batch's own timestamp, which
+Spark fixes in the checkpoint before it runs the batch and reuses on a replay.
+The state keeps it with each record, so files may arrive in any seq order.
 
 All outputs are written once per batch id, so downstream jobs reading
 them as file streams see every batch exactly once.
@@ -28,8 +27,7 @@ from pyspark.sql import functions as F
 
 from commitpulse.functions.text import utc_day
 from commitpulse.operators.commits import decode_commits
-from commitpulse.streaming.runner import (batch_path, ensure_folder, latest_batch_before,
-                                          run_until_caught_up, write_batch)
+from commitpulse.streaming.runner import ensure_folder, run_until_caught_up, write_batch
 
 FIRST_SCHEMA = ("seq long, log_time timestamp, url string, committer_login string, "
                 "author_login string, author_date string, language string, event_time timestamp")
@@ -38,19 +36,18 @@ LATEST_SCHEMA = ("url string, login string, date string, language string, "
 DELTA_SCHEMA = "table_name string, day string, login string, language string, delta long"
 PAIR_SCHEMA = "day string, login string"
 COMMITTER_SCHEMA = "committer_login string"
-HWM_SCHEMA = "log_partition int, hwm long"
-NO_SEQ = -(2 ** 63)
 
 
 def commit_state(decoded: DataFrame) -> DataFrame:
-    """The per-URL streaming aggregate: first record, last seq and timed versions."""
+    """The per-URL streaming aggregate: first record, timed versions, and the
+    micro-batches in which the URL was seen first and last."""
     timed = F.col("event_time").isNotNull()
-    return decoded.groupBy("url").agg(
-        F.min(F.struct("seq", "log_partition", "log_time", "committer_login", "author_login",
+    return decoded.withColumn("arrived", F.current_timestamp()).groupBy("url").agg(
+        F.min(F.struct("seq", "log_time", "committer_login", "author_login",
                        "author_date", "language", "event_time")).alias("first"),
-        F.max("seq").alias("last_seq"),
+        F.min("arrived").alias("first_batch"), F.max("arrived").alias("this_batch"),
         F.collect_list(F.when(timed, F.struct(
-            "seq", "author_login", "author_date", "language", "event_time"))).alias("versions"),
+            "seq", "author_login", "author_date", "language", "event_time", "arrived"))).alias("versions"),
         # Wrapped in a struct so a NULL committer is kept as one value.
         F.collect_set(F.struct("committer_login")).alias("committers"))
 
@@ -87,37 +84,19 @@ def _group_entries(state: dict[str, Column], sign: int, when: Column) -> list[Co
     ]
 
 
-def previous_high_water(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
-    """Largest seq per log partition over the batches before ``batch_id``.
-
-    Each batch writes the running maximum, so only the latest earlier batch's
-    folder is read."""
-    earlier = latest_batch_before(spark, f"{out}/hwm", batch_id)
-    if earlier is None:
-        return spark.createDataFrame([], "log_partition int, h long")
-    return (spark.read.schema(HWM_SCHEMA).parquet(batch_path(f"{out}/hwm", earlier))
-            .select("log_partition", F.col("hwm").alias("h")))
-
-
 def handle_batch(changed: DataFrame, batch_id: int, out: str) -> None:
     """Derive and write the per-batch outputs of the tracker."""
-    spark = changed.sparkSession
-    prev = previous_high_water(spark, out, batch_id)
-    # One row per log partition: bounded by the log's partition count.
-    u = (changed.withColumn("log_partition", F.col("first.log_partition"))
-         .join(F.broadcast(prev), "log_partition", "left")
-         .withColumn("h", F.coalesce(F.col("h"), F.lit(NO_SEQ)))
-         .withColumn("vs", F.array_sort(F.col("versions")))
-         .persist())
+    u = changed.withColumn("vs", F.array_sort(F.col("versions"))).persist()
     try:
-        h = F.col("h")
-        first = u.where(F.col("first.seq") > h).select(
+        # Every changed URL has a record of this micro-batch.
+        now = F.col("this_batch")
+        first = u.where(F.col("first_batch") == now).select(
             *[F.col("url") if c == "url" else F.col("first." + c).alias(c)
               for c in [s.split(" ")[0] for s in FIRST_SCHEMA.split(", ")]])
         write_batch(first, f"{out}/first", batch_id)
 
         vs = F.col("vs")
-        old_vs = F.filter(vs, lambda v: v["seq"] <= h)
+        old_vs = F.filter(vs, lambda v: v["arrived"] < now)
         new_count = F.size(vs) - F.size(old_vs)
         old, new = _fold(old_vs), _fold(vs)
         had_old = F.size(old_vs) > 0
@@ -131,7 +110,7 @@ def handle_batch(changed: DataFrame, batch_id: int, out: str) -> None:
         # batch: their (day, login) pairs feed the daily authors, and their
         # logins get a zero delta so an author a later revision replaced is
         # still reported (with its count, possibly 0).
-        versions = F.transform(F.filter(vs, lambda v: v["seq"] > h), state_at)
+        versions = F.transform(F.filter(vs, lambda v: v["arrived"] == now), state_at)
         seen_logins = F.transform(
             F.filter(versions, lambda p: p["login"].isNotNull()),
             lambda p: F.struct(F.lit("commits_by_login").alias("table_name"),
@@ -155,18 +134,13 @@ def handle_batch(changed: DataFrame, batch_id: int, out: str) -> None:
                                                ("login", "date", "language", "event_time",
                                                 "day")])
         write_batch(latest, f"{out}/latest", batch_id)
-
-        marks = (u.groupBy("log_partition").agg(F.max("last_seq").alias("hwm"))
-                 .unionByName(prev.select("log_partition", F.col("h").alias("hwm")))
-                 .groupBy("log_partition").agg(F.max("hwm").alias("hwm")))
-        write_batch(marks.coalesce(1), f"{out}/hwm", batch_id)
     finally:
         u.unpersist()
 
 
 def run_tracker(spark: SparkSession, log_stream: DataFrame, out: str, checkpoint: str) -> None:
     """Run the tracker over everything available in the log stream."""
-    for folder in ("first", "deltas", "pairs", "committers", "latest", "hwm"):
+    for folder in ("first", "deltas", "pairs", "committers", "latest"):
         ensure_folder(spark, f"{out}/{folder}")
     state = commit_state(decode_commits(log_stream))
     run_until_caught_up(state, lambda df, b: handle_batch(df, b, out), checkpoint)

@@ -107,3 +107,22 @@ def test_restart_and_failure_between_write_and_commit(spark, workdir, monkeypatc
     assert values[("commits_by_committer", "ann")] == 2
     assert values[("commits_by_first_language", None)] == 1
     assert rows_of_spark(resumed.first_seen()) == batch_results["first"]
+
+
+def test_files_in_any_seq_order_lose_no_url(spark, workdir, batch_results):
+    """Each URL's records share a file, and the files arrive with the largest seqs first."""
+    log_dir = f"{workdir}/log"
+    rows = [r for _, _, r in golden_rows()]
+    urls = sorted({r[2] for r in rows}, reverse=True)
+    for n, part in enumerate([urls[:3], urls[3:5], urls[5:]]):
+        spark.createDataFrame([r for r in rows if r[2] in part], LOG_SCHEMA).coalesce(1).write.parquet(
+            f"{log_dir}/segment={n}")
+        time.sleep(1.1)
+    streams = CommitMetricStreams(spark, log_dir, f"{workdir}/job", max_files_per_trigger=1)
+    streams.run(("tracker", "first_counts", "revised", "daily_authors"))
+    assert rows_of_spark(streams.first_seen()) == batch_results["first"]
+    assert rows_of_spark(streams.latest_commits()) == batch_results["latest"]
+    assert rows_of_spark(streams.daily_authors()) == batch_results["daily_authors"]
+    assert rows_of_spark(streams.leaderboard()) == batch_results["top"]
+    counts = {r.login: r.commits for r in streams.revised_counts().where("table_name = 'commits_by_login'").collect()}
+    assert {k: v for k, v in counts.items() if v} == batch_results["by_author"]

@@ -78,5 +78,5 @@ def test_stream_jobs_over_four_micro_batches_equal_batch_jobs(spark, sf001, work
     assert rows_of_spark(current) == rows_of_spark(tables.where(F.col("table_name") != "commiters"))
     exported = rows_of_spark(streams.exported_author_counts())
     assert exported == rows_of_spark(cm.export_author_counts_in_workdir(spark, sf001))
-    batches = spark.read.parquet(f"{workdir}/job/tracker/hwm").select("batch_id").distinct().count()
+    batches = spark.read.parquet(f"{workdir}/job/tracker/committers").select("batch_id").distinct().count()
     assert batches == 4
