@@ -1,6 +1,7 @@
-"""Streaming jobs over the tables in a folder, each run in a fresh working
-folder under the session's shared folder until it has caught up with the log;
-they return their results read back as batch DataFrames."""
+"""Streaming jobs over the tables in a folder, each run until it has caught up
+with the log; they return their results read back as batch DataFrames. The
+``*_app`` jobs continue from ``state_dir`` when given one; otherwise a job
+starts in a fresh working folder under the session's shared folder."""
 
 from __future__ import annotations
 
@@ -19,8 +20,10 @@ from commitpulse.streaming.ingest import appended_messages, run_request_stream
 from commitpulse.streaming.jobs import CommitMetricStreams
 
 
-def metric_streams(spark: SparkSession, base_dir: str, job: str) -> CommitMetricStreams:
-    return CommitMetricStreams(spark, table_path(base_dir, COMMIT_LOG), new_workdir(spark, job))
+def metric_streams(spark: SparkSession, base_dir: str, job: str,
+                   state_dir: str | None = None) -> CommitMetricStreams:
+    return CommitMetricStreams(spark, table_path(base_dir, COMMIT_LOG),
+                               state_dir or new_workdir(spark, job))
 
 
 def stream_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,28 +95,32 @@ def metric_update_sink(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _app_lines(spark: SparkSession, base_dir: str, job: str, topic: str,
-               stages: tuple[str, ...]) -> DataFrame:
-    lines = metric_streams(spark, base_dir, job).run(stages).report_lines()
+               stages: tuple[str, ...], state_dir: str | None) -> DataFrame:
+    lines = metric_streams(spark, base_dir, job, state_dir).run(stages).report_lines()
     return lines.where(F.col("topic") == topic).select("key", "value")
 
 
-def total_commits_app(spark: SparkSession, base_dir: str) -> DataFrame:
+def total_commits_app(spark: SparkSession, base_dir: str,
+                      state_dir: str | None = None) -> DataFrame:
     return _app_lines(spark, base_dir, "total_commits_app", TOPIC_TOTAL_COMMITS,
-                      ("tracker", "first_counts"))
+                      ("tracker", "first_counts"), state_dir)
 
 
-def committers_count_app(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _app_lines(spark, base_dir, "committers_count_app", TOPIC_COMMITTERS, ("committers",))
+def committers_count_app(spark: SparkSession, base_dir: str,
+                         state_dir: str | None = None) -> DataFrame:
+    return _app_lines(spark, base_dir, "committers_count_app", TOPIC_COMMITTERS, ("committers",), state_dir)
 
 
-def languages_count_app(spark: SparkSession, base_dir: str) -> DataFrame:
+def languages_count_app(spark: SparkSession, base_dir: str,
+                        state_dir: str | None = None) -> DataFrame:
     return _app_lines(spark, base_dir, "languages_count_app", TOPIC_LANGUAGES,
-                      ("tracker", "first_counts"))
+                      ("tracker", "first_counts"), state_dir)
 
 
-def top5_committers_app(spark: SparkSession, base_dir: str) -> DataFrame:
+def top5_committers_app(spark: SparkSession, base_dir: str,
+                        state_dir: str | None = None) -> DataFrame:
     return _app_lines(spark, base_dir, "top5_committers_app", TOPIC_TOP5,
-                      ("tracker", "first_counts"))
+                      ("tracker", "first_counts"), state_dir)
 
 
 def stream_requests_to_commits(spark: SparkSession, base_dir: str,

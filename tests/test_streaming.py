@@ -12,6 +12,7 @@ from commitpulse.operators import commits as C
 from commitpulse.operators import dedup as D
 from commitpulse.operators import metrics as M
 from commitpulse.operators import ranking as R
+from commitpulse.plans.stream_jobs import total_commits_app
 from commitpulse.streaming import counters as CT
 from commitpulse.streaming.jobs import CommitMetricStreams
 from tests.helpers import LOG_SCHEMA, golden_log, golden_rows, rows_of_spark
@@ -126,3 +127,11 @@ def test_files_in_any_seq_order_lose_no_url(spark, workdir, batch_results):
     assert rows_of_spark(streams.leaderboard()) == batch_results["top"]
     counts = {r.login: r.commits for r in streams.revised_counts().where("table_name = 'commits_by_login'").collect()}
     assert {k: v for k, v in counts.items() if v} == batch_results["by_author"]
+
+
+def test_total_commits_continue_from_saved_state(spark, workdir):
+    totals = []
+    for batches in ([0], [1, 2]):
+        write_log_files(spark, f"{workdir}/commit_log.parquet", batches)
+        totals.append([r.value for r in total_commits_app(spark, workdir, f"{workdir}/state").collect()])
+    assert totals == [["total_commits: 4"], ["total_commits: 8"]]
