@@ -1,18 +1,20 @@
 """Language-model scores from a nested hierarchical Pitman-Yor model.
 
-Words are seated in one Pitman-Yor restaurant. Its new tables draw their word from a spelling model: a
-hierarchy of restaurants over bytes, where the restaurant of each two-byte context shares the one of its
-last byte as parent, and those share one root. A known word gets its own mass plus that of its
-spelling. All unknown words count as one further word, with the mass that spelling leaves to them.
-
-Seating is sampled by Gibbs sweeps: given the spelling model, each word's customers are seated anew,
-and the words' tables are the spelling model's customers. Words are sampled on the executors, from
-counts over all training text; only the byte restaurants, 2**24 counts at most, are sampled in one
-place. Predictive probabilities are averaged over the last sweeps.
-
-Frequent words can be no more than ``1 / FREQUENT``, so they go to every task. All others are joined by
-their hash. Random draws depend on the word and the sweep alone, so a task that runs again gives the
-same result.
+Each word is seated in the Pitman-Yor restaurant of the word before it. These restaurants share the word
+restaurant as parent, whose new tables draw their word from a spelling model: a hierarchy of restaurants
+over bytes, where the restaurant of each two-byte context shares the one of its last byte as parent, and
+those share one root. A known word gets its own mass plus that of its spelling. All unknown words count
+as one further word, with the mass that spelling leaves to them.
+
+Seating is sampled by Gibbs sweeps: given the parent's probabilities, the customers of each word pair,
+then of each word, are seated anew, and the tables are the parent's customers. Pairs and words are
+sampled on the executors, from counts over all training text; only the byte restaurants, 2**24 counts at
+most, are sampled in one place. The words' probabilities are averaged over the last samples.
+
+A text's score is a sum over its words, as if no pair had been seen, and over what each seen pair gains.
+Frequent words and pairs can be no more than ``1 / FREQUENT`` each, so they go to every task. All others
+are joined by their hash. Random draws depend on the pair or word and the sweep alone, so a task that runs
+again gives the same result.
 
 Defined results: A-Z is folded; a null or empty text has one token, its end; rows that share ``doc_id``
 and text have equal scores; a null ``doc_id`` is in the training text; without training text, all
@@ -32,10 +34,10 @@ from pyspark.sql import functions as F
 from commitpulse.llm.tables import materialise, read
 from commitpulse.llm.words import Words, mix, split_words, text_chunks
 
-FREQUENT = 2.0 ** -20      # share of all tokens from which a word goes to every task
+FREQUENT = 2.0 ** -20      # share of all tokens from which a word or pair goes to every task
 STRENGTH = 1.0
 BYTE_DISCOUNT = 0.5
-SWEEPS = 3                 # sweeps over the words; each one refits the spelling model
+SWEEPS = 3                 # sweeps over the words; each one refits the spelling model, all but the last seat pairs
 BYTE_SWEEPS = 8
 AVERAGED = 4               # last samples whose predictive probabilities are averaged
 COUNT_BYTES = 4 << 20      # text counted at once by a task
@@ -138,6 +140,72 @@ def _count_words(docs: DataFrame) -> DataFrame:
         F.sum("n").alias("n")).where("n > 0")
 
 
+def _word_pairs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word before, the word itself and the text of each token; every text lies between two ends."""
+    ends = words.bounds[1:]
+    return (np.insert(words.hash, words.bounds[:-1], _END), np.insert(words.hash, ends, _END),
+            np.repeat(np.arange(len(ends)), np.diff(words.bounds) + 1))
+
+
+def _count_pairs(docs: DataFrame) -> DataFrame:
+    """before, word (hashes), n: counts of word pairs over all training text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_chunks(batches, "text", COUNT_BYTES):
+            before, word, owner = _word_pairs(split_words(texts))
+            of = np.flatnonzero(~_held_out(rows.column(0).to_pylist())[owner])
+            _, first, count = np.unique(_pair_key(before[of], word[of]), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(before[of[first]].view(np.int64)), pa.array(word[of[first]].view(np.int64)),
+                                              pa.array(count)], ["before", "word", "n"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
+
+
+def _pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return before ^ ((word << np.uint64(1)) | (word >> np.uint64(63)))
+
+
+_PAIR_KEY = "before ^ (shiftleft(word, 1) | shiftrightunsigned(word, 63))"  # as in _pair_key
+
+
+def _discount(counts: DataFrame, column: str) -> float:
+    once, twice = counts.agg(F.count_if(F.col(column) == 1), F.count_if(F.col(column) == 2)).first()
+    return min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
+
+
+def _with_tables(words: DataFrame, pairs: DataFrame) -> DataFrame:
+    """word, spelled, n, customers (tables that serve the word after any other) and followers (tables in
+    the restaurant of the words after it)."""
+    ends = F.explode(F.array(F.struct(F.col("word").alias("word"), F.col("tables").alias("customers"), F.lit(0).cast("long").alias("followers")),
+                             F.struct(F.col("before").alias("word"), F.lit(0).cast("long").alias("customers"), F.col("tables").alias("followers"))))
+    sums = pairs.select(ends.alias("e")).groupBy("e.word").agg(F.sum("e.customers").alias("customers"), F.sum("e.followers").alias("followers"))
+    return materialise(words.select("word", "spelled", "n").join(sums, "word"), "word-tables")
+
+
+def _beside_words(pairs: DataFrame, words: DataFrame, chances: DataFrame) -> DataFrame:
+    """``pairs`` with the ``followers`` of the word before and the word's own ``chance``."""
+    return (pairs.join(chances.select("word", "chance"), "word")
+            .join(words.select(F.col("word").alias("before"), "followers"), "before"))
+
+
+def _seat_pairs(pairs: DataFrame, words: DataFrame, room: WordRestaurant, discount: float, sweep: int) -> DataFrame:
+    """``pairs`` of two customers or more with new ``tables``."""
+    def chance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = room.sample(batch.column("spelled"), batch.column("word").to_numpy(), batch.column("customers").to_numpy(), sweep)[1]
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(found)], ["word", "chance"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, word, n, followers, likely = (batch.column(c).to_numpy() for c in ("before", "word", "n", "followers", "chance"))
+            key = mix(_pair_key(before.view(np.uint64), word.view(np.uint64)) + np.uint64((sweep + 1) << 40))
+            tables = seat(n, (STRENGTH + discount * followers) * likely, discount, key)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("before", "word", "n")), pa.array(tables.astype(np.int64))],
+                                             ["before", "word", "n", "tables"])
+
+    beside = _beside_words(pairs.drop("tables"), words, words.mapInArrow(chance, "word long, chance double"))
+    return materialise(beside.mapInArrow(run, "before long, word long, n long, tables long"), "pair-tables")
+
+
 def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Data, start and end of a binary column's values."""
     column = column.cast(pa.large_binary())
@@ -168,7 +236,7 @@ def _trigrams(words: DataFrame, room: WordRestaurant, sweep: int) -> tuple[np.nd
     """Byte trigrams over all tables of the words, and the number of tables."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = batch.column("n").to_numpy()
+            n = batch.column("customers").to_numpy()
             tables = np.ones(len(n)) if room.spelling is None else room.sample(
                 batch.column("spelled"), batch.column("word").to_numpy(), n, sweep)[0]
             data, start, end = _bytes(batch.column("spelled"))
@@ -186,17 +254,52 @@ def _trigrams(words: DataFrame, room: WordRestaurant, sweep: int) -> tuple[np.nd
     return (codes[1:], counts[1:], counts[0]) if len(codes) else (codes, counts, 0.0)
 
 
-def _scored_words(words: DataFrame, room: WordRestaurant) -> DataFrame:
-    """word, n, log10 of its probability averaged over the last seatings, and that of its spelling."""
+def _scored_words(words: DataFrame, room: WordRestaurant, discount: float) -> DataFrame:
+    """word, n, chance (averaged over the last seatings), score (log10 of the chance and of the share that
+    the word's followers leave to unseen pairs), and the probability of its spelling."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            word, n = batch.column("word").to_numpy(), batch.column("n").to_numpy()
-            samples = [room.sample(batch.column("spelled"), word, n, SWEEPS + s) for s in range(AVERAGED)]
+            word, n, customers, followers = (batch.column(c).to_numpy() for c in ("word", "n", "customers", "followers"))
+            samples = [room.sample(batch.column("spelled"), word, customers, SWEEPS + s) for s in range(AVERAGED)]
+            chance = sum(s[1] for s in samples) / AVERAGED
+            unseen = (STRENGTH + discount * followers) / (STRENGTH + n)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("word"), batch.column("n"), pa.array(chance), pa.array(np.log10(chance * unseen)),
+                 pa.array(samples[0][2].astype(np.float32))], ["word", "n", "chance", "score", "spelling"])
+
+    return words.mapInArrow(run, "word long, n long, chance double, score double, spelling float")
+
+
+def _text_keys(words: Words) -> np.ndarray:
+    """A hash of each text's words in order."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(words.hash) * (2 * np.arange(len(words.hash), dtype=np.uint64) + np.uint64(1)))])
+    first = words.bounds[:-1].astype(np.uint64)
+    plain = np.concatenate([[np.uint64(0)], np.cumsum(mix(words.hash))])
+    part = lambda s: s[words.bounds[1:]] - s[words.bounds[:-1]]
+    return mix(part(sums) - np.uint64(2) * first * part(plain)).view(np.int64)
+
+
+def _document_pairs(docs: DataFrame, frequent: pa.Table) -> DataFrame:
+    """For each document a row with the gains of its frequent pairs summed up (pair is null), and one row for
+    each other pair: doc_id, text_key, pair, gain."""
+    order = np.argsort(frequent["pair"].to_numpy())
+    known, gain = (frequent[c].to_numpy()[order] for c in ("pair", "gain"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_chunks(batches, "text"):
+            words = split_words(texts)
+            before, word, owner = _word_pairs(words)
+            keys, text_key = _pair_key(before, word).view(np.int64), _text_keys(words)
+            place = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
+            hit = known[place] == keys if len(known) else np.zeros(len(keys), dtype=bool)
+            of = np.append(np.arange(len(texts)), owner[~hit])
+            sums = np.bincount(owner[hit], gain[place[hit]], minlength=len(texts))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), batch.column("n"), pa.array(np.log10(sum(s[1] for s in samples) / AVERAGED)),
-                 pa.array(samples[0][2].astype(np.float32))], ["word", "n", "score", "spelling"])
+                [rows.column(0).take(pa.array(of)), pa.array(text_key[of]),
+                 pa.concat_arrays([pa.nulls(len(texts), pa.int64()), pa.array(keys[~hit])]),
+                 pa.array(np.append(sums, np.zeros(len(of) - len(texts))))], ["doc_id", "text_key", "pair", "gain"])
 
-    return words.mapInArrow(run, "word long, n long, score double, spelling float")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text_key long, pair long, gain double")
 
 
 def _document_parts(docs: DataFrame, frequent: pa.Table) -> DataFrame:
@@ -211,11 +314,7 @@ def _document_parts(docs: DataFrame, frequent: pa.Table) -> DataFrame:
             ids = rows.column(0)
             words = split_words(texts)
             n, owner, hashes = len(texts), words.text_of_word(), words.hash.view(np.int64)
-            sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(words.hash) * (2 * np.arange(len(hashes), dtype=np.uint64) + np.uint64(1)))])
-            first = words.bounds[:-1].astype(np.uint64)
-            plain = np.concatenate([[np.uint64(0)], np.cumsum(mix(words.hash))])
-            part = lambda s: s[words.bounds[1:]] - s[words.bounds[:-1]]
-            text_key = mix(part(sums) - np.uint64(2) * first * part(plain)).view(np.int64)
+            text_key = _text_keys(words)
             owner = np.append(owner, np.arange(n))
             hashes = np.append(hashes, np.full(n, _END.view(np.int64)))
             place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
@@ -245,18 +344,34 @@ def score_documents(docs: DataFrame) -> DataFrame:
     log10 probability of the text).
 
     Documents whose CRC-32 of the id leaves 2 modulo 7 are held out of training."""
-    words = materialise(_count_words(docs), "word-counts")
-    total, kinds, once, twice = words.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    counts = materialise(_count_words(docs), "word-counts")
+    total, kinds = counts.agg(F.sum("n"), F.count("*")).first()
     total = total or 0
-    room = WordRestaurant(total, kinds, min(max(once / max(once + 2 * twice, 1), 0.1), 0.95), None)
+    pairs = materialise(_count_pairs(docs), "pair-counts").withColumn("tables", F.lit(1).cast("long"))
+    discount = _discount(pairs, "n")
+    single, repeated = pairs.where("n = 1"), pairs.where("n > 1")
+    words = _with_tables(counts, pairs)
+    room = WordRestaurant(0, kinds, 0, None)
     for sweep in range(SWEEPS):
-        codes, counts, room.tables = _trigrams(words, room, sweep)
-        room.spelling = fit_spelling(codes, counts)
-    scored = materialise(_scored_words(words.select("word", "spelled", "n"), room), "word-scores")
-    frequent = scored.where(F.col("n") >= max(total * FREQUENT, 1)).toArrow()
+        room.customers, room.discount = words.agg(F.sum("customers")).first()[0] or 0, _discount(words, "customers")
+        codes, tables, room.tables = _trigrams(words, room, sweep)
+        room.spelling = fit_spelling(codes, tables)
+        if sweep < SWEEPS - 1:
+            repeated = _seat_pairs(repeated, words, room, discount, sweep)
+            words = _with_tables(counts, single.unionByName(repeated))
+    scored = materialise(_scored_words(words, room, discount), "word-scores")
+    frequent = scored.where(F.col("n") >= max(total * FREQUENT, 1)).select("word", "n", "score").toArrow()
 
     left = max(1 - (scored.agg(F.sum("spelling")).first()[0] or 0), 1e-9)
-    unknown = float(np.log10(room.opening() * left / (STRENGTH + total)))
+    unknown = float(np.log10(room.opening() * left / (STRENGTH + room.customers)))
+    own, shared = F.col("n") - discount * F.col("tables"), (STRENGTH + discount * F.col("followers")) * F.col("chance")
+    gains = materialise(_beside_words(single.unionByName(repeated), words, scored)
+                        .select(F.expr(_PAIR_KEY).alias("pair"), "n", F.log10(1 + own / shared).alias("gain")), "pair-gains")
+    often = F.col("n") >= max(total * FREQUENT, 1)
+    in_pairs = _document_pairs(docs, gains.where(often).select("pair", "gain").toArrow())
+    gained = (in_pairs.where("pair is not null").drop("gain").join(gains.where(~often).select("pair", "gain"), "pair")
+              .unionByName(in_pairs.where("pair is null"))
+              .select("doc_id", "text_key", *[F.lit(0).alias(c) for c in ("rows", "n", "n_known")], F.lit(0.0).alias("base"), F.col("gain").alias("score")))
     parts = _document_parts(docs, frequent)
     rare = scored.where(F.col("n") < max(total * FREQUENT, 1)).select("word", F.col("n").alias("c"), F.col("score").alias("own"))
     seen, times = F.col("c").isNotNull(), F.col("n")
@@ -264,7 +379,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         "doc_id", "text_key", F.lit(0).alias("rows"), F.lit(0).alias("n"), F.when(seen, times).otherwise(0).alias("n_known"),
         F.when(seen, times * F.log10(F.col("c") + 1.0)).otherwise(0.0).alias("base"), (times * F.coalesce("own", F.lit(unknown))).alias("score"))
     whole = parts.where("word is null").select("doc_id", "text_key", F.lit(1).alias("rows"), "n", "n_known", "base", "score")
-    per = whole.unionByName(joined).groupBy("doc_id", "text_key").agg(*[F.sum(c).alias(c) for c in ("rows", "n", "n_known", "base", "score")])
+    per = whole.unionByName(joined).unionByName(gained).groupBy("doc_id", "text_key").agg(*[F.sum(c).alias(c) for c in ("rows", "n", "n_known", "base", "score")])
     smoothing = float(np.log10(total + kinds + 1))
     share = lambda c: F.expr(f"{c} div rows")
     return per.select("doc_id", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False)).alias("held_out"),
