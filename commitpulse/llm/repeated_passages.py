@@ -1,17 +1,14 @@
-"""Passages that repeat across documents, by a sparse suffix array over words.
+"""Passages that repeat across documents: all runs of words in which each window of ``least_words`` words
+also occurs in another document.
 
-Suffixes are kept only at minimisers: positions whose hash of the next ``PREFIX`` words is the smallest
-among ``SPREAD`` neighbours. Which positions these are depends on the words alone, so two copies of a
-passage of ``PREFIX + SPREAD - 1`` words or more keep the same ones. The suffixes are sorted by
-their words over all tasks, neighbours from different documents are compared, and each match is
-extended to both sides. Matches of at least ``least_words`` are merged into passages.
-
-Suffixes that no other one can match are dropped before the sort by a fixed-size filter. A passage that
-very many documents share is spread by its text and document, so no task gets all of it.
+Windows are looked at only if they may repeat. Each has an anchor, the smallest hash of ``PREFIX`` words
+in a row inside it. Which one this is depends on the words alone, so copies of a window have the same
+anchor, and neighbouring windows mostly share theirs. Anchors are few; those of several documents go into
+a fixed-size filter for the windows. These are then grouped by their hash, with the smallest and the largest
+``doc_id`` of each, so documents aren't paired, however many share a passage.
 
 Defined results: null, empty and short texts have no passages; repetition inside one document does not
-count; of several places in a document that share a passage with others, one at least is reported;
-rows that share a ``doc_id`` are one document."""
+count; rows that share a ``doc_id`` are one document."""
 
 from __future__ import annotations
 
@@ -24,11 +21,11 @@ from pyspark.sql import functions as F
 
 from commitpulse.llm.bitmaps import hash_bitmap, may_contain
 from commitpulse.llm.tables import materialise, read
-from commitpulse.llm.words import rolling_hashes, split_words, text_chunks
+from commitpulse.llm.words import Words, rolling_hashes, split_words, text_chunks
 
 PREFIX = 32
-SPREAD = 19
 BITMAP_BITS = 1 << 26
+FREQUENT = 2.0 ** -16      # share of all windows from which a repeated one goes to every task
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -42,110 +39,69 @@ def _sliding(values: np.ndarray, size: int, best: np.ufunc, fill: np.uint64) ->
     return out
 
 
-def minimisers(hashes: np.ndarray, size: int = SPREAD) -> np.ndarray:
+def minimisers(hashes: np.ndarray, size: int) -> np.ndarray:
     """Positions whose value is the smallest in some window of ``size`` values; ``_NONE`` never is."""
     least = _sliding(hashes, size, np.minimum, _NONE)
     reached = _sliding(least[::-1], size, np.maximum, np.uint64(0))[::-1]
     return np.flatnonzero((reached == hashes) & (hashes != _NONE))
 
 
-def _suffixes(docs: DataFrame, bitmap: bytes | None) -> DataFrame:
-    """anchor (hash of the suffix's first words), doc, at; with a bitmap, also codes of the words after
-    the prefix and, going back, before it."""
-    around = np.arange(SPREAD)
+def _prefixes(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The texts' words, and the hash of the ``PREFIX`` words from each one on."""
+    words = split_words(texts)
+    hashes, whole = rolling_hashes(words, PREFIX)
+    hashes[~whole] = _NONE
+    return words, hashes
+
 
+def _anchors(docs: DataFrame, spread: int) -> DataFrame:
+    """anchor, doc: the anchors of all windows that hold ``spread`` prefixes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_chunks(batches, "text"):
-            words = split_words(texts)
-            hashes, whole = rolling_hashes(words, PREFIX)
-            hashes[~whole] = _NONE
-            at = minimisers(hashes)
-            if bitmap is not None:
-                at = at[may_contain(bitmap, hashes[at])]
+            words, hashes = _prefixes(texts)
+            at = minimisers(hashes, spread)
             text = np.searchsorted(words.bounds, at, side="right") - 1
-            columns = [pa.array(hashes[at].view(np.int64)), rows.column(0).take(pa.array(text)),
-                       pa.array(at - words.bounds[text], pa.int32())]
-            if bitmap is not None:
-                codes = np.maximum(words.hash & np.uint64(0xFFFF), np.uint64(1)).astype(np.uint16)
-                for places, inside in ((at[:, None] + PREFIX + around, lambda p: p < words.bounds[text + 1][:, None]),
-                                       (at[:, None] - 1 - around, lambda p: p >= words.bounds[text][:, None])):
-                    near = np.where(inside(places), codes[np.clip(places, 0, max(len(codes) - 1, 0))], 0) if len(at) else places
-                    columns.append(pa.array([r.tobytes() for r in near.astype(np.uint16)], pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc", "at", "after", "before"][:len(columns)])
-
-    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        run, "anchor long, doc long, at int" + ("" if bitmap is None else ", after binary, before binary"))
-
-
-_SORTED = ["anchor", "after", "doc", "at"]
-_MATCH = "doc long, start int, stop int, other long, edge struct<anchor:long,doc:long,at:int,after:binary,before:binary>"
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), rows.column(0).take(pa.array(text))], ["anchor", "doc"])
 
+    return docs.mapInArrow(run, "anchor long, doc long")
 
-def _compare_neighbours(least_words: int, edges: bool):
-    """Over sorted suffixes: matches of each one with the last one of another document before it.
-
-    With ``edges``, a partition's first and last suffix are handed on as well, since their neighbours
-    are in other partitions."""
-    kind = pa.struct([("anchor", pa.int64()), ("doc", pa.int64()), ("at", pa.int32()), ("after", pa.binary()), ("before", pa.binary())])
-
-    def common(codes: pa.Array, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        rows = np.frombuffer(b"".join(codes.to_pylist()), np.uint16).reshape(-1, SPREAD)
-        return np.logical_and.accumulate((rows[i] == rows[j]) & (rows[i] != 0), axis=1).sum(axis=1)
-
-    def result(doc=(), start=(), stop=(), other=(), edge=None) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(stop, pa.int32()), pa.array(other, pa.int64()),
-             pa.nulls(len(doc), kind) if edge is None else pa.array(edge, kind)], ["doc", "start", "stop", "other", "edge"])
 
+def _windows(docs: DataFrame, least_words: int, bitmap: bytes) -> DataFrame:
+    """window (hash of its words), doc, at: the windows whose anchor is in the bitmap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, last = None, None  # the last suffix, after the last one of another document
-        for whole in batches:
-            for k in range(0, whole.num_rows, 20_000):
-                batch = whole.slice(k, 20_000)
-                if edges and last is None:
-                    yield result([None], [None], [None], [None], batch.slice(0, 1).to_pylist())
-                last = batch.slice(batch.num_rows - 1)
-                rows = pa.Table.from_batches([*(kept or []), batch]).combine_chunks().to_batches()[0]
-                anchor, doc, at = (rows.column(c).to_numpy() for c in ("anchor", "doc", "at"))
-                new = np.ones(len(doc), dtype=bool)
-                new[1:] = doc[1:] != doc[:-1]
-                before = np.maximum.accumulate(np.where(new, np.arange(len(doc)), 0)) - 1
-                i = np.flatnonzero((before >= 0) & (anchor == anchor[before]))
-                j = before[i]
-                right, left = common(rows.column("after"), i, j), common(rows.column("before"), i, j)
-                long = left + right + PREFIX >= least_words
-                i, j, left, right = i[long], j[long], left[long], right[long]
-                for x, y in ((i, j), (j, i)):
-                    yield result(doc[x], at[x] - left, at[x] + PREFIX + right, doc[y])
-                tail = [len(doc) - 1] if before[-1] < 0 else [before[-1], len(doc) - 1]
-                kept = [rows.slice(t, 1) for t in tail]
-        if edges and last is not None:
-            yield result([None], [None], [None], [None], last.to_pylist())
-
-    return run
-
-
-def repeated_passages(docs: DataFrame, least_words: int = PREFIX + SPREAD - 1) -> DataFrame:
-    """For each document that shares a passage of ``least_words`` words or more with another one:
-    ``doc_id``, ``passages`` (array of start and end in words, end exclusive), ``repeated_words`` and
-    ``also_in`` (the smallest other ``doc_id`` it was compared with)."""
-    anchors = _suffixes(docs, None).groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
-    bitmap = hash_bitmap(anchors.where("a < b"), "anchor", BITMAP_BITS)
-    suffixes = _suffixes(docs, bitmap).repartitionByRange(*_SORTED).sortWithinPartitions(*_SORTED)
-    found = materialise(suffixes.mapInArrow(_compare_neighbours(least_words, True), _MATCH), "matches")
-    # Two suffixes for each partition: few enough for one task, whatever the input.
-    edges = found.where("edge is not null").select("edge.*").repartition(1).sortWithinPartitions(*_SORTED)
-    matches = found.where("edge is null").unionByName(edges.mapInArrow(_compare_neighbours(least_words, False), _MATCH))
-    spans = matches.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"), F.min("other").alias("also_in"))
-    nothing = F.expr("cast(array() as array<struct<start:int,stop:int>>)")
-
-    def merge(done: F.Column, span: F.Column) -> F.Column:
-        top = F.try_element_at(done, F.lit(-1))
-        joined = F.array_append(F.slice(done, F.lit(1), F.size(done) - 1),
-                                F.struct(top["start"].alias("start"), F.greatest(top["stop"], span["stop"]).alias("stop")))
-        return F.when((F.size(done) > 0) & (span["start"] <= top["stop"]), joined).otherwise(F.array_append(done, span))
-
-    return (spans.select(F.col("doc").alias("doc_id"), F.aggregate("spans", nothing, merge).alias("passages"), "also_in")
+        for rows, texts in text_chunks(batches, "text"):
+            words, hashes = _prefixes(texts)
+            windows, whole = rolling_hashes(words, least_words)
+            at = np.flatnonzero(whole)
+            at = at[may_contain(bitmap, _sliding(hashes, least_words - PREFIX + 1, np.minimum, _NONE)[at])]
+            text = np.searchsorted(words.bounds, at, side="right") - 1
+            yield pa.RecordBatch.from_arrays([pa.array(windows[at].view(np.int64)), rows.column(0).take(pa.array(text)),
+                                              pa.array(at - words.bounds[text], pa.int32())], ["window", "doc", "at"])
+
+    return docs.mapInArrow(run, "window long, doc long, at int")
+
+
+def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
+    """For each document that shares a passage of ``least_words`` words (``PREFIX`` at least) or more with
+    another one: ``doc_id``, ``passages`` (array of start and end in words, end exclusive),
+    ``repeated_words`` and ``also_in`` (another ``doc_id`` with one of the passages)."""
+    docs = docs.where("doc_id is not null").select("doc_id", "text")
+    ends = F.min("doc").alias("a"), F.max("doc").alias("b")
+    anchors = _anchors(docs, least_words - PREFIX + 1).groupBy("anchor").agg(*ends)
+    windows = materialise(_windows(docs, least_words, hash_bitmap(anchors.where("a < b"), "anchor", BITMAP_BITS)), "windows")
+    shared = materialise(windows.groupBy("window").agg(*ends, F.count("*").alias("n")).where("a < b"), "shared-windows")
+
+    often = F.col("n") >= max(windows.count() * FREQUENT, 2)
+    frequent = F.broadcast(shared.where(often).drop("n"))
+    found = (windows.join(frequent, "window").unionByName(
+        windows.join(frequent, "window", "left_anti").join(shared.where(~often).drop("n"), "window")))
+    places = found.groupBy("doc").agg(F.array_sort(F.collect_set("at")).alias("places"),
+                                      F.min(F.when(F.col("a") < F.col("doc"), F.col("a")).otherwise(F.col("b"))).alias("also_in"))
+    # A passage starts and ends where the next window on that side doesn't touch.
+    starts = F.expr(f"filter(places, (p, i) -> i = 0 or p > get(places, i - 1) + {least_words})")
+    stops = F.expr(f"transform(filter(places, (p, i) -> i = size(places) - 1 or get(places, i + 1) > p + {least_words}), p -> p + {least_words})")
+    return (places.select(F.col("doc").alias("doc_id"), F.arrays_zip(starts.alias("start"), stops.alias("stop"))
+                          .cast("array<struct<start:int,stop:int>>").alias("passages"), "also_in")
             .select("doc_id", "passages", F.aggregate("passages", F.lit(0), lambda n, p: n + p["stop"] - p["start"]).alias("repeated_words"), "also_in"))
 
 
