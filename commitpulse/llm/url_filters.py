@@ -36,7 +36,8 @@ def entry_keys(url: Column) -> Column:
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """``changes`` has list_name, kind, value, action (add or remove), changed_at; returns list_name,
     key, active_from and active_until (null: still active)."""
-    value = F.regexp_replace(F.lower("value"), r"(^\.)|([./]$)", "")
+    host = F.lower(F.regexp_extract("value", "^[^/]*", 0))  # the path of an address keeps its case
+    value = F.regexp_replace(F.concat(host, F.regexp_replace("value", "^[^/]*", "")), r"(^\.)|([./]$)", "")
     dated = (changes.where("action in ('add', 'remove')").dropna(subset=["list_name", "kind", "value", "changed_at"])
              .select("list_name", F.concat_ws(" ", "kind", value).alias("key"), "changed_at", "action")
              .groupBy("list_name", "key", "changed_at").agg(F.max("action").alias("action")))
