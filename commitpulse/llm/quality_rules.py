@@ -1,12 +1,13 @@
 """Quality rules whose cutoffs carry a guarantee on how many good documents they reject.
 
 Each rule rejects a document when one text measure exceeds a cutoff. Cutoffs are chosen per
-stratum (language, by default) from labelled documents: going from the loosest cutoff to tighter
-ones, a cutoff is accepted while an exact binomial test shows that the share of good documents
-above it is below the limit. The sequence is tested in a fixed order, so the choice among cutoffs
-costs no extra error, and the error level is divided over all strata and rules (Bonferroni). Of
-the accepted cutoffs, the one that rejects most bad documents net of good ones is used. A stratum
-with too few labels gets no cutoff and loses nothing.
+stratum (language, by default) from labelled documents. A quarter of the good ones sets a sequence of
+steps, each of which tightens all rules together. The others test it: from the loosest step on, one is
+accepted while an exact binomial test shows that the share of good documents that any rule rejects is
+below the limit. The order is fixed before the test, so the choice among steps costs no extra error, and
+the error level is divided over the strata only (Bonferroni). Of the accepted steps, the one that rejects
+most bad documents net of good ones is used. A stratum with too few labels gets no cutoff and loses
+nothing.
 
 Defined results: a null or empty text has no words and all measures 0; null strata form one
 stratum of their own; null labels are ignored; a document with several labels counts once per label;
@@ -16,6 +17,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -30,6 +33,9 @@ from commitpulse.llm.words import mix, per_text, shingles, span_hashes, split_wo
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 SYMBOLS = b"#*$%&|<>"
 BINS = 400
+# Steps of a sequence: bins between a cutoff and the highest good document, then shares of good ones above it.
+MARGINS = (256, 128, 64, 32, 16, 8, 4, 2, 1)
+SHARES = tuple(k / 400 for k in range(21))
 # Measure of each rule, in 0..1, over a struct of the counts.
 RULES = {
     "symbols": lambda c: c.n_symbols / F.greatest(c.word_chars, F.lit(1)),
@@ -126,27 +132,40 @@ def fit_cutoffs(counted: DataFrame, counts: str, labels: DataFrame, key: str = "
     binned = counted.select(F.col(key).alias("k"), F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
                             _bins(counts).alias("bins"))
     known = labels.where("quality in (0, 1)").select(F.col(key).alias("k"), "quality")
+    labelled = materialise(binned.join(known, "k").withColumn("sets", (F.col("quality") == 1) & (F.pmod(F.xxhash64("k"), F.lit(4)) == 0)), "labelled")
+    strata = labelled.select("stratum").distinct().count()
+
+    def steps(rows: pd.DataFrame) -> pd.DataFrame:
+        good = np.bincount(rows["bin"], rows["n"], minlength=BINS + 1)
+        above = good.sum() - np.cumsum(good)  # a cutoff rejects the bins above it
+        tightest = [int(np.flatnonzero(above <= share * good.sum())[0]) for share in SHARES]
+        cutoffs = [min(tightest[0] + m, BINS) for m in MARGINS] + tightest
+        return pd.DataFrame({"stratum": rows["stratum"].iat[0], "rule": rows["rule"].iat[0], "step": range(len(cutoffs)), "cutoff": cutoffs})
+
     rules = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(f"bins.{r}").alias("bin")) for r in RULES]))
-    counted_bins = (binned.join(known, "k").select("stratum", "quality", rules.alias("r"))
-                    .groupBy("stratum", "r.rule", "r.bin")
-                    .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")))
-    tested = counted_bins.select("stratum").distinct().count() * len(RULES)
+    sequence = materialise(
+        labelled.where("sets").select("stratum", rules.alias("r")).groupBy("stratum", "r.rule", "r.bin").agg(F.count("*").alias("n"))
+        .groupBy("stratum", "rule").applyInPandas(steps, "stratum string, rule string, step int, cutoff int")
+        .groupBy("stratum", "step").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")), "cutoff-steps")
+    all_steps = sequence.groupBy("stratum").agg(F.collect_list("cutoffs").alias("steps"))
+    passed = F.filter("steps", lambda c: reduce(and_, [F.col(f"bins.{r}") <= c[r] for r in RULES]))
+    # Steps only get tighter, so their number says which ones a document passes.
+    tested = (labelled.where("not sets").join(all_steps, "stratum").groupBy("stratum", F.size(passed).alias("passed"))
+              .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")))
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        good, bad = (np.bincount(rows["bin"], rows[c], minlength=BINS + 1).astype(np.int64) for c in ("good", "bad"))
-        total, lost, gain, best, cutoff = int(good.sum()), 0, 0, 0, None
-        for b in range(BINS, -1, -1):  # a cutoff b rejects the bins above it
-            if binomial_tail(lost, total, false_rejection / len(RULES)) > error / tested:
+        n = len(MARGINS) + len(SHARES)
+        good, bad = (np.cumsum(np.bincount(rows["passed"], rows[c], minlength=n + 1)).astype(np.int64) for c in ("good", "bad"))
+        best, found = 0, []
+        for step in range(n):
+            if binomial_tail(int(good[step]), int(good[-1]), false_rejection) > error / strata:
                 break
-            if gain > best:
-                best, cutoff = gain, b
-            lost, gain = lost + int(good[b]), gain + int(bad[b]) - int(good[b])
-        found = [] if cutoff is None else [(rows["stratum"].iat[0], rows["rule"].iat[0], cutoff)]
-        return pd.DataFrame(found, columns=["stratum", "rule", "cutoff"])
-
-    chosen = counted_bins.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule string, cutoff int")
-    return materialise(chosen.groupBy("stratum").agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")), "quality-cutoffs")
+            if bad[step] - good[step] > best:
+                best, found = bad[step] - good[step], [(rows["stratum"].iat[0], step)]
+        return pd.DataFrame(found, columns=["stratum", "step"])
+
+    chosen = tested.groupBy("stratum").applyInPandas(choose, "stratum string, step int")
+    return materialise(sequence.join(chosen, ["stratum", "step"]).select("stratum", "cutoffs"), "quality-cutoffs")
 
 
 def apply_cutoffs(counted: DataFrame, counts: str, cutoffs: DataFrame, stratum: str = "lang",
