@@ -4,7 +4,8 @@ Texts are canonicalised into template tokens: numbers, the units behind them, an
 inside a sentence become typed placeholders; all else is the lower-cased word without outer
 punctuation. Windows of template tokens from documents and benchmark items are joined on their
 hash. Windows at the same distance belong together, and their placeholders must be filled
-consistently: equal values in the item are equal values in the document.
+consistently: equal values in the item are equal values in the document. If they aren't, the windows
+that keep the item's own values still count.
 
 Documents pass a fixed-size bitmap of the benchmark's window hashes before the join, so only
 windows that may match are shuffled, however large the benchmark is.
@@ -103,7 +104,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, covered: float
     ``matched_tokens``, ``item_tokens`` and ``same_values`` (no placeholder was filled anew).
 
     A pair counts when consistent windows at one distance cover the share ``covered`` of the item's
-    tokens, or two windows' length."""
+    tokens, or two windows' length. Where placeholders conflict, only windows with equal values do."""
     short = _windows(benchmark, "item_id", list(range(SHORTEST, WINDOW + 1)), None)
     items = materialise(short, "benchmark-windows")
     lengths = sorted(r[0] for r in items.select("size").distinct().collect())
@@ -112,16 +113,16 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, covered: float
                         F.col("tokens").alias("item_tokens"), F.col("slots").alias("item_slots"))
     matched = found.drop("tokens").join(item, ["window", "size"]).withColumn("offset", F.col("at") - F.col("item_at"))
     run = matched.groupBy(F.col("id").alias("doc_id"), "item_id", "item_tokens", "offset").agg(
-        F.collect_set("item_at").alias("places"), F.max("size").alias("size"),
+        F.collect_set("item_at").alias("places"), F.collect_set(F.when(F.col("item_slots") == F.col("slots"), F.col("item_at"))).alias("equal"), F.max("size").alias("size"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("filled"))
     # Tokens covered by windows that start at the sorted places.
-    places = F.array_sort("places")
+    consistent = F.size(F.array_distinct(F.col("filled.item_slots"))) == F.size("filled")
+    places = F.array_sort(F.when(consistent, F.col("places")).otherwise(F.col("equal")))
     tokens = F.aggregate(places, F.struct(F.lit(0).cast("long").alias("sum"), F.lit(-1000).cast("long").alias("last")),
                          lambda a, p: F.struct((a["sum"] + F.least(F.col("size"), p - a["last"])).alias("sum"), p.alias("last")),
                          lambda a: a["sum"])
-    consistent = F.size(F.array_distinct(F.col("filled.item_slots"))) == F.size("filled")
     return (run.withColumn("matched_tokens", tokens)
-            .where(consistent & (F.col("matched_tokens") >= F.least(F.lit(2 * WINDOW), F.ceil(covered * F.col("item_tokens")))))
+            .where(F.col("matched_tokens") >= F.least(F.lit(2 * WINDOW), F.ceil(covered * F.col("item_tokens"))))
             .groupBy("doc_id", "item_id").agg(
                 F.max("matched_tokens").alias("matched_tokens"), F.max("item_tokens").alias("item_tokens"),
                 F.bool_and(F.forall("filled", lambda s: s["item_slots"] == s["slots"])).alias("same_values")))
