@@ -7,6 +7,9 @@ hash. Windows at the same distance belong together, and their placeholders must
 consistently: equal values in the item are equal values in the document. If they aren't, the windows
 that keep the item's own values still count.
 
+A line feed may end a sentence or just wrap it, so windows are read both ways. Items of up to ``WINDOW``
+tokens have a single window and are also matched word for word.
+
 Documents pass a fixed-size bitmap of the benchmark's window hashes before the join, so only
 windows that may match are shuffled, however large the benchmark is.
 
@@ -17,6 +20,7 @@ a ``doc_id`` count as one document."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +46,9 @@ _UNIT_HASHES = span_hashes(_UNIT_BYTES, _UNIT_ENDS - [len(u) for u in UNITS], _U
 NUMBER, UNIT, NAME = (np.uint64(k) for k in (1, 2, 3))
 
 
-def template_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all tokens of the texts: template hash, own hash, and where each text's tokens begin."""
+def template_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For all tokens of the texts: template hash if line feeds end sentences, template hash if they don't,
+    own hash, and where each text's tokens begin."""
     w = split_words(texts)
     start, end, data = w.start.copy(), w.end.copy(), w.data
     for _ in range(4):
@@ -53,15 +58,19 @@ def template_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     opens = np.ones(len(start), dtype=bool)  # first in its text or after the end of a sentence
     if len(start) > 1:
         opens[1:] = (owner[1:] != owner[:-1]) | _SENTENCE_END[data[w.end[:-1] - 1]]
-    start, end, owner, opens = start[filled], end[filled], owner[filled], opens[filled]
+    feeds = np.concatenate([[0], np.cumsum(data == 10)])
+    on_new_line = opens.copy()
+    on_new_line[1:] |= feeds[w.start[1:]] > feeds[w.end[:-1]]
+    start, end, owner, opens, on_new_line = (x[filled] for x in (start, end, owner, opens, on_new_line))
     own = span_hashes(data, start, end, lower=True)
     first = data[start] if len(start) else np.empty(0, np.uint8)
     number = (first >= 48) & (first <= 57)
     after_number = np.zeros(len(own), dtype=bool)
     after_number[1:] = number[:-1] & (owner[1:] == owner[:-1])
-    template = np.where(number, NUMBER, np.where(after_number & np.isin(own, _UNIT_HASHES), UNIT,
-                        np.where((first >= 65) & (first <= 90) & ~opens, NAME, own)))
-    return template, own, np.searchsorted(owner, np.arange(len(texts) + 1))
+    unit = after_number & np.isin(own, _UNIT_HASHES)
+    template, wrapped = (np.where(number, NUMBER, np.where(unit, UNIT, np.where((first >= 65) & (first <= 90) & ~begins, NAME, own)))
+                         for begins in (on_new_line, opens))
+    return template, wrapped, own, np.searchsorted(owner, np.arange(len(texts) + 1))
 
 
 def _windows(rows: DataFrame, key: str, lengths: list[int], bitmap: bytes | None) -> DataFrame:
@@ -69,23 +78,29 @@ def _windows(rows: DataFrame, key: str, lengths: list[int], bitmap: bytes | None
     of its placeholders in order)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches, "text"):
-            template, own, bounds = template_tokens(texts)
+            template, wrapped, own, bounds = template_tokens(texts)
             owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
-            spread, total = mix(template), np.diff(bounds)
-            for size in lengths:
+            total = np.diff(bounds)
+            readings = [(t, mix(t)) for t in (template, wrapped, own)]
+            for size, (tokens, spread) in product(lengths, readings):
                 n = max(len(own) - size + 1, 0)
+                if tokens is template:
+                    earlier = []
                 window = np.zeros(n, dtype=np.uint64)
                 for k in range(size):
                     window = window * np.uint64(0x9E3779B97F4A7C15) + spread[k:k + n]
                 window = mix(window ^ np.uint64(size))
                 keep = np.arange(n) + size <= bounds[owner[:n] + 1]
-                if size < WINDOW and bitmap is None:
+                for other in earlier:
+                    keep &= window != other
+                earlier.append(window)
+                if bitmap is None and (size < WINDOW or tokens is own):
                     keep &= total[owner[:n]] == size
                 if bitmap is not None:
                     keep &= may_contain(bitmap, window)
                 at = np.flatnonzero(keep)
                 # Windows that are mostly placeholders say nothing about their text.
-                is_slot = template <= NAME
+                is_slot = tokens <= NAME
                 literal = size - np.array([is_slot[i:i + size].sum() for i in at], dtype=np.int64)
                 at = at[literal >= (size + 1) // 2]
                 slots = [own[i:i + size][is_slot[i:i + size]].view(np.int64) for i in at]
