@@ -87,12 +87,13 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: boo
     return mix((total[end] - total[start]) * _power_table(_INVERSE, len(data) + 1)[start])
 
 
-def split_words(texts: pa.Array, lower: bool = True) -> Words:
-    """The words of a large-string array without nulls; ``lower`` folds A-Z before hashing."""
+def split_words(texts: pa.Array, lower: bool = True, in_word: np.ndarray = _IN_WORD) -> Words:
+    """The words of a large-string array without nulls; ``lower`` folds A-Z before hashing and
+    ``in_word`` says for each byte value whether it can be part of a word."""
     raw = _offsets(texts)
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[raw[0]:raw[-1]]
     offsets = raw - raw[0]
-    inside = _IN_WORD[data]
+    inside = in_word[data]
     before, after = np.zeros(len(data), dtype=bool), np.zeros(len(data), dtype=bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     filled = offsets[1:] > offsets[:-1]
