@@ -26,10 +26,10 @@ from commitpulse.llm.tables import materialise, read
 from commitpulse.llm.words import mix, split_words, text_chunks
 
 # Suffixes in a range (32 bytes each for phrases of four words).
-RANGE_SUFFIXES = 1 << 21
+RANGE_SUFFIXES = 1 << 20
 # Bits of the filter of frequent words: 16 a word up to this many (32 MB); beyond it, more rare words pass.
 FILTER_BITS = 28
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
 
 _ENDS_PIECE = np.zeros(256, dtype=bool)
 _ENDS_PIECE[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -186,7 +186,6 @@ def phrase_counts(texts: DataFrame, words: DataFrame, total: int, least: int, lo
     """Phrases of 2 to ``longest`` words with ``least`` occurrences or more: ids (array<long>), n."""
     frequent = frequency_filter(words, words.count())
     cuts = range_cuts(texts, frequent, longest, total)
-    width = 8 * longest
 
     def route(batches):
         for p in _pieces(batches):
@@ -195,16 +194,15 @@ def phrase_counts(texts: DataFrame, words: DataFrame, total: int, least: int, lo
             # A suffix so common that it is cut off several times may go to any of these ranges.
             place = low + np.arange(len(keys)) % (high - low + 1)
             order = np.argsort(place, kind="stable")
-            data = keys[order].tobytes()
-            ends = np.cumsum(np.bincount(place, minlength=len(cuts) + 1)) * width
-            used = np.unique(place)
-            starts = np.concatenate([[0], ends])[used]
-            yield pa.record_batch({"place": pa.array(used, pa.int32()),
-                                   "suffixes": pa.array([data[a:b] for a, b in zip(starts, ends[used], strict=True)], pa.binary())})
+            rows = keys[order].view(">u8").reshape(-1, longest)
+            used, start = np.unique(place[order], return_index=True)
+            # Word by word, as equal words near each other compress well.
+            blocks = [rows[a:b].T.tobytes() for a, b in zip(start, [*start[1:], len(rows)], strict=True)]
+            yield pa.record_batch({"place": pa.array(used, pa.int32()), "suffixes": pa.array(blocks, pa.binary())})
 
     def count(group: pa.Table) -> pa.Table:
-        data = b"".join(group["suffixes"].to_pylist())
-        keys = np.frombuffer(data, dtype=">u8").reshape(-1, longest).astype(np.uint64)
+        blocks = [np.frombuffer(x.as_buffer(), dtype=">u8").reshape(longest, -1).T for x in group["suffixes"]]
+        keys = np.concatenate(blocks).astype(np.uint64)
         begins, n = frequent_beginnings(keys, least)
         edges = _at_the_edges(keys, least)
         begins = np.concatenate([begins, np.array(list(edges), dtype=np.uint64).reshape(-1, longest)])
