@@ -26,7 +26,7 @@ from commitpulse.llm.tables import materialise, read
 from commitpulse.llm.words import mix, split_words, text_chunks
 
 # Suffixes in a range (32 bytes each for phrases of four words).
-RANGE_SUFFIXES = 1 << 20
+RANGE_SUFFIXES = 1 << 19
 # Bits of the filter of frequent words: 16 a word up to this many (32 MB); beyond it, more rare words pass.
 FILTER_BITS = 28
 CHUNK_BYTES = 1 << 21

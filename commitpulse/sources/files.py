@@ -4,8 +4,10 @@ so the same code works on local disks, HDFS and object stores)."""
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -61,3 +63,49 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
             return False
         raise IOError(f"could not move {staging} to {path}")
     return True
+
+
+# Local disks have no exclusive rename; there the sessions of one process take turns.
+_one_at_a_time = threading.Lock()
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create ``path`` holding ``text`` in one step; False when someone else has created it."""
+    jvm = spark.sparkContext._jvm
+    fs, target = _fs(spark, path)
+    fs.mkdirs(target.getParent())
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.NONE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    with _one_at_a_time:
+        try:
+            context.rename(draft, target, options)
+            return True
+        except Py4JJavaError:
+            if not fs.exists(target):
+                raise
+            fs.delete(draft, False)
+            return False
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, source = _fs(spark, path)
+    stream = fs.open(source)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def modified_times(spark: SparkSession, path: str) -> dict[str, float]:
+    """Names of the entries directly under ``path`` and when each was written (seconds)."""
+    fs, folder = _fs(spark, path)
+    if not fs.exists(folder):
+        return {}
+    return {s.getPath().getName(): s.getModificationTime() / 1000 for s in fs.listStatus(folder)}

@@ -15,11 +15,13 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from commitpulse.sources.files import exists, is_folder, list_versions, write_once
+from commitpulse.session import shared_dir
+from commitpulse.sources import log_ranges as LR
+from commitpulse.sources.files import exists, is_folder, list_children, list_versions, write_once
 
 LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -30,6 +32,7 @@ LOG_SCHEMA = T.StructType([
 ])
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 POSITION_SCHEMA = "log_partition int, next_seq long"
+FILE_SEQS = 1 << 20
 
 
 def _source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
@@ -71,6 +74,10 @@ def scan_keyed_log(spark: SparkSession, log_path: str,
     partitions without a position, or no position at all, read from the start.
     Rows come back unchanged, NULL keys and values included."""
     log = read_log(spark, log_path)
+    # Seqs that a slower producer has reserved but not yet written are left for the next scan.
+    unwritten = LR.first_unwritten(spark, log_path)
+    if unwritten is not None:
+        log = log.where(F.col("seq") < unwritten)
     positions = read_positions(spark, positions_path)
     if positions is None:
         return log
@@ -106,43 +113,61 @@ def append_keyed_log(spark: SparkSession, log_path: str, records: DataFrame,
                      segment: str | None = None) -> DataFrame:
     """Append ``records`` (key, value and any provenance columns) to the log.
 
-    New seqs are larger than every seq in the log, distinct, and rise in the
-    ``order_by`` order: records are range-sorted and numbered with
-    ``monotonically_increasing_id``, which increases with the sort order
-    across partitions. A key keeps the partition it already uses; a new key
-    gets ``hash(key) mod partitions``. The batch lands as one new segment
-    folder, written completely before it becomes visible; earlier segments are
-    never rewritten. Returns the appended records as stored, with their
-    provenance columns.
+    New seqs follow the log's end without a gap, in the ``order_by`` order. Each append first
+    reserves its seqs (see :mod:`commitpulse.sources.log_ranges`), so several producers can append
+    at once. A key keeps the partition it already uses; a new key gets ``hash(key) mod partitions``
+    with the ``partitions`` of the log's first append. The batch lands as one new segment folder,
+    written completely before it becomes visible; earlier segments are never rewritten. Returns
+    the appended records as stored, with their provenance columns.
 
     ``segment`` names the new segment; a caller that replays the same batch
     under the same name (a retried micro-batch) appends nothing twice."""
     if segment is not None and exists(spark, f"{log_path}/segment={segment}"):
         return spark.read.parquet(f"{log_path}/segment={segment}")
-    base = log_high_water(spark, log_path)
-    numbered = (records.orderBy(*order_by)
-                .withColumn("seq", F.lit(base + 1) + F.monotonically_increasing_id()))
-    if base >= 0:
-        known = (read_log(spark, log_path).where(F.col("key").isNotNull())
-                 .select("key", F.col("log_partition").alias("_known")).distinct())
-        numbered = numbered.join(known, "key", "left")
+    segment = segment or uuid.uuid4().hex
+    shared_dir(spark)
+    # The checkpoint fixes each record's place: its partition in sort order and its row there.
+    ordered = (records.orderBy(*order_by).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+               .withColumn("_part", F.shiftright("_place", 33)))
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per partition of the sort.
+    before = F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = sizes.select("_part", "_size", before.alias("_before"))
+    total = offsets.agg(F.coalesce(F.sum("_size"), F.lit(0))).first()[0]
+    base = LR.reserve(spark, log_path, total, segment, lambda: LR.LogStart(log_high_water(spark, log_path) + 1, partitions))
+    rule = F.pmod(F.hash(F.coalesce(F.col("key"), F.lit(""))), F.lit(base.partitions)).cast("int")
+    seq = F.lit(base.seq) + F.col("_before") + F.col("_place").bitwiseAND((1 << 33) - 1)
+    numbered = ordered.join(offsets, "_part").withColumn("seq", seq)
+    others = _keys_of_other_rules(spark, log_path, rule)
+    if others is not None:
+        numbered = numbered.join(others, "key", "left").withColumn("log_partition", F.coalesce("_known", rule))
     else:
-        numbered = numbered.withColumn("_known", F.lit(None).cast("int"))
-    new_partition = F.pmod(F.hash(F.coalesce(F.col("key"), F.lit(""))), F.lit(partitions))
-    extras = [c for c in records.columns if c not in LOG_COLUMNS and c not in order_by]
-    extras += [c for c in order_by if c in records.columns and c not in LOG_COLUMNS
-               and c not in extras]
-    out = numbered.select(
-        "seq", F.coalesce(F.col("_known"), new_partition).cast("int").alias("log_partition"),
-        "key", "value", F.current_timestamp().alias("log_time"), *extras)
-    # Without a name from the caller, each append gets a folder of its own: two producers that
-    # start from the same end of the log both keep their records.
-    path = f"{log_path}/segment={segment or f'{base + 1:020d}-{uuid.uuid4().hex}'}"
-    # A log partition's records share one file, so a stream meets each key's records in order.
-    write_once(out.repartition("log_partition").sortWithinPartitions("log_partition", "seq"), path)
+        numbered = numbered.withColumn("log_partition", rule)
+    extras = [c for c in records.columns if c not in LOG_COLUMNS]
+    out = numbered.select("seq", "log_partition", "key", "value", F.current_timestamp().alias("log_time"), *extras)
+    path = f"{log_path}/segment={segment}"
+    # A key's records share one file, in order, for streams that take a few files at a time; a key
+    # with very many records starts a new file every FILE_SEQS seqs.
+    write_once(out.repartition("key", F.floor(F.col("seq") / FILE_SEQS)).sortWithinPartitions("seq"), path)
     return spark.read.parquet(path).select(*LOG_COLUMNS, *extras)
 
 
+def _keys_of_other_rules(spark: SparkSession, log_path: str, rule: Column) -> DataFrame | None:
+    """Keys (key, _known) whose partition in the log isn't the one that ``rule`` gives.
+
+    Only records that other producers wrote before the first append here can have such keys. They are
+    looked up once and kept beside the log; None when there are none."""
+    path = f"{log_path}/_keys"
+    if not exists(spark, path):
+        if all(name.startswith("_") for name in list_children(spark, log_path)):
+            return None
+        foreign = (read_log(spark, log_path).where(F.col("key").isNotNull() & (F.col("log_partition") != rule))
+                   .select("key", F.col("log_partition").alias("_known")).distinct())
+        write_once(foreign, path)
+    others = spark.read.schema("key string, _known int").parquet(path)
+    return None if others.isEmpty() else others
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka source rows as log records: offset -> seq, partition ->
     log_partition, key and value decoded as UTF-8, timestamp -> log_time.
