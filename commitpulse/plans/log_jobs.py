@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from commitpulse.functions.intervals import DEFAULT_AS_OF
 from commitpulse.operators import ingest as I
 from commitpulse.operators import requests as RQ
+from commitpulse.operators.commits import decode_commits
+from commitpulse.operators.summary import all_metrics
 from commitpulse.session import prepare_session, shared_dir
 from commitpulse.sources import keyed_log as KL
 from commitpulse.sources.files import list_versions, write_once
+from commitpulse.sources.request_files import read_request_files
 from commitpulse.sources.tables import (COMMIT_ARCHIVE, COMMIT_LOG, REPOSITORIES, REQUEST_LINES,
                                         REQUEST_LOG, read_table, table_path)
 
@@ -30,23 +33,44 @@ def new_workdir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/commitpulse/{job}/{uuid.uuid4().hex}"
 
 
-def publish_request_file(spark: SparkSession, base_dir: str, log_path: str,
-                         quarantine_path: str) -> DataFrame:
-    """Whole request producer: read the request file lines, quarantine lines
-    that are not one JSON object (with file and line number), drop requests
-    without login or interval, and append keyed request records to the request
-    log in (file_name, line_no) order. Returns the appended records:
+def publish_request_lines(lines: DataFrame, log_path: str, quarantine_path: str) -> DataFrame:
+    """Whole request producer: from request file lines, quarantine those that are not one JSON
+    object (with file and line number), drop requests without login or interval, and append keyed
+    request records to the request log in (file_name, line_no) order. Returns the appended records:
     line_id, key, value, seq."""
-    prepare_session(spark)
-    lines = read_table(spark, base_dir, REQUEST_LINES)
     write_once(RQ.account_file_rejects(lines), f"{quarantine_path}/run={uuid.uuid4().hex}")
     ordered = RQ.valid_request_lines(lines).select(
         "line_id", "file_name", "line_no", F.col("login").alias("key"),
         RQ.request_message(F.col("login"), F.col("interval")).alias("value"))
-    appended = KL.append_keyed_log(spark, log_path, ordered, ["file_name", "line_no"])
+    appended = KL.append_keyed_log(lines.sparkSession, log_path, ordered, ["file_name", "line_no"])
     return appended.select("line_id", "key", "value", "seq")
 
 
+def publish_request_file(spark: SparkSession, base_dir: str, log_path: str,
+                         quarantine_path: str) -> DataFrame:
+    """The request producer over the ``request_lines`` table."""
+    prepare_session(spark)
+    return publish_request_lines(read_table(spark, base_dir, REQUEST_LINES), log_path, quarantine_path)
+
+
+def request_files_to_metrics(spark: SparkSession, files: str, base_dir: str, work_dir: str,
+                             as_of: _dt.datetime = DEFAULT_AS_OF, escaped_names: bool = False) -> DataFrame:
+    """Everything in one run: read the request text files below ``files``, append their requests to
+    a request log, expand that into a commit log with the archive and repositories of ``base_dir``,
+    and compute every metric of the commits found.
+
+    ``work_dir`` holds the logs, the quarantines and one table per metric. Returns all metrics as
+    (metric, key1, key2, value); a commit that several requests found counts once."""
+    lines = read_request_files(spark, files, escaped_names)
+    request_log, commit_log = f"{work_dir}/request_log", f"{work_dir}/commit_log"
+    publish_request_lines(lines, request_log, f"{work_dir}/rejected_lines")
+    expand_requests_to_commits(spark, base_dir, commit_log, f"{work_dir}/ingestion", as_of, request_log)
+    metrics = all_metrics(decode_commits(KL.read_log(spark, commit_log)))
+    metrics.write.partitionBy("metric").parquet(f"{work_dir}/metrics")
+    return spark.read.schema("key1 string, key2 string, value long, metric string").parquet(f"{work_dir}/metrics").select(
+        "metric", "key1", "key2", "value")
+
+
 def publish_request_file_in_workdir(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_workdir(spark, "publish_request_file")
     return publish_request_file(spark, base_dir, f"{work}/request_log", f"{work}/rejects")
