@@ -18,30 +18,34 @@ from commitpulse.sources.tables import (COMMIT_ARCHIVE, COMMIT_LOG, REPOSITORIES
                                         read_table, table_path)
 from commitpulse.streaming.ingest import appended_messages, run_request_stream
 from commitpulse.streaming.jobs import CommitMetricStreams
+from commitpulse.streaming.tracker import OUTPUTS
 
 
-def metric_streams(spark: SparkSession, base_dir: str, job: str,
-                   state_dir: str | None = None) -> CommitMetricStreams:
+COUNTED = ("first", "committers")
+
+
+def metric_streams(spark: SparkSession, base_dir: str, job: str, state_dir: str | None = None,
+                   outputs: tuple[str, ...] = OUTPUTS) -> CommitMetricStreams:
     return CommitMetricStreams(spark, table_path(base_dir, COMMIT_LOG),
-                               state_dir or new_workdir(spark, job))
+                               state_dir or new_workdir(spark, job), outputs=outputs)
 
 
 def stream_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metric_streams(spark, base_dir, "stream_first_seen").run(("tracker",)).first_seen()
+    return metric_streams(spark, base_dir, "stream_first_seen", outputs=("first",)).run(("tracker",)).first_seen()
 
 
 def stream_latest_commits(spark: SparkSession, base_dir: str) -> DataFrame:
-    return (metric_streams(spark, base_dir, "stream_latest_commits").run(("tracker",))
+    return (metric_streams(spark, base_dir, "stream_latest_commits", outputs=("latest",)).run(("tracker",))
             .latest_commits())
 
 
 def stream_running_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return (metric_streams(spark, base_dir, "stream_running_counts")
+    return (metric_streams(spark, base_dir, "stream_running_counts", outputs=COUNTED)
             .run(("tracker", "first_counts", "committers")).running_counts())
 
 
 def stream_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    return (metric_streams(spark, base_dir, "stream_leaderboard")
+    return (metric_streams(spark, base_dir, "stream_leaderboard", outputs=COUNTED)
             .run(("tracker", "first_counts")).leaderboard())
 
 
@@ -50,17 +54,17 @@ def stream_upsert_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_revised_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return (metric_streams(spark, base_dir, "stream_revised_counts")
+    return (metric_streams(spark, base_dir, "stream_revised_counts", outputs=("deltas",))
             .run(("tracker", "revised")).revised_counts())
 
 
 def stream_daily_authors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return (metric_streams(spark, base_dir, "stream_daily_authors")
+    return (metric_streams(spark, base_dir, "stream_daily_authors", outputs=("pairs",))
             .run(("tracker", "daily_authors")).daily_authors())
 
 
 def stream_export_author_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return (metric_streams(spark, base_dir, "stream_export_author_counts")
+    return (metric_streams(spark, base_dir, "stream_export_author_counts", outputs=("deltas",))
             .run(("tracker", "revised")).exported_author_counts())
 
 
@@ -84,19 +88,19 @@ def stream_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     streams = metric_streams(spark, base_dir, "stream_resume")
     stages = ("tracker", "first_counts", "revised", "committers")
     streams.run(stages)
-    restarted = CommitMetricStreams(spark, streams.log_path, streams.work)
+    restarted = CommitMetricStreams(spark, streams.log, streams.work)
     restarted.run(stages)
     return resumed_metrics(restarted)
 
 
 def metric_update_sink(spark: SparkSession, base_dir: str) -> DataFrame:
-    return (metric_streams(spark, base_dir, "metric_update_sink")
+    return (metric_streams(spark, base_dir, "metric_update_sink", outputs=COUNTED)
             .run(("tracker", "first_counts", "committers")).report_lines())
 
 
 def _app_lines(spark: SparkSession, base_dir: str, job: str, topic: str,
                stages: tuple[str, ...], state_dir: str | None) -> DataFrame:
-    lines = metric_streams(spark, base_dir, job, state_dir).run(stages).report_lines()
+    lines = metric_streams(spark, base_dir, job, state_dir, COUNTED).run(stages).report_lines()
     return lines.where(F.col("topic") == topic).select("key", "value")
 
 

@@ -27,8 +27,7 @@ from commitpulse.operators.ranking import (KEY_COMMITTERS, KEY_TOTAL_COMMITS, TO
                                            TOPIC_COMMITTERS, TOPIC_LANGUAGES, TOPIC_TOP5,
                                            TOPIC_TOTAL_COMMITS, number_ranking, ranking_order,
                                            top_committers_report)
-from commitpulse.streaming.runner import (batch_path, latest_batch_before, run_until_caught_up,
-                                          write_batch)
+from commitpulse.streaming.runner import StreamJob, batch_path, latest_batch_before, write_batch
 from commitpulse.streaming.tracker import (COMMITTER_SCHEMA, DELTA_SCHEMA, FIRST_SCHEMA,
                                           PAIR_SCHEMA)
 
@@ -126,14 +125,13 @@ def running_counts(first_rows: DataFrame, committers: DataFrame) -> DataFrame:
             .groupBy("metric", "key").agg(F.count(F.lit(1)).alias("value")))
 
 
-def run_running_counts(spark: SparkSession, tracker_out: str, out: str, checkpoint: str) -> None:
+def running_counts_job(spark: SparkSession, tracker_out: str, out: str, checkpoint: str) -> StreamJob:
     """Total commits, total committers and first-seen commits per committer and
     per first language, with the leaderboard and the four output logs, from
     the tracker's per-batch outputs (the log is decoded once, by the tracker)."""
     rows = _folder_stream(spark, f"{tracker_out}/first", FIRST_SCHEMA)
     logins = _folder_stream(spark, f"{tracker_out}/committers", COMMITTER_SCHEMA)
-    run_until_caught_up(running_counts(rows, logins), lambda df, b: handle_counts(df, b, out),
-                        checkpoint)
+    return StreamJob(running_counts(rows, logins), lambda df, b: handle_counts(df, b, out), checkpoint)
 
 
 def revised_counts(deltas: DataFrame) -> DataFrame:
@@ -155,11 +153,11 @@ def handle_revised(changed: DataFrame, batch_id: int, out: str, export_dir: str
         changed.unpersist()
 
 
-def run_revised_counts(spark: SparkSession, tracker_out: str, out: str, checkpoint: str,
-                       export_dir: str | None = None) -> None:
+def revised_counts_job(spark: SparkSession, tracker_out: str, out: str, checkpoint: str,
+                       export_dir: str | None = None) -> StreamJob:
+    """The author tables, from the tracker's signed changes."""
     deltas = _folder_stream(spark, f"{tracker_out}/deltas", DELTA_SCHEMA)
-    run_until_caught_up(revised_counts(deltas),
-                        lambda df, b: handle_revised(df, b, out, export_dir), checkpoint)
+    return StreamJob(revised_counts(deltas), lambda df, b: handle_revised(df, b, out, export_dir), checkpoint)
 
 
 def daily_author_counts(pairs: DataFrame) -> DataFrame:
@@ -168,7 +166,7 @@ def daily_author_counts(pairs: DataFrame) -> DataFrame:
             .agg(F.count("login").alias("authors")))
 
 
-def run_daily_authors(spark: SparkSession, tracker_out: str, out: str, checkpoint: str) -> None:
+def daily_authors_job(spark: SparkSession, tracker_out: str, out: str, checkpoint: str) -> StreamJob:
+    """Distinct authors per day, from the tracker's versions."""
     pairs = _folder_stream(spark, f"{tracker_out}/pairs", PAIR_SCHEMA)
-    run_until_caught_up(daily_author_counts(pairs),
-                        lambda df, b: write_batch(df, f"{out}/daily_authors", b), checkpoint)
+    return StreamJob(daily_author_counts(pairs), lambda df, b: write_batch(df, f"{out}/daily_authors", b), checkpoint)

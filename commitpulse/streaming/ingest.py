@@ -20,7 +20,7 @@ from commitpulse.functions.intervals import DEFAULT_AS_OF
 from commitpulse.operators import ingest as I
 from commitpulse.operators import requests as RQ
 from commitpulse.sources.keyed_log import append_keyed_log, read_log_stream
-from commitpulse.streaming.runner import prepare_streaming, run_until_caught_up, write_batch
+from commitpulse.streaming.runner import StreamJob, ensure_folder, prepare_streaming, run_until_caught_up, write_batch
 
 
 def expand_batch(requests: DataFrame, batch_id: int, archive: DataFrame, repositories: DataFrame,
@@ -39,22 +39,27 @@ def expand_batch(requests: DataFrame, batch_id: int, archive: DataFrame, reposit
         requests.unpersist()
 
 
+def request_job(requests: DataFrame, archive: DataFrame, repositories: DataFrame, commit_log_path: str,
+                work_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> StreamJob:
+    """Expand a stream of the request log, of any source, into the commit log."""
+    prepare_streaming(requests.sparkSession)
+    ensure_folder(requests.sparkSession, commit_log_path)
+    # Segments carry the job's own id, so jobs that share a commit log don't take each other's
+    # batches for their own.
+    job = hashlib.sha1(work_dir.encode()).hexdigest()[:12]
+    return StreamJob(requests, lambda df, b: expand_batch(df, b, archive, repositories, commit_log_path,
+                                                          f"{work_dir}/rejects", as_of, job),
+                     f"{work_dir}/checkpoint", "append")
+
+
 def run_request_stream(spark: SparkSession, request_log_path: str, archive: DataFrame,
                        repositories: DataFrame, commit_log_path: str, work_dir: str,
                        as_of: _dt.datetime = DEFAULT_AS_OF,
                        max_files_per_trigger: int | None = None) -> None:
     """Expand everything available in the request log, then stop; run again to
     continue from the checkpoint."""
-    prepare_streaming(spark)
-    # Segments carry the job's own id, so jobs that share a commit log don't take each other's
-    # batches for their own.
-    job = hashlib.sha1(work_dir.encode()).hexdigest()[:12]
-    stream = read_log_stream(spark, request_log_path, max_files_per_trigger)
-    run_until_caught_up(
-        stream,
-        lambda df, b: expand_batch(df, b, archive, repositories, commit_log_path,
-                                   f"{work_dir}/rejects", as_of, job),
-        f"{work_dir}/checkpoint", output_mode="append")
+    requests = read_log_stream(spark, request_log_path, max_files_per_trigger)
+    run_until_caught_up([request_job(requests, archive, repositories, commit_log_path, work_dir, as_of)])
 
 
 def appended_messages(spark: SparkSession, commit_log_path: str) -> DataFrame:

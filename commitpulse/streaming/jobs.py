@@ -22,7 +22,7 @@ from commitpulse.sources.files import exists
 from commitpulse.sources.keyed_log import read_log_stream
 from commitpulse.streaming import counters as CT
 from commitpulse.streaming import tracker as TR
-from commitpulse.streaming.runner import (ensure_folder, latest_per_key, prepare_streaming,
+from commitpulse.streaming.runner import (StreamJob, ensure_folder, latest_per_key, prepare_streaming,
                                           read_batches, run_until_caught_up, write_batch)
 
 # Exported author lines are JSON objects {"key": login, "value": commits}.
@@ -56,14 +56,19 @@ def upsert_state(candidates: DataFrame) -> DataFrame:
 
 
 class CommitMetricStreams:
-    """All streaming metric jobs over one commit log, sharing a working folder."""
+    """All streaming metric jobs over one commit log, sharing a working folder.
 
-    def __init__(self, spark: SparkSession, log_path: str, work_dir: str,
-                 max_files_per_trigger: int | None = None):
+    ``log`` is the folder of a log, or a stream of log records from any source, such as a topic.
+    ``outputs`` names what the tracker derives for the other jobs; keep it the same for the life of
+    ``work_dir``."""
+
+    def __init__(self, spark: SparkSession, log: str | DataFrame, work_dir: str,
+                 max_files_per_trigger: int | None = None, outputs: tuple[str, ...] = TR.OUTPUTS):
         self.spark = prepare_streaming(spark)
-        self.log_path = log_path
+        self.log = log
         self.work = work_dir.rstrip("/")
         self.max_files = max_files_per_trigger
+        self.outputs = outputs
         self.tracker_out = f"{self.work}/tracker"
         self.out = f"{self.work}/metrics"
         self.export_dir = f"{self.work}/export"
@@ -73,25 +78,30 @@ class CommitMetricStreams:
         return f"{self.work}/checkpoints/{stage}"
 
     def _log(self) -> DataFrame:
-        return read_log_stream(self.spark, self.log_path, self.max_files)
-
-    def run(self, stages: tuple[str, ...] = STAGES) -> "CommitMetricStreams":
-        """Bring the chosen jobs up to date with the log, then stop."""
-        s = self.spark
-        if "tracker" in stages or any(x in stages for x in ("first_counts", "revised",
-                                                             "daily_authors", "committers")):
-            TR.run_tracker(s, self._log(), self.tracker_out, self._checkpoint("tracker"))
+        if isinstance(self.log, DataFrame):
+            return self.log
+        return read_log_stream(self.spark, self.log, self.max_files)
+
+    def jobs(self, stages: tuple[str, ...] = STAGES) -> list[StreamJob]:
+        """The chosen jobs, each after those it reads from."""
+        s, source, out = self.spark, self.tracker_out, self.out
+        jobs = []
+        if set(stages) - {"upsert"}:
+            jobs.append(TR.tracker_job(self._log(), source, self._checkpoint("tracker"), self.outputs))
         if "first_counts" in stages or "committers" in stages:
-            CT.run_running_counts(s, self.tracker_out, self.out, self._checkpoint("counts"))
+            jobs.append(CT.running_counts_job(s, source, out, self._checkpoint("counts")))
         if "revised" in stages:
-            CT.run_revised_counts(s, self.tracker_out, self.out, self._checkpoint("revised"),
-                                  self.export_dir)
+            jobs.append(CT.revised_counts_job(s, source, out, self._checkpoint("revised"), self.export_dir))
         if "daily_authors" in stages:
-            CT.run_daily_authors(s, self.tracker_out, self.out, self._checkpoint("daily_authors"))
+            jobs.append(CT.daily_authors_job(s, source, out, self._checkpoint("daily_authors")))
         if "upsert" in stages:
-            run_until_caught_up(upsert_state(upsert_candidates(self._log())),
-                                lambda df, b: write_batch(df, f"{self.out}/upsert", b),
-                                self._checkpoint("upsert"))
+            jobs.append(StreamJob(upsert_state(upsert_candidates(self._log())),
+                                  lambda df, b: write_batch(df, f"{out}/upsert", b), self._checkpoint("upsert")))
+        return jobs
+
+    def run(self, stages: tuple[str, ...] = STAGES) -> "CommitMetricStreams":
+        """Bring the chosen jobs up to date with the log, then stop."""
+        run_until_caught_up(self.jobs(stages))
         return self
 
     # ----- results -----------------------------------------------------------------

@@ -10,10 +10,13 @@ writes the identical content it would have written.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from commitpulse.session import prepare_session
 from commitpulse.sources.files import _fs, exists, list_versions, write_once
@@ -44,34 +47,71 @@ def write_batch(df: DataFrame, out: str, batch_id: int, fmt: str = "parquet") ->
     write_once(df, batch_path(out, batch_id), fmt)
 
 
-def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],
-                        checkpoint: str, output_mode: str = "update",
-                        name: str | None = None, state_partitions: int | None = None) -> None:
-    """Process everything available now in micro-batches, then stop. Running
-    again with the same checkpoint continues where the last run ended.
-
-    The state of a job is split into as many partitions as the session's
-    shuffle partitions when the job first starts (the checkpoint keeps that
-    number); ``state_partitions`` (default: the cluster's total cores) sets it
-    for this query only, since a started query works on its own copy of the
-    session settings."""
-    spark = stream.sparkSession
-    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    if name:
-        writer = writer.queryName(name)
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    try:
-        query = writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-    query.awaitTermination()
+@dataclass
+class StreamJob:
+    """A stream, what to do with its micro-batches, and the checkpoint that holds its progress."""
+
+    stream: DataFrame
+    handler: Callable[[DataFrame, int], None]
+    checkpoint: str
+    output_mode: str = "update"
+
+    def start(self, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Start the query: with a micro-batch ``every`` so often, or until it has caught up.
+
+        The state of a job is split into as many partitions as the session's
+        shuffle partitions when the job first starts (the checkpoint keeps that
+        number); ``state_partitions`` (default: the cluster's total cores) sets it
+        for this query only, since a started query works on its own copy of the
+        session settings."""
+        spark = self.stream.sparkSession
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = (self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.handler)
+                  .option("checkpointLocation", self.checkpoint).trigger(**trigger))
+        partitions = state_partitions or spark.sparkContext.defaultParallelism
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _raise_failure(query: StreamingQuery) -> None:
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
+def run_until_caught_up(jobs: list[StreamJob]) -> None:
+    """Run the jobs one after another, each until it has processed everything available. Running
+    again with the same checkpoints continues where the last run ended."""
+    for job in jobs:
+        query = job.start()
+        query.awaitTermination()
+        _raise_failure(query)
+
+
+def run_until_stopped(jobs: list[StreamJob], stop: Callable[[], bool], every: str = "10 seconds",
+                      look_every: float = 1.0) -> None:
+    """Run all jobs at once, with a micro-batch ``every`` so often, until ``stop()`` is true.
+
+    ``stop`` is asked every ``look_every`` seconds; a file that someone creates will do:
+    ``lambda: exists(spark, path)``. When one job fails the others are stopped and the failure is
+    raised. Jobs stopped in the middle of a batch redo it in the next run."""
+    queries = []
+    try:
+        for job in jobs:
+            queries.append(job.start(every))
+        while not stop():
+            for query in queries:
+                if not query.isActive:
+                    _raise_failure(query)
+            time.sleep(look_every)
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def latest_batch_before(spark: SparkSession, out: str, batch_id: int) -> int | None:
     """The largest batch id below ``batch_id`` with an output folder, or None."""
     earlier = [b for b in list_versions(spark, out, prefix="batch_id") if b < batch_id]

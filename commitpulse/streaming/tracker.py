@@ -1,20 +1,17 @@
 """Per-URL commit tracking over a stream of the commit log.
 
-One streaming aggregate keyed by ``url`` keeps, in the state store with no
-expiry, each commit's first record (smallest seq) and its timed versions. In
-update mode Spark hands every micro-batch the URLs it changed; the batch
-handler then derives, with plain DataFrame expressions:
+Each micro-batch is folded to one state per URL and joined with the states kept from earlier batches
+(see :mod:`commitpulse.operators.states`). From that the batch handler derives, as far as the job
+needs them:
 
 * ``first``   first-seen rows of URLs whose first record arrived in this batch
-* ``latest``  the new current state of URLs that got new timed versions
+* ``latest``  the new current state of the batch's URLs
 * ``deltas``  -1 for the groups a revised commit leaves, +1 for those it joins
 * ``pairs``   (day, login) of every new changelog version (login may be NULL)
-* ``committers`` the committer logins of every changed URL (repeats are
-  harmless: the committer count deduplicates them)
+* ``committers`` the batch's distinct committer logins
 
-"Arrived in this batch" is decided by the micro-batch's own timestamp, which
-Spark fixes in the checkpoint before it runs the batch and reuses on a replay.
-The state keeps it with each record, so files may arrive in any seq order.
+States are written per batch for the changed URLs only; after ``COMPACT_AFTER`` batches one
+folder takes them all up. What came earlier is decided by batch ids, never by a clock.
 
 All outputs are written once per batch id, so downstream jobs reading
 them as file streams see every batch exactly once.
@@ -22,12 +19,14 @@ them as file streams see every batch exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitpulse.functions.text import utc_day
+from commitpulse.operators import states as ST
 from commitpulse.operators.commits import decode_commits
-from commitpulse.streaming.runner import ensure_folder, run_until_caught_up, write_batch
+from commitpulse.sources.files import list_versions, write_once
+from commitpulse.sources.tables import spread_scan
+from commitpulse.streaming.runner import StreamJob, batch_path, ensure_folder, write_batch
 
 FIRST_SCHEMA = ("seq long, log_time timestamp, url string, committer_login string, "
                 "author_login string, author_date string, language string, event_time timestamp")
@@ -36,111 +35,62 @@ LATEST_SCHEMA = ("url string, login string, date string, language string, "
 DELTA_SCHEMA = "table_name string, day string, login string, language string, delta long"
 PAIR_SCHEMA = "day string, login string"
 COMMITTER_SCHEMA = "committer_login string"
-
-
-def commit_state(decoded: DataFrame) -> DataFrame:
-    """The per-URL streaming aggregate: first record, timed versions, and the
-    micro-batches in which the URL was seen first and last."""
-    timed = F.col("event_time").isNotNull()
-    return decoded.withColumn("arrived", F.current_timestamp()).groupBy("url").agg(
-        F.min(F.struct("seq", "log_time", "committer_login", "author_login",
-                       "author_date", "language", "event_time")).alias("first"),
-        F.min("arrived").alias("first_batch"), F.max("arrived").alias("this_batch"),
-        F.collect_list(F.when(timed, F.struct(
-            "seq", "author_login", "author_date", "language", "event_time", "arrived"))).alias("versions"),
-        # Wrapped in a struct so a NULL committer is kept as one value.
-        F.collect_set(F.struct("committer_login")).alias("committers"))
-
-
-def _fold(versions: Column) -> dict[str, Column]:
-    """Current state over a seq-sorted array of versions: latest non-NULL
-    login, date and language, largest event time and its UTC day."""
-    def last_non_null(field: str) -> Column:
-        kept = F.filter(versions, lambda v: v[field].isNotNull())
-        return F.try_element_at(kept, F.lit(-1))[field]
-
-    event_time = F.array_max(F.transform(versions, lambda v: v["event_time"]))
-    return {"login": last_non_null("author_login"), "date": last_non_null("author_date"),
-            "language": last_non_null("language"), "event_time": event_time,
-            "day": utc_day(event_time)}
-
-
-def _group_entries(state: dict[str, Column], sign: int, when: Column) -> list[Column]:
-    """The author-metric groups a state belongs to, as signed entries."""
-    s = F.lit(sign).cast("bigint")
-    null = F.lit(None).cast("string")
-
-    def entry(table: str, day, login, language, cond: Column) -> Column:
-        return F.when(when & cond, F.struct(F.lit(table).alias("table_name"), day.alias("day"),
-                                            login.alias("login"), language.alias("language"),
-                                            s.alias("delta")))
-
-    has_login = state["login"].isNotNull()
-    return [
-        entry("daily_commits", state["day"], null, null, F.lit(True)),
-        entry("commits_by_login", null, state["login"], null, has_login),
-        entry("commiters_by_day_login", state["day"], state["login"], null, has_login),
-        entry("languages", null, null, state["language"], state["language"].isNotNull()),
-    ]
-
-
-def handle_batch(changed: DataFrame, batch_id: int, out: str) -> None:
-    """Derive and write the per-batch outputs of the tracker."""
-    u = changed.withColumn("vs", F.array_sort(F.col("versions"))).persist()
+OUTPUTS = ("first", "latest", "deltas", "pairs", "committers")
+COMPACT_AFTER = 20
+
+
+def states_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
+    """States of all URLs as they stood before a batch (url and STATE_COLUMNS)."""
+    whole = max((b for b in list_versions(spark, f"{out}/all_states", "batch_id") if b < batch_id), default=None)
+    changes = [b for b in list_versions(spark, f"{out}/states", "batch_id") if (-1 if whole is None else whole) < b < batch_id]
+    paths = [batch_path(f"{out}/states", b) for b in changes]
+    paths += [] if whole is None else [batch_path(f"{out}/all_states", whole)]
+    if not paths:
+        return spark.createDataFrame([], ST.STATE_SCHEMA)
+    states = spark.read.schema(ST.STATE_SCHEMA).parquet(*paths)
+    if len(paths) == 1:
+        return states
+    # A URL's newest state has seen all records of the older ones; each of its fields only grows.
+    return states.groupBy("url").agg(*[(F.min if c == "first" else F.max)(c).alias(c) for c in ST.STATE_COLUMNS])
+
+
+def handle_batch(records: DataFrame, batch_id: int, out: str, outputs: tuple[str, ...] = OUTPUTS) -> None:
+    """Derive and write the outputs of one micro-batch of log records."""
+    spark = records.sparkSession
+    decoded = decode_commits(spread_scan(records)).persist()
+    known = states_before(spark, out, batch_id)
+    joined = ST.joined_states(ST.fold_records(decoded), known).persist()
     try:
-        # Every changed URL has a record of this micro-batch.
-        now = F.col("this_batch")
-        first = u.where(F.col("first_batch") == now).select(
-            *[F.col("url") if c == "url" else F.col("first." + c).alias(c)
-              for c in [s.split(" ")[0] for s in FIRST_SCHEMA.split(", ")]])
-        write_batch(first, f"{out}/first", batch_id)
-
-        vs = F.col("vs")
-        old_vs = F.filter(vs, lambda v: v["arrived"] < now)
-        new_count = F.size(vs) - F.size(old_vs)
-        old, new = _fold(old_vs), _fold(vs)
-        had_old = F.size(old_vs) > 0
-        grew = new_count > 0
-
-        def state_at(v: Column) -> Column:
-            state = _fold(F.filter(vs, lambda x: x["seq"] <= v["seq"]))
-            return F.struct(state["day"].alias("day"), state["login"].alias("login"))
-
-        # Every new changelog version, including those superseded within this
-        # batch: their (day, login) pairs feed the daily authors, and their
-        # logins get a zero delta so an author a later revision replaced is
-        # still reported (with its count, possibly 0).
-        versions = F.transform(F.filter(vs, lambda v: v["arrived"] == now), state_at)
-        seen_logins = F.transform(
-            F.filter(versions, lambda p: p["login"].isNotNull()),
-            lambda p: F.struct(F.lit("commits_by_login").alias("table_name"),
-                               F.lit(None).cast("string").alias("day"), p["login"].alias("login"),
-                               F.lit(None).cast("string").alias("language"),
-                               F.lit(0).cast("bigint").alias("delta")))
-        entries = F.concat(
-            F.filter(F.array(*_group_entries(old, -1, had_old & grew),
-                             *_group_entries(new, 1, grew)), lambda e: e.isNotNull()),
-            seen_logins)
-        deltas = u.select(F.explode(entries).alias("e")).select("e.*")
-        write_batch(deltas, f"{out}/deltas", batch_id)
-
-        pairs = u.select(F.explode(versions).alias("p")).select("p.*")
-        write_batch(pairs, f"{out}/pairs", batch_id)
-
-        committers = u.select(F.explode("committers").alias("c")).select("c.committer_login")
-        write_batch(committers, f"{out}/committers", batch_id)
-
-        latest = u.where(grew).select("url", *[new[c].alias(c) for c in
-                                               ("login", "date", "language", "event_time",
-                                                "day")])
-        write_batch(latest, f"{out}/latest", batch_id)
+        if "first" in outputs:
+            write_batch(ST.first_seen(joined), f"{out}/first", batch_id)
+        if "latest" in outputs:
+            write_batch(ST.current_rows(joined), f"{out}/latest", batch_id)
+        if "pairs" in outputs or "deltas" in outputs:
+            pairs = ST.version_authors(decoded, joined).persist()
+            try:
+                if "pairs" in outputs:
+                    write_batch(pairs, f"{out}/pairs", batch_id)
+                if "deltas" in outputs:
+                    # An author that a later version of the same batch replaced is reported too, with its count.
+                    none = F.lit(None).cast("string")
+                    seen = pairs.where("login IS NOT NULL").select("login").distinct().select(
+                        F.lit("commits_by_login").alias("table_name"), none.alias("day"), "login", none.alias("language"),
+                        F.lit(0).cast("long").alias("delta"))
+                    write_batch(ST.group_changes(joined).unionByName(seen), f"{out}/deltas", batch_id)
+            finally:
+                pairs.unpersist()
+        if "committers" in outputs:
+            write_batch(decoded.select("committer_login").distinct(), f"{out}/committers", batch_id)
+        write_batch(joined.select("url", "new.*"), f"{out}/states", batch_id)
+        if batch_id % COMPACT_AFTER == COMPACT_AFTER - 1:
+            write_once(states_before(spark, out, batch_id + 1), batch_path(f"{out}/all_states", batch_id))
     finally:
-        u.unpersist()
+        joined.unpersist()
+        decoded.unpersist()
 
 
-def run_tracker(spark: SparkSession, log_stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Run the tracker over everything available in the log stream."""
-    for folder in ("first", "deltas", "pairs", "committers", "latest"):
-        ensure_folder(spark, f"{out}/{folder}")
-    state = commit_state(decode_commits(log_stream))
-    run_until_caught_up(state, lambda df, b: handle_batch(df, b, out), checkpoint)
+def tracker_job(log_stream: DataFrame, out: str, checkpoint: str, outputs: tuple[str, ...] = OUTPUTS) -> StreamJob:
+    """The tracker over a log stream of any source."""
+    for folder in outputs:
+        ensure_folder(log_stream.sparkSession, f"{out}/{folder}")
+    return StreamJob(log_stream, lambda df, b: handle_batch(df, b, out, outputs), checkpoint, "append")
