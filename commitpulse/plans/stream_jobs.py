@@ -6,6 +6,8 @@ starts in a fresh working folder under the session's shared folder."""
 from __future__ import annotations
 
 import datetime as _dt
+import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +18,10 @@ from commitpulse.operators.ranking import (TOPIC_COMMITTERS, TOPIC_LANGUAGES, TO
 from commitpulse.plans.log_jobs import new_workdir
 from commitpulse.sources.tables import (COMMIT_ARCHIVE, COMMIT_LOG, REPOSITORIES, REQUEST_LOG,
                                         read_table, table_path)
-from commitpulse.streaming.ingest import appended_messages, run_request_stream
+from commitpulse.sources.keyed_log import read_log_stream
+from commitpulse.streaming.ingest import appended_messages, request_job, run_request_stream
 from commitpulse.streaming.jobs import CommitMetricStreams
+from commitpulse.streaming.runner import run_until_caught_up, run_until_stopped
 from commitpulse.streaming.tracker import OUTPUTS
 
 
@@ -135,3 +139,64 @@ def stream_requests_to_commits(spark: SparkSession, base_dir: str,
                        read_table(spark, base_dir, COMMIT_ARCHIVE),
                        read_table(spark, base_dir, REPOSITORIES), commit_log_path, work, as_of)
     return appended_messages(spark, commit_log_path).select("request_seq", "key", "value")
+
+
+METRIC_STAGES = ("tracker", "first_counts", "revised", "daily_authors")
+
+
+def stored_metrics(streams: CommitMetricStreams) -> DataFrame:
+    """All metrics of a job as they stand: (metric, key1, key2, value). Groups that revisions have
+    emptied are left out, and the two totals are 0 before the first commit."""
+    none = F.lit(None).cast("string")
+
+    def rows(df: DataFrame, metric: str, key1, key2, value: str) -> DataFrame:
+        return df.select(F.lit(metric).alias("metric"), key1.alias("key1"), key2.alias("key2"), F.col(value).alias("value"))
+
+    revised = streams.revised_counts().where("commits > 0")
+    table = lambda name: revised.where(F.col("table_name") == name)
+    totals = streams.spark.createDataFrame([("total_commits", 0), ("total_committers", 0)], "metric string, value long")
+    counts = (streams.running_counts().select("metric", F.col("key").alias("key1"), none.alias("key2"), "value")
+              .unionByName(totals.select("metric", none.alias("key1"), none.alias("key2"), "value"))
+              .groupBy("metric", "key1", "key2").agg(F.max("value").alias("value")))
+    parts = [rows(table("daily_commits"), "daily_commits", F.col("day"), none, "commits"),
+             rows(streams.daily_authors(), "daily_authors", F.col("day"), none, "authors"),
+             rows(table("commits_by_login"), "commits_by_author", F.col("login"), none, "commits"),
+             rows(table("commiters_by_day_login"), "commits_by_day_author", F.col("day"), F.col("login"), "commits"),
+             rows(table("languages"), "commits_by_latest_language", F.col("language"), none, "commits"),
+             rows(streams.leaderboard(), "top_committers", F.col("login"), F.col("rank").cast("string"), "commits")]
+    return functools.reduce(DataFrame.unionByName, parts, counts)
+
+
+def refresh_commit_metrics(spark: SparkSession, log: str | DataFrame, state_dir: str) -> DataFrame:
+    """Bring the metric tables below ``state_dir`` up to date with the log and return them.
+
+    A run reads the records that no earlier run has taken, whatever the length of the log, and moves
+    revised commits between their groups. A run that broke off is continued by the next one."""
+    return stored_metrics(CommitMetricStreams(spark, log, state_dir).run(METRIC_STAGES))
+
+
+def requests_to_metrics(spark: SparkSession, requests: str | DataFrame, archive: DataFrame, repositories: DataFrame,
+                        work_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF,
+                        stop: Callable[[], bool] | None = None, every: str = "10 seconds") -> DataFrame:
+    """Ingestion and metrics together: requests stream into a commit log below ``work_dir``, and the
+    metric jobs read that log as it grows.
+
+    Without ``stop`` the jobs run until they have caught up with the requests; with it they run side
+    by side until it is true. Either way a later call continues from the saved progress.
+    Returns the current metrics as (metric, key, value)."""
+    commit_log = f"{work_dir}/commit_log"
+    source = requests if isinstance(requests, DataFrame) else read_log_stream(spark, requests)
+    ingestion = request_job(source, archive, repositories, commit_log, f"{work_dir}/ingestion", as_of)
+    metrics = CommitMetricStreams(spark, commit_log, f"{work_dir}/metrics")
+    jobs = [ingestion, *metrics.jobs(("tracker", "first_counts", "revised"))]
+    if stop:
+        run_until_stopped(jobs, stop, every)
+    else:
+        run_until_caught_up(jobs)
+    return resumed_metrics(metrics)
+
+
+def stream_requests_to_metrics(spark: SparkSession, base_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """``requests_to_metrics`` over the tables, until caught up."""
+    return requests_to_metrics(spark, table_path(base_dir, REQUEST_LOG), read_table(spark, base_dir, COMMIT_ARCHIVE),
+                               read_table(spark, base_dir, REPOSITORIES), new_workdir(spark, "stream_requests_to_metrics"), as_of)

@@ -52,7 +52,8 @@ def read_log_stream(spark: SparkSession, path: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The log as a stream: files are read in the order they were appended."""
     folder, options = _source(spark, path)
-    reader = spark.readStream.schema(LOG_SCHEMA).options(**options)
+    # The segments' own column is named, as a log may get its first segment after the stream starts.
+    reader = spark.readStream.schema(T.StructType([*LOG_SCHEMA.fields, T.StructField("segment", T.StringType())])).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder).select(*LOG_COLUMNS)
