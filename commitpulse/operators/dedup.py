@@ -30,11 +30,16 @@ def first_commit_per_url(decoded: DataFrame) -> DataFrame:
 
     ``min`` over a struct led by the unique ``seq`` picks that record with a
     map-side partial aggregate, so redeliveries are dropped before the shuffle."""
-    payload = [c for c in FIRST_COLUMNS if c != "url"]
+    return first_record_per_url(decoded, FIRST_COLUMNS)
+
+
+def first_record_per_url(decoded: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` (url and seq among them) of each URL's smallest-seq record."""
+    payload = ["seq", *[c for c in columns if c not in ("url", "seq")]]
     return (decoded.groupBy("url")
             .agg(F.min(F.struct(*payload)).alias("first"))
             .select(*[F.col("url") if c == "url" else F.col("first." + c).alias(c)
-                      for c in FIRST_COLUMNS]))
+                      for c in columns]))
 
 
 def distinct_committers(decoded: DataFrame) -> DataFrame:
@@ -136,3 +141,23 @@ def commit_changelog(flat: DataFrame, chunk_seqs: int = CHUNK_SEQS) -> DataFrame
         F.coalesce("language", "p_language").alias("language"),
         event_time.alias("event_time"),
         utc_day(event_time).alias("day"))
+
+
+def without_repeats(commit_log: DataFrame, chunk_seqs: int = CHUNK_SEQS) -> DataFrame:
+    """Log records whose value differs from that of the same key's record directly before; records
+    without a key all stay. Columns and values are unchanged.
+
+    Each record is compared with the one before it in its chunk of ``chunk_seqs`` seqs, and a chunk's
+    first record with the key's last one in the chunk before, so a key with very many records is
+    spread over tasks."""
+    chunked = commit_log.where("key IS NOT NULL").withColumn("_chunk", seq_chunk(chunk_seqs))
+    in_chunk = Window.partitionBy("key", "_chunk").orderBy("seq")
+    wrapped = F.struct("value")  # tells a NULL value from no record
+    compared = chunked.withColumn("_before", F.lag(wrapped).over(in_chunk))
+    ends = chunked.groupBy("key", "_chunk").agg(F.max_by(wrapped, "seq").alias("_end"))
+    carried = (ends.withColumn("_carried", F.lag("_end").over(Window.partitionBy("key").orderBy("_chunk")))
+               .where("_carried IS NOT NULL").drop("_end"))
+    before = F.coalesce("_before", "_carried")
+    kept = compared.join(carried, ["key", "_chunk"], "left").where(
+        before.isNull() | ~before["value"].eqNullSafe(F.col("value")))
+    return kept.select(*commit_log.columns).unionByName(commit_log.where("key IS NULL"))

@@ -8,7 +8,7 @@ the repository lookup are joins here, planned and shuffled by Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitpulse.functions.text import repo_full_name_from_comments_url, utc_iso_seconds
@@ -138,3 +138,35 @@ def requested_accounts_top_committers(found: DataFrame) -> DataFrame:
     Columns: rank, login, commits."""
     commits = found.select("url", "committer_login").distinct()
     return top_committers(commits_by_committer(commits))
+
+
+def request_overlap_report(cutoffs: DataFrame, archive: DataFrame) -> DataFrame:
+    """Per requested login, how much its requests overlap and how many messages that repeats.
+
+    A commit is found by every request whose cutoff lies before it. Those are counted by a running
+    total of the cutoffs along the login's time line, so a login costs the sum of its requests and
+    commits, not their product. The totals run within a day and from day to day, which spreads a busy
+    login over tasks. Columns: login (ASCII letters in lower case), overlapping_requests, messages,
+    repeated_messages."""
+    zero = F.lit(0).cast("long")
+    requests = (cutoffs.groupBy(ascii_lower(F.col("login")).alias("login"), F.col("cutoff").alias("at"))
+                .agg(F.count(F.lit(1)).alias("requests")).withColumn("commits", zero))
+    commits = (archive.groupBy(ascii_lower(F.col("author_login")).alias("login"), F.col("author_ts").alias("at"))
+               .agg(F.count(F.lit(1)).alias("commits")))
+    commits = commits.join(requests.select("login").distinct(), "login", "left_semi").withColumn("requests", zero)
+    line = (requests.unionByName(commits).groupBy("login", "at").agg(F.sum("requests").alias("requests"), F.sum("commits").alias("commits"))
+            .withColumn("day", F.floor(F.unix_seconds("at") / 86400)))
+
+    def earlier(*keys: str, order: str) -> F.Column:
+        window = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("requests").over(window), zero)
+
+    days = line.groupBy("login", "day").agg(F.sum("requests").alias("requests"))
+    days = days.select("login", "day", earlier("login", order="day").alias("days_before"))
+    found_by = F.col("day_before") + F.col("days_before")
+    counted = line.withColumn("day_before", earlier("login", "day", order="at")).join(days, ["login", "day"])
+    totals = counted.groupBy("login").agg(
+        F.sum("requests").alias("requests"), F.sum(F.col("commits") * found_by).alias("messages"),
+        F.sum(F.when(found_by > 0, F.col("commits")).otherwise(zero)).alias("once"))
+    return totals.select("login", F.when(F.col("requests") > 1, F.col("requests")).otherwise(zero).alias("overlapping_requests"),
+                         "messages", (F.col("messages") - F.col("once")).alias("repeated_messages"))

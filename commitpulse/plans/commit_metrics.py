@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commitpulse.operators import activity as A
 from commitpulse.operators import approx as X
 from commitpulse.operators import commits as C
 from commitpulse.operators import dedup as D
@@ -93,6 +94,18 @@ def late_commit_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.late_commit_arrivals(first(spark, base_dir))
 
 
+def commits_per_repository(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.commits_per_repository(decoded(spark, base_dir))
+
+
+def commit_delay_by_repository(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.commit_delay_by_repository(decoded(spark, base_dir))
+
+
+def author_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.author_retention(latest(spark, base_dir))
+
+
 def commit_log_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.commit_log_validation(commit_log(spark, base_dir))
 

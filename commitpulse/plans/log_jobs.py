@@ -19,6 +19,7 @@ from commitpulse.functions.intervals import DEFAULT_AS_OF
 from commitpulse.operators import ingest as I
 from commitpulse.operators import requests as RQ
 from commitpulse.operators.commits import decode_commits
+from commitpulse.operators.dedup import without_repeats
 from commitpulse.operators.summary import all_metrics
 from commitpulse.session import prepare_session, shared_dir
 from commitpulse.sources import keyed_log as KL
@@ -130,3 +131,15 @@ def scan_commit_log_in_workdir(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare_session(spark)
     work = new_workdir(spark, "scan_keyed_log")
     return scan_and_save(spark, table_path(base_dir, COMMIT_LOG), f"{work}/positions")
+
+
+def compact_commit_log(spark: SparkSession, base_dir: str, new_log_path: str) -> DataFrame:
+    """Write the commit log without repeated deliveries to a new location and return it read back.
+    Every metric is the same on both logs; the old one is left as it is."""
+    prepare_session(spark)
+    write_once(without_repeats(read_table(spark, base_dir, COMMIT_LOG)), f"{new_log_path}/segment=compacted")
+    return KL.read_log(spark, new_log_path)
+
+
+def compact_commit_log_in_workdir(spark: SparkSession, base_dir: str) -> DataFrame:
+    return compact_commit_log(spark, base_dir, f"{new_workdir(spark, 'compact_commit_log')}/commit_log")

@@ -72,6 +72,11 @@ def stream_export_author_counts(spark: SparkSession, base_dir: str) -> DataFrame
             .run(("tracker", "revised")).exported_author_counts())
 
 
+def stream_late_commit_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return (metric_streams(spark, base_dir, "stream_late_commit_arrivals", outputs=("first",))
+            .run(("tracker", "late_arrivals")).late_arrivals())
+
+
 def resumed_metrics(streams: CommitMetricStreams) -> DataFrame:
     """Committer metrics plus commits per author and per day, as
     (metric, key, value), from a job's outputs."""

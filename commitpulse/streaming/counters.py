@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitpulse.functions.text import json_quote_or_null
+from commitpulse.operators.quality import late_commit_arrivals
 from commitpulse.operators.ranking import (KEY_COMMITTERS, KEY_TOTAL_COMMITS, TOP_K,
                                            TOPIC_COMMITTERS, TOPIC_LANGUAGES, TOPIC_TOP5,
                                            TOPIC_TOTAL_COMMITS, number_ranking, ranking_order,
@@ -35,6 +36,7 @@ COUNT_SCHEMA = "metric string, key string, value long"
 TOP_SCHEMA = "rank int, login string, commits long"
 REVISED_SCHEMA = "table_name string, day string, login string, language string, commits long"
 DAILY_AUTHORS_SCHEMA = "day string, authors long"
+LATE_SCHEMA = "log_day string, commits long, late_commits long, oldest_event_day string"
 
 
 def _folder_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -170,3 +172,9 @@ def daily_authors_job(spark: SparkSession, tracker_out: str, out: str, checkpoin
     """Distinct authors per day, from the tracker's versions."""
     pairs = _folder_stream(spark, f"{tracker_out}/pairs", PAIR_SCHEMA)
     return StreamJob(daily_author_counts(pairs), lambda df, b: write_batch(df, f"{out}/daily_authors", b), checkpoint)
+
+
+def late_arrivals_job(spark: SparkSession, tracker_out: str, out: str, checkpoint: str) -> StreamJob:
+    """First-seen commits per log day and how many were dated before it, from the tracker's first records."""
+    arrivals = late_commit_arrivals(_folder_stream(spark, f"{tracker_out}/first", FIRST_SCHEMA))
+    return StreamJob(arrivals, lambda df, b: write_batch(df, f"{out}/late_arrivals", b), checkpoint)

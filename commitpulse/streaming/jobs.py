@@ -94,6 +94,8 @@ class CommitMetricStreams:
             jobs.append(CT.revised_counts_job(s, source, out, self._checkpoint("revised"), self.export_dir))
         if "daily_authors" in stages:
             jobs.append(CT.daily_authors_job(s, source, out, self._checkpoint("daily_authors")))
+        if "late_arrivals" in stages:
+            jobs.append(CT.late_arrivals_job(s, source, out, self._checkpoint("late_arrivals")))
         if "upsert" in stages:
             jobs.append(StreamJob(upsert_state(upsert_candidates(self._log())),
                                   lambda df, b: write_batch(df, f"{out}/upsert", b), self._checkpoint("upsert")))
@@ -136,6 +138,9 @@ class CommitMetricStreams:
         return latest_per_key(self.spark, f"{self.out}/daily_authors", CT.DAILY_AUTHORS_SCHEMA,
                               ["day"])
 
+    def late_arrivals(self) -> DataFrame:
+        return latest_per_key(self.spark, f"{self.out}/late_arrivals", CT.LATE_SCHEMA, ["log_day"])
+
     def upsert_table(self) -> DataFrame:
         latest = latest_per_key(self.spark, f"{self.out}/upsert", UPSERT_SCHEMA, ["url"])
         return (latest.where(~F.col("deleted"))
