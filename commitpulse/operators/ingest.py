@@ -133,10 +133,14 @@ def commits_missing_repository(archive: DataFrame, repositories: DataFrame) -> D
             .agg(F.count(F.lit(1)).alias("commits")))
 
 
-def requested_accounts_top_committers(found: DataFrame) -> DataFrame:
+def requested_accounts_top_committers(cutoffs: DataFrame, archive: DataFrame) -> DataFrame:
     """Top five committers over the distinct commits found for the requests.
-    Columns: rank, login, commits."""
-    commits = found.select("url", "committer_login").distinct()
+
+    A login's earliest cutoff finds all that its other requests find, so each commit is looked up
+    once. Columns: rank, login, commits."""
+    earliest = (cutoffs.groupBy(ascii_lower(F.col("login")).alias("login"))
+                .agg(F.min(F.struct("cutoff", "seq")).alias("first")).select(F.col("first.seq"), "login", "first.cutoff"))
+    commits = commits_since_cutoff(earliest, archive).select("url", "committer_login").distinct()
     return top_committers(commits_by_committer(commits))
 
 

@@ -1,7 +1,7 @@
 """Many metrics over one read of the log.
 
-``shared_decode`` decodes the log once, hash-partitions it on (url, seq
-chunk) and writes it to the session's checkpoint folder
+``shared_by_url`` decodes the log once, keeps the columns that metrics use,
+hash-partitions it on (url, seq chunk) and writes it to the session's checkpoint folder
 (``spark.checkpoint.dir``), which cuts the lineage: every metric then reads
 that table instead of scanning and parsing the log again (the branches prune
 different columns, so Spark alone would not share their exchanges). The
@@ -20,10 +20,15 @@ from pyspark.sql import functions as F
 from commitpulse.operators import dedup as D
 from commitpulse.operators import metrics as M
 from commitpulse.operators import ranking as R
+from commitpulse.operators import states as ST
 from commitpulse.session import shared_dir
 
 
 
+SHARED_COLUMNS = ["seq", "log_time", "url", "committer_login", "author_login", "author_date", "language",
+                  "event_time"]
+
+
 def _null() -> F.Column:
     return F.lit(None).cast("string")
 
@@ -40,7 +45,7 @@ def shared_by_url(decoded: DataFrame) -> DataFrame:
     """The decoded log partitioned by (url, seq chunk), computed once and read
     by every metric; it carries the chunk as ``_chunk``."""
     spark = decoded.sparkSession
-    by_url = decoded.withColumn("_chunk", D.seq_chunk()).repartition("url", "_chunk")
+    by_url = decoded.select(*SHARED_COLUMNS, D.seq_chunk().alias("_chunk")).repartition("url", "_chunk")
     if _has_shared_dir(spark):
         # A checkpoint records its partitioning only when planned without
         # adaptive execution, which could re-plan the final shuffle.
@@ -54,6 +59,11 @@ def shared_by_url(decoded: DataFrame) -> DataFrame:
     return by_url.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def kept_table(df: DataFrame) -> DataFrame:
+    """``df`` computed once, in the shared folder where there is one."""
+    return df.checkpoint() if _has_shared_dir(df.sparkSession) else df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def committer_metric_rows(decoded: DataFrame, first: DataFrame) -> DataFrame:
     """Committer metrics as (metric, key, value): total_commits and
     total_committers (key NULL), commits_by_committer (key login) and
@@ -75,9 +85,8 @@ def committer_metric_rows(decoded: DataFrame, first: DataFrame) -> DataFrame:
 def flat_with_chunks(shared: DataFrame) -> DataFrame:
     """Flat commits of the shared table, keeping its chunk column."""
     return shared.where(F.col("event_time").isNotNull()).select(
-        "seq", "author_login", "url", "sha", "author_date",
-        F.col("language").alias("repository_language"),
-        F.col("stargazers_count").alias("repository_stargazers_count"), "event_time", "_chunk")
+        "seq", "author_login", "url", "author_date",
+        F.col("language").alias("repository_language"), "event_time", "_chunk")
 
 
 def author_metric_tables(latest: DataFrame, changelog: DataFrame) -> DataFrame:
@@ -98,12 +107,12 @@ def author_metric_tables(latest: DataFrame, changelog: DataFrame) -> DataFrame:
 
 def all_metrics(decoded: DataFrame) -> DataFrame:
     """Every committer and author metric as (metric, key1, key2, value), from
-    one shared shuffle of the decoded log on url."""
+    one shared shuffle of the decoded log on url. The first record and the
+    current state of each URL are worked out once, for all metrics that count them."""
     by_url = shared_by_url(decoded)
-    first = D.first_commit_per_url(by_url)
-    flat = flat_with_chunks(by_url)
-    latest = D.latest_commit_per_url(flat)
-    changelog = D.commit_changelog(flat)
+    states = kept_table(ST.joined_states(ST.fold_records(by_url), by_url.sparkSession.createDataFrame([], ST.STATE_SCHEMA)))
+    first, latest = ST.first_seen(states), ST.current_rows(states)
+    changelog = D.commit_changelog(flat_with_chunks(by_url))
 
     def rows(df: DataFrame, metric: str, key1, key2, value: str) -> DataFrame:
         return df.select(F.lit(metric).alias("metric"), key1.alias("key1"), key2.alias("key2"),
@@ -111,7 +120,7 @@ def all_metrics(decoded: DataFrame) -> DataFrame:
 
     top = R.top_committers(M.commits_by_committer(first))
     parts = [
-        rows(M.total_commits(by_url), "total_commits", _null(), _null(), "total_commits"),
+        rows(first.agg(F.count(F.lit(1)).alias("total_commits")), "total_commits", _null(), _null(), "total_commits"),
         rows(M.total_committers(by_url), "total_committers", _null(), _null(), "total_committers"),
         rows(M.commits_by_committer(first), "commits_by_committer", F.col("login"), _null(),
              "commits"),

@@ -15,7 +15,7 @@ from commitpulse.operators import quality as Q
 from commitpulse.operators import ranking as R
 from commitpulse.operators import summary as S
 from commitpulse.plans.commit_tables import changelog, commit_log, decoded, first, latest
-from commitpulse.plans.log_jobs import new_workdir
+from commitpulse.plans.log_jobs import new_workdir, stored, write_metric_tables
 from commitpulse.sources.files import list_versions, write_once
 
 
@@ -106,8 +106,9 @@ def author_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.author_retention(latest(spark, base_dir))
 
 
-def commit_log_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.commit_log_validation(commit_log(spark, base_dir))
+def commit_log_validation(spark: SparkSession, base_dir: str, report_path: str | None = None) -> DataFrame:
+    """Counts of each kind of defect in the log, written as a report."""
+    return stored(Q.commit_log_validation(commit_log(spark, base_dir)), "commit_log_validation", report_path)
 
 
 def redelivered_commits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,18 +136,20 @@ def top_committers_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.top_committers_approx(first(spark, base_dir))
 
 
-def all_commit_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every committer and author metric in one plan over one read of the log."""
-    return S.all_metrics(decoded(spark, base_dir))
+def all_commit_metrics(spark: SparkSession, base_dir: str, tables_path: str | None = None) -> DataFrame:
+    """Every committer and author metric from one read of the log, written as one table per metric
+    (folders ``metric=<name>``) and read back."""
+    return write_metric_tables(S.all_metrics(decoded(spark, base_dir)), "metric",
+                               tables_path or new_workdir(spark, "all_commit_metrics"))
 
 
-def author_metrics_app(spark: SparkSession, base_dir: str) -> DataFrame:
+def author_metrics_app(spark: SparkSession, base_dir: str, tables_path: str | None = None) -> DataFrame:
     """The five author tables (daily commits, daily authors, by login, by day
-    and login, by language) over one latest-per-URL table."""
-    by_url = S.shared_by_url(decoded(spark, base_dir))
-    flat_rows = S.flat_with_chunks(by_url)
-    return S.author_metric_tables(D.latest_commit_per_url(flat_rows),
-                                  D.commit_changelog(flat_rows))
+    and login, by language) over one latest-per-URL table, which is worked out once. Each is written
+    as a table of its own (folders ``table_name=<name>``) and read back."""
+    flat_rows = S.flat_with_chunks(S.shared_by_url(decoded(spark, base_dir)))
+    tables = S.author_metric_tables(S.kept_table(D.latest_commit_per_url(flat_rows)), D.commit_changelog(flat_rows))
+    return write_metric_tables(tables, "table_name", tables_path or new_workdir(spark, "author_metrics_app"))
 
 
 def metrics_as_of_seq(spark: SparkSession, base_dir: str, upto_seq: int | None = None) -> DataFrame:

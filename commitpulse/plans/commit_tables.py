@@ -1,7 +1,8 @@
 """Batch jobs over the commit log: decoding, deduplication and current state.
 
 Each job takes the SparkSession and the folder holding the Parquet tables and
-returns a DataFrame; nothing is collected to the driver.
+returns a DataFrame; nothing is collected to the driver. Rejects are also written to a
+quarantine folder, which callers can name.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commitpulse.operators import commits as C
 from commitpulse.operators import dedup as D
+from commitpulse.plans.log_jobs import stored
 from commitpulse.session import prepare_session
 from commitpulse.sources.tables import COMMIT_LOG, read_table, spread_scan
 
@@ -44,9 +46,9 @@ def decode_commits(spark: SparkSession, base_dir: str) -> DataFrame:
     return decoded(spark, base_dir)
 
 
-def commit_decode_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Commit log records that cannot be decoded, with the reason."""
-    return C.commit_decode_rejects(commit_log(spark, base_dir))
+def commit_decode_rejects(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Commit log records that cannot be decoded, written to a quarantine with the reason."""
+    return stored(C.commit_decode_rejects(commit_log(spark, base_dir)), "commit_decode_rejects", quarantine_path)
 
 
 def commit_committers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def commits_missing_repository(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def requested_accounts_top_committers(spark: SparkSession, base_dir: str,
                                       as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return I.requested_accounts_top_committers(commits_since_cutoff(spark, base_dir, as_of))
+    return I.requested_accounts_top_committers(request_cutoffs(spark, base_dir, as_of), archive(spark, base_dir))
 
 
 def request_overlap_report(spark: SparkSession, base_dir: str,

@@ -34,6 +34,20 @@ def new_workdir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/commitpulse/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str, path: str | None) -> DataFrame:
+    """Write ``df`` as one run below ``path`` (default: a fresh folder of ``job``) and read that run back."""
+    run = f"{path or new_workdir(df.sparkSession, job)}/run={uuid.uuid4().hex}"
+    write_once(df, run)
+    return df.sparkSession.read.schema(df.schema).parquet(run)
+
+
+def write_metric_tables(metrics: DataFrame, name: str, path: str) -> DataFrame:
+    """Write one table per value of column ``name`` as a run below ``path`` and read them back."""
+    run = f"{path}/run={uuid.uuid4().hex}"
+    metrics.write.partitionBy(name).parquet(run)
+    return metrics.sparkSession.read.schema(metrics.schema).parquet(run).select(*metrics.columns)
+
+
 def publish_request_lines(lines: DataFrame, log_path: str, quarantine_path: str) -> DataFrame:
     """Whole request producer: from request file lines, quarantine those that are not one JSON
     object (with file and line number), drop requests without login or interval, and append keyed
@@ -66,10 +80,7 @@ def request_files_to_metrics(spark: SparkSession, files: str, base_dir: str, wor
     request_log, commit_log = f"{work_dir}/request_log", f"{work_dir}/commit_log"
     publish_request_lines(lines, request_log, f"{work_dir}/rejected_lines")
     expand_requests_to_commits(spark, base_dir, commit_log, f"{work_dir}/ingestion", as_of, request_log)
-    metrics = all_metrics(decode_commits(KL.read_log(spark, commit_log)))
-    metrics.write.partitionBy("metric").parquet(f"{work_dir}/metrics")
-    return spark.read.schema("key1 string, key2 string, value long, metric string").parquet(f"{work_dir}/metrics").select(
-        "metric", "key1", "key2", "value")
+    return write_metric_tables(all_metrics(decode_commits(KL.read_log(spark, commit_log))), "metric", f"{work_dir}/metrics")
 
 
 def publish_request_file_in_workdir(spark: SparkSession, base_dir: str) -> DataFrame:

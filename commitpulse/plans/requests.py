@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commitpulse.functions.intervals import DEFAULT_AS_OF
 from commitpulse.operators import requests as RQ
+from commitpulse.plans.log_jobs import stored
 from commitpulse.session import prepare_session
 from commitpulse.sources.tables import REQUEST_LINES, REQUEST_LOG, read_table
 
@@ -26,8 +27,9 @@ def scan_account_file(spark: SparkSession, base_dir: str) -> DataFrame:
     return RQ.scan_account_file(request_lines(spark, base_dir))
 
 
-def account_file_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RQ.account_file_rejects(request_lines(spark, base_dir))
+def account_file_rejects(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Request file lines that cannot be read, written to a quarantine."""
+    return stored(RQ.account_file_rejects(request_lines(spark, base_dir)), "account_file_rejects", quarantine_path)
 
 
 def valid_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,8 +49,9 @@ def decode_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return RQ.decode_requests(request_log(spark, base_dir))
 
 
-def request_decode_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RQ.request_decode_rejects(request_log(spark, base_dir))
+def request_decode_rejects(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Request log records that cannot be decoded, written to a quarantine with the reason."""
+    return stored(RQ.request_decode_rejects(request_log(spark, base_dir)), "request_decode_rejects", quarantine_path)
 
 
 def request_cutoffs(spark: SparkSession, base_dir: str,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import random
 
 from commitpulse.operators import dedup
@@ -11,6 +12,7 @@ from commitpulse.operators.activity import commit_delay_by_repository
 from commitpulse.operators.commits import decode_commits
 from commitpulse.operators.ingest import commits_since_cutoff, request_overlap_report
 from commitpulse.operators.summary import all_metrics
+from commitpulse.plans import commit_metrics, commit_tables, requests
 from commitpulse.sources.tables import COMMIT_LOG, read_table
 from tests.helpers import LOG_SCHEMA, rows_of_spark
 
@@ -72,3 +74,15 @@ def test_delays_of_a_busy_repository_are_ranked_exactly(spark):
         rows, "url string, seq long, repo_full_name string, event_time timestamp, committer_date string"))
     at = lambda values, p: sorted(values)[math.ceil(len(values) * p / 100) - 1]
     assert {tuple(r) for r in found.collect()} == {(repo, len(v), at(v, 50), at(v, 90)) for repo, v in delays.items()}
+
+
+def test_quarantines_reports_and_metric_tables_are_written(spark, sf001, workdir):
+    jobs = {"lines": requests.account_file_rejects, "requests": requests.request_decode_rejects,
+            "commits": commit_tables.commit_decode_rejects, "report": commit_metrics.commit_log_validation}
+    for name, job in jobs.items():
+        rows = rows_of_spark(job(spark, sf001, f"{workdir}/{name}"))
+        assert rows and rows_of_spark(spark.read.parquet(f"{workdir}/{name}").drop("run")) == rows
+    for name, job in (("metric", commit_metrics.all_commit_metrics), ("table_name", commit_metrics.author_metrics_app)):
+        written = job(spark, sf001, f"{workdir}/{name}")
+        tables = {f.split("=")[-1] for run in os.scandir(f"{workdir}/{name}") for f in os.listdir(run.path) if "=" in f}
+        assert tables == {r[0] for r in written.select(name).distinct().collect()}
