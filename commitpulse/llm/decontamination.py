@@ -7,14 +7,14 @@ hash. Windows at the same distance belong together, and their placeholders must
 consistently: equal values in the item are equal values in the document. If they aren't, the windows
 that keep the item's own values still count.
 
-A line feed may end a sentence or just wrap it, so windows are read both ways. Items of up to ``WINDOW``
-tokens have a single window and are also matched word for word.
+A line feed may end a sentence or just wrap it, so windows are read both ways. All windows are also
+matched word for word, which finds copies that consist mostly of numbers or names.
 
 Documents pass a fixed-size bitmap of the benchmark's window hashes before the join, so only
 windows that may match are shuffled, however large the benchmark is.
 
 Defined results: null or empty texts match nothing; an item shorter than a window is matched as a
-whole if it has ``SHORTEST`` tokens or more, else never; repeated items each match; rows that share
+whole if it has ``SHORTEST`` tokens or more, with ``SHORTEST_COPY`` or more only word for word, else never; repeated items each match; rows that share
 a ``doc_id`` count as one document."""
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from commitpulse.llm.words import mix, span_hashes, split_words, text_chunks
 
 WINDOW = 8
 SHORTEST = 5
+SHORTEST_COPY = 3
 BITMAP_BITS = 1 << 24
 # Words that count as a unit when they follow a number.
 UNITS = ("mm cm m km inch inches feet foot yard yards mile miles mg g kg lb lbs ounce ounces ton tons ml l liter "
@@ -86,6 +87,8 @@ def _windows(rows: DataFrame, key: str, lengths: list[int], bitmap: bytes | None
                 n = max(len(own) - size + 1, 0)
                 if tokens is template:
                     earlier = []
+                if size < SHORTEST and tokens is not own:
+                    continue
                 window = np.zeros(n, dtype=np.uint64)
                 for k in range(size):
                     window = window * np.uint64(0x9E3779B97F4A7C15) + spread[k:k + n]
@@ -94,7 +97,7 @@ def _windows(rows: DataFrame, key: str, lengths: list[int], bitmap: bytes | None
                 for other in earlier:
                     keep &= window != other
                 earlier.append(window)
-                if bitmap is None and (size < WINDOW or tokens is own):
+                if bitmap is None and size < WINDOW:
                     keep &= total[owner[:n]] == size
                 if bitmap is not None:
                     keep &= may_contain(bitmap, window)
@@ -120,7 +123,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, covered: float
 
     A pair counts when consistent windows at one distance cover the share ``covered`` of the item's
     tokens, or two windows' length. Where placeholders conflict, only windows with equal values do."""
-    short = _windows(benchmark, "item_id", list(range(SHORTEST, WINDOW + 1)), None)
+    short = _windows(benchmark, "item_id", list(range(SHORTEST_COPY, WINDOW + 1)), None)
     items = materialise(short, "benchmark-windows")
     lengths = sorted(r[0] for r in items.select("size").distinct().collect())
     found = materialise(_windows(docs, "doc_id", lengths, hash_bitmap(items, "window", BITMAP_BITS)), "document-windows")

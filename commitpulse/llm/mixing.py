@@ -32,13 +32,20 @@ def _path(levels: dict[str, Column]) -> Column:
 def _budgets(leaves: DataFrame, weights: DataFrame, budget: int, max_epochs: int, depth: int,
              other_weight: float) -> DataFrame:
     """Budget of each leaf: path, tokens, budget. ``leaves`` has path and tokens."""
-    total = leaves.groupBy(F.slice("path", 1, 0).alias("path")).agg((F.sum("tokens") * max_epochs).alias("room"))
+    weight = weights.select(F.col("path").alias("node"), F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0)).alias("weight"),
+                            F.lit(True).alias("set"))
+    wanted = F.when(F.col("set"), F.col("weight")).otherwise(other_weight)
+    # Documents below a node of weight 0 are no room that its ancestors could fill.
+    leaves = leaves.withColumn("usable", F.col("tokens"))
+    for level in range(1, depth + 1):
+        leaves = (leaves.join(weight, F.slice("path", 1, level) == F.col("node"), "left")
+                  .withColumn("usable", F.when(wanted > 0, F.col("usable")).otherwise(0.0)).select("path", "tokens", "usable"))
+    total = leaves.groupBy(F.slice("path", 1, 0).alias("path")).agg((F.sum("usable") * max_epochs).alias("room"))
     given = total.select("path", F.least(F.lit(float(budget)), F.col("room")).alias("given"))
     for level in range(1, depth + 1):
-        nodes = (leaves.groupBy(F.slice("path", 1, level).alias("path")).agg((F.sum("tokens") * max_epochs).alias("room"))
-                 .join(weights.select("path", F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0)).alias("weight"),
-                                      F.lit(True).alias("set")), "path", "left")
-                 .select("path", "room", F.when(F.col("set"), F.col("weight")).otherwise(other_weight).alias("weight"),
+        nodes = (leaves.groupBy(F.slice("path", 1, level).alias("path")).agg((F.sum("usable") * max_epochs).alias("room"))
+                 .join(weight, F.col("path") == F.col("node"), "left")
+                 .select("path", "room", wanted.alias("weight"),
                          F.slice("path", 1, level - 1).alias("parent")))
         nodes = nodes.join(given.withColumnsRenamed({"path": "parent", "given": "share"}), "parent")
         # In order of room for each unit of weight, the first node that isn't filled sets the rate

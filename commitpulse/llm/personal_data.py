@@ -34,7 +34,7 @@ TRAIN_DOCUMENTS = 20_000
 TRAIN_WINDOWS = 2_000
 SHORTEST_ADDED = 7       # characters
 DECODE_WINDOWS = 2_048   # windows read at once
-_BEFORE_AT = "".join(map(chr, [*range(48, 58), *range(65, 91), *range(97, 123)])) + "._%+-"
+_BEFORE_AT = frozenset("".join(map(chr, [*range(48, 58), *range(65, 91), *range(97, 123)])) + "._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 # No match can start inside a run of digits, and saying so keeps long runs linear.
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -52,8 +52,9 @@ def _luhn(digits: str) -> bool:
 def _emails(text: str) -> Iterator[Span]:
     done, at = 0, text.find("@")
     while at >= 0:
-        ahead = text[done:at]
-        start = done + len(ahead.rstrip(_BEFORE_AT))
+        start = at
+        while start > done and text[start - 1] in _BEFORE_AT:
+            start -= 1
         match = _DOMAIN.match(text, at + 1) if start < at else None
         if match:
             yield start, 0, match.end()

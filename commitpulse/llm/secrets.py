@@ -21,6 +21,7 @@ from commitpulse.llm.tables import read
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 PATTERNS = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{14,}", "hex": r"[0-9a-f]{16,}"}
 WINDOW = 20
+PIECE = 512  # windows slid over in one piece of a string
 CANDIDATE = r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW
 # Least entropy, in bits a character, of a window of random text by the string's class.
 CLASS_ENTROPY = [(r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.6), (r"^[A-Za-z0-9+/=]+$", 3.7), (r"", 3.9)]
@@ -47,7 +48,16 @@ def _spans(text: Column, found: Column) -> Column:
 
 def highest_entropy(value: Column) -> Column:
     """Largest Shannon entropy, in bits a character, of any ``WINDOW`` characters in a row of a string
-    that has at least so many."""
+    that has at least so many.
+
+    The string is cut into overlapping pieces, as reaching a character takes a walk from the start."""
+    piece = lambda i: F.substring(value, i * PIECE + 1, F.lit(PIECE + WINDOW - 1))
+    last = F.floor((F.length(value) - WINDOW) / PIECE).cast("int")
+    pieces = F.transform(F.sequence(F.lit(0), F.greatest(F.lit(0), last)), piece)
+    return F.array_max(F.transform(pieces, _highest_in_piece))
+
+
+def _highest_in_piece(value: Column) -> Column:
     gain = lambda n: F.element_at(F.array(*[F.lit(g) for g in _GAIN]), n + 1)
     count = lambda part, char: F.length(part) - F.length(F.replace(part, char, F.lit("")))
     first = F.substring(value, 1, WINDOW)

@@ -45,7 +45,7 @@ def url_key(url: Column) -> Column:
     """Key that sorts a host's captures together: reversed host, then path and query."""
     url = F.coalesce(url, F.lit(""))
     rest = F.regexp_extract(url, r"(?i)^[a-z][a-z0-9+.-]*://[^/?#]*([^#]*)", 1)
-    return F.concat(F.array_join(F.reverse(F.split(host_of(url), r"\.")), ","), F.lit(")"), F.lower(rest))
+    return F.concat(F.array_join(F.reverse(F.split(host_of(url), r"\.")), ","), F.lit(")"), rest)
 
 
 def _record(page_id: int | None, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
