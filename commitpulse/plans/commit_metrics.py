@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commitpulse.operators import accounts
 from commitpulse.operators import activity as A
 from commitpulse.operators import approx as X
 from commitpulse.operators import commits as C
@@ -106,6 +107,18 @@ def author_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.author_retention(latest(spark, base_dir))
 
 
+def account_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return accounts.account_profiles(latest(spark, base_dir))
+
+
+def repository_core_authors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return accounts.repository_core_authors(latest(spark, base_dir))
+
+
+def rolling_active_authors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return accounts.rolling_active_authors(latest(spark, base_dir))
+
+
 def commit_log_validation(spark: SparkSession, base_dir: str, report_path: str | None = None) -> DataFrame:
     """Counts of each kind of defect in the log, written as a report."""
     return stored(Q.commit_log_validation(commit_log(spark, base_dir)), "commit_log_validation", report_path)
