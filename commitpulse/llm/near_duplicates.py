@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitpulse.llm.components import connected_components
-from commitpulse.llm.tables import materialise, read
+from commitpulse.llm.tables import materialise, read, temporary_tables
 from commitpulse.llm.words import Words, mix, shingles, split_words, text_chunks
 
 TOKENS = 128          # minwise tokens in a sketch
@@ -94,8 +95,9 @@ def tree_count(threshold: float, levels: int, miss: float) -> int:
     return math.ceil(math.log(miss) / math.log(1 - together))
 
 
-def _branch(rows: DataFrame, threshold: float, levels: int, trees: int | None) -> DataFrame:
-    """Move rows (doc, sketch and, below the root, node) ``levels`` down; returns node, doc."""
+def _branch(rows: DataFrame, threshold: float, levels: int, trees: range | None) -> DataFrame:
+    """Move rows (doc, sketch and, below the root, node) ``levels`` down; returns node, doc and the
+    document's mark, one bit of each token of its sketch (x and y)."""
     fewest, more = math.floor(1 / threshold), 1 / threshold - math.floor(1 / threshold)
 
     def down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,8 +109,8 @@ def _branch(rows: DataFrame, threshold: float, levels: int, trees: int | None) -
                 if trees is None:
                     at, node = np.arange(len(docs)), batch.column("node").to_numpy().view(np.uint64)
                 else:
-                    at = np.tile(np.arange(len(docs)), trees)
-                    node = mix(np.repeat(np.arange(1, trees + 1, dtype=np.uint64), len(docs)))
+                    at = np.tile(np.arange(len(docs)), len(trees))
+                    node = mix(np.repeat(np.array(trees, dtype=np.uint64) + np.uint64(1), len(docs)))
                 for _ in range(levels):
                     children = []
                     for k in range(fewest + 1):
@@ -118,9 +120,11 @@ def _branch(rows: DataFrame, threshold: float, levels: int, trees: int | None) -
                         token = tokens[at[goes], pick].astype(np.uint64)
                         children.append((at[goes], mix(mix(draw[goes]) ^ (token + np.uint64(1)))))
                     at, node = (np.concatenate(x) for x in zip(*children, strict=True))
-                yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), pa.array(docs[at])], ["node", "doc"])
+                marks = np.packbits((tokens & 1).astype(bool), axis=1).view(np.int64)[at]
+                yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), pa.array(docs[at]),
+                                                  pa.array(marks[:, 0]), pa.array(marks[:, 1])], ["node", "doc", "x", "y"])
 
-    return rows.mapInArrow(down, "node long, doc long").where("doc is not null")
+    return rows.mapInArrow(down, "node long, doc long, x long, y long").where("doc is not null")
 
 
 def _least_equal(threshold: float) -> float:
@@ -128,40 +132,81 @@ def _least_equal(threshold: float) -> float:
     return TOKENS * threshold - 5 * math.sqrt(TOKENS * threshold * (1 - threshold))
 
 
+def _most_unequal_bits(threshold: float) -> float:
+    """Unequal mark bits that a pair at the threshold has but for five standard deviations; unequal
+    tokens have equal bits half of the time."""
+    chance = (1 - threshold) / 2
+    return TOKENS * chance + 5 * math.sqrt(TOKENS * chance * (1 - chance))
+
+
 def _tokens(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, TOKENS)
 
 
-def _compared(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """``pairs`` (a, b and a long ``node``) with ``agree``, whether their sketches agree well enough."""
+def _agreeing(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` (a, b) whose sketches agree well enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             equal = (_tokens(batch.column("x")) == _tokens(batch.column("y"))).sum(axis=1)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "a", "b")),
-                                              pa.array(equal >= _least_equal(threshold))], ["node", "a", "b", "agree"])
+            yield batch.select(["a", "b"]).filter(pa.array(equal >= _least_equal(threshold)))
 
     side = lambda end, name: sketches.select(F.col("doc").alias(end), F.col("sketch").alias(name))
-    return (pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("node", "a", "b", "x", "y")
-            .mapInArrow(compare, "node long, a long, b long, agree boolean"))
+    return (pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
+            .mapInArrow(compare, "a long, b long"))
 
 
-def _search_nodes(rows: DataFrame, sketches: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Candidate pairs (a, b) of the nodes ``rows`` (node, doc), and the rows of nodes to branch further.
+def _search_nodes(rows: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Of the nodes ``rows`` (as from ``_branch``): pairs (a, b) to compare by sketch, pairs that need no
+    comparison, and the rows (node, doc) of nodes to branch further.
 
-    Small nodes give their pairs with agreeing sketches. A large node draws one document; if half of the
-    others agree with it, the node is dense and gives a pair of that one with each, else it branches on."""
+    Small nodes give their pairs whose marks agree. A large node draws one document; if half of the
+    others agree with it, the node is dense and gives a pair of that one with each, else it branches on.
+    Most nodes hold one document, so the sizes of the others are written first: while they are few,
+    Spark sends them to the rows instead of shuffling all rows."""
     drawn = F.min(F.struct(F.xxhash64("node", "doc"), "doc")).getField("doc")
-    sizes = rows.groupBy("node").agg(F.count("*").alias("n"), drawn.alias("head")).where("n > 1")
+    sizes = materialise(rows.groupBy("node").agg(F.count("*").alias("n"), drawn.alias("head")).where("n > 1"), "node-sizes")
     sized = materialise(rows.join(sizes, "node"), "nodes")
-    members = sized.where(F.col("n") <= SMALL_NODE).groupBy("node").agg(F.collect_set("doc").alias("docs"))
-    pairs = (members.select("docs", F.explode("docs").alias("a"))
-             .select("a", F.explode(F.expr("filter(docs, d -> d > a)")).alias("b")).distinct())
-    small = _compared(pairs.withColumn("node", F.lit(0).cast("long")), sketches, threshold).where("agree")
-    large = sized.where(F.col("n") > SMALL_NODE).select("node", F.col("head").alias("a"), F.col("doc").alias("b"))
-    large = materialise(_compared(large, sketches, threshold), "large-nodes")
-    dense = large.groupBy("node").agg(F.avg(F.col("agree").cast("int")).alias("share")).where("share >= 0.5")
-    found = small.select("a", "b").unionByName(large.join(dense, "node", "left_semi").select("a", "b"))
-    return materialise(found, "candidates"), large.join(dense, "node", "left_anti").select("node", F.col("b").alias("doc"))
+    unequal = lambda p, q: F.expr(f"bit_count({p}.x ^ {q}.x) + bit_count({p}.y ^ {q}.y)")
+    members = sized.where(F.col("n") <= SMALL_NODE).groupBy("node").agg(F.collect_set(F.struct("doc", "x", "y")).alias("docs"))
+    pairs = (members.select("docs", F.explode("docs").alias("p"))
+             .select("p", F.explode(F.expr("filter(docs, d -> d.doc > p.doc)")).alias("q"))
+             .where(unequal("p", "q") <= _most_unequal_bits(threshold))
+             .select(F.col("p.doc").alias("a"), F.col("q.doc").alias("b")).distinct())
+
+    large = sized.where(F.col("n") > SMALL_NODE).select("node", F.struct("doc", "x", "y").alias("p"), "head")
+    heads = large.where("p.doc = head").groupBy("node").agg(F.first("p").alias("q"))
+    agree = unequal("p", "q") <= (TOKENS - _least_equal(threshold)) / 2
+    dense = large.join(heads, "node").groupBy("node").agg(F.avg(agree.cast("int")).alias("share")).where("share >= 0.5")
+    large = large.select("node", F.col("head").alias("a"), F.col("p.doc").alias("b"))
+    return (pairs, large.join(dense, "node", "left_semi").select("a", "b").distinct(),
+            materialise(large.join(dense, "node", "left_anti").select("node", F.col("b").alias("doc")), "large-nodes"))
+
+
+def _candidates(sketches: DataFrame, threshold: float, miss: float) -> DataFrame:
+    """Candidate pairs (a, b) of all trees.
+
+    The deeper a tree branches, the likelier it parts a pair. Documents of nodes that branch beyond the
+    first levels are therefore searched again by as many further trees as the depth reached asks for, and
+    by some more, so that a slightly deeper node among these trees needs no further search."""
+    near, sure, docs, trees, levels = [], [], sketches, 0, FIRST_LEVELS
+    while (wanted := tree_count(threshold, levels, miss)) > trees:
+        depth, deep = FIRST_LEVELS, None
+        rows = _branch(docs, threshold, FIRST_LEVELS, range(trees, wanted))
+        while True:
+            pairs, linked, large = _search_nodes(rows, threshold)
+            near.append(pairs)
+            sure.append(linked)
+            if large.isEmpty():
+                break
+            deep = deep or large
+            depth += NEXT_LEVELS
+            rows = _branch(large.join(sketches, "doc"), threshold, NEXT_LEVELS, None)
+        if deep is None:
+            break
+        docs = materialise(sketches.join(deep.select("doc").distinct(), "doc", "left_semi"), "sketches")
+        trees, levels = wanted, levels if depth <= levels else depth + NEXT_LEVELS
+    near = materialise(reduce(DataFrame.unionByName, near).distinct(), "pairs")
+    return reduce(DataFrame.unionByName, sure).unionByName(_agreeing(near, sketches, threshold))
 
 
 def _full_sets(docs: DataFrame, clusters: DataFrame, size: int) -> DataFrame:
@@ -251,13 +296,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                           .select("set_a", "set_b", F.col("first.doc_id").alias("doc"), "first.sketch"), "sets")
     sketches = classes.select("doc", "sketch")
 
-    rows = _branch(sketches, threshold, FIRST_LEVELS, tree_count(threshold, FIRST_LEVELS, miss))
-    found, large = _search_nodes(rows, sketches, threshold)
-    while not large.isEmpty():
-        more, large = _search_nodes(_branch(large.join(sketches, "doc"), threshold, NEXT_LEVELS, None), sketches, threshold)
-        found = found.unionByName(more)
-
-    clusters = connected_components(found)
+    clusters = connected_components(_candidates(sketches, threshold, miss))
     clusters = clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct())
     sets = materialise(_full_sets(docs, clusters.toDF("doc", "cluster"), shingle_words), "shingle-sets")
     label = _linked_components(sets, percent)
@@ -275,8 +314,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest id. Of rows
     that share that ``doc_id`` one stays; rows without a ``doc_id`` all stay."""
-    groups = materialise(near_duplicate_groups(docs, shingle_words, percent).where("doc_id is not null")
-                         .groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows")), "groups")
+    with temporary_tables(docs.sparkSession):
+        groups = near_duplicate_groups(docs, shingle_words, percent).where("doc_id is not null")
+        groups = materialise(groups.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows")),
+                             "groups", keep=True)
     single = docs.join(groups.where("not kept or rows > 1").select("doc_id"), "doc_id", "left_anti")
     repeated = docs.join(groups.where("kept and rows > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return single.select(*docs.columns).unionByName(repeated.select(*docs.columns))

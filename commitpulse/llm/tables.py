@@ -3,27 +3,51 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from commitpulse.session import shared_dir
 
 
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Table ``name`` of the folder, with all its columns."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
+def materialise(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` below the cluster's shared folder and read it back.
 
     Later steps then start from files that outlive any executor, and Spark knows the table's
-    real size when it picks a join. Each call makes a folder of its own."""
+    real size when it picks a join. Each call makes a folder of its own. Within
+    ``temporary_tables`` the folder goes when that block ends, unless ``keep`` is set."""
     path = f"{shared_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    if not keep and (written := _written.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialise`` writes within this block when it ends. What is used later
+    must be written with ``keep``."""
+    written: list[str] = []
+    outer = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(outer)
+        for path in written:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}
