@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitpulse.functions.text import repo_full_name_from_comments_url, utc_iso_seconds
+from commitpulse.operators.commits import decode_status
 from commitpulse.operators.metrics import commits_by_committer
 from commitpulse.operators.ranking import top_committers
 
@@ -133,14 +134,27 @@ def commits_missing_repository(archive: DataFrame, repositories: DataFrame) -> D
             .agg(F.count(F.lit(1)).alias("commits")))
 
 
-def requested_accounts_top_committers(cutoffs: DataFrame, archive: DataFrame) -> DataFrame:
-    """Top five committers over the distinct commits found for the requests.
+def earliest_requests(cutoffs: DataFrame) -> DataFrame:
+    """One request per login (ASCII case ignored), the one that reaches back furthest. It finds all that
+    the login's other requests find. Columns: seq, login, cutoff."""
+    return (cutoffs.groupBy(ascii_lower(F.col("login")).alias("login"))
+            .agg(F.min(F.struct("cutoff", "seq")).alias("first")).select(F.col("first.seq"), "login", "first.cutoff"))
+
+
+def missing_commits(found: DataFrame, commit_log: DataFrame) -> DataFrame:
+    """One row of ``found`` for each url that the log doesn't hold.
 
-    A login's earliest cutoff finds all that its other requests find, so each commit is looked up
-    once. Columns: rank, login, commits."""
-    earliest = (cutoffs.groupBy(ascii_lower(F.col("login")).alias("login"))
-                .agg(F.min(F.struct("cutoff", "seq")).alias("first")).select(F.col("first.seq"), "login", "first.cutoff"))
-    commits = commits_since_cutoff(earliest, archive).select("url", "committer_login").distinct()
+    The log holds a url that has a readable message or was deleted; one with broken messages only is
+    missing. Only records of found urls are decoded."""
+    urls = found.select(F.col("url").alias("key")).distinct()
+    held = decode_status(commit_log.join(urls, "key", "left_semi")).where("status IN ('ok', 'deleted')")
+    return found.join(held.select(F.col("key").alias("url")).distinct(), "url", "left_anti").dropDuplicates(["url"]).select(*found.columns)
+
+
+def requested_accounts_top_committers(cutoffs: DataFrame, archive: DataFrame) -> DataFrame:
+    """Top five committers over the distinct commits found for the requests, each looked up once.
+    Columns: rank, login, commits."""
+    commits = commits_since_cutoff(earliest_requests(cutoffs), archive).select("url", "committer_login").distinct()
     return top_committers(commits_by_committer(commits))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commitpulse.functions.intervals import DEFAULT_AS_OF
 from commitpulse.operators import ingest as I
+from commitpulse.operators import forks
 from commitpulse.plans.requests import request_cutoffs
 from commitpulse.session import prepare_session
 from commitpulse.sources.tables import COMMIT_ARCHIVE, REPOSITORIES, read_table
@@ -67,3 +68,7 @@ def requested_accounts_top_committers(spark: SparkSession, base_dir: str,
 def request_overlap_report(spark: SparkSession, base_dir: str,
                            as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return I.request_overlap_report(request_cutoffs(spark, base_dir, as_of), archive(spark, base_dir))
+
+
+def fork_families(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forks.fork_families(archive(spark, base_dir))

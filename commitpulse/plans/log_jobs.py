@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,18 +90,26 @@ def publish_request_file_in_workdir(spark: SparkSession, base_dir: str) -> DataF
     return publish_request_file(spark, base_dir, f"{work}/request_log", f"{work}/rejects")
 
 
+def commit_messages(spark: SparkSession, base_dir: str, found: DataFrame) -> DataFrame:
+    """Found commits with their repositories, as keyed messages."""
+    return I.publish_commits(I.commit_records(I.commits_with_repository(found, read_table(spark, base_dir, REPOSITORIES))))
+
+
 def expand_requests_to_commits(spark: SparkSession, base_dir: str, commit_log_path: str,
                                state_path: str, as_of: _dt.datetime = DEFAULT_AS_OF,
-                               request_log_path: str | None = None) -> DataFrame:
+                               request_log_path: str | None = None, workers: int = 1) -> DataFrame:
     """Whole ingestion job in batch: read the request log from the saved
     position, quarantine undecodable requests, compute cutoffs, find and
     enrich commits, append commit messages keyed by url to the commit log and
     then save the request log position. Returns the appended records:
     request_seq, key, value, seq.
 
-    The appended segment and the quarantine are named after the position the
+    Several ``workers`` share the requests and append at the same time. The requests are dealt by
+    their seq, so those of a busy account spread over all workers.
+
+    The appended segments and the quarantine are named after the position the
     run started from, so a run that stopped after appending but before saving
-    its position appends nothing twice when it is run again."""
+    its position appends nothing twice when it is run again. It then also keeps its number of workers."""
     prepare_session(spark)
     source = request_log_path or table_path(base_dir, REQUEST_LOG)
     positions = f"{state_path}/positions"
@@ -109,21 +119,48 @@ def expand_requests_to_commits(spark: SparkSession, base_dir: str, commit_log_pa
     # What this run covers is fixed before it appends: a rerun after a crash takes the same requests,
     # however far the request log has grown since.
     planned = f"{state_path}/planned/after={run}"
-    write_once(requests.groupBy("log_partition").agg(F.max("seq").alias("last_seq")), planned)
-    ends = spark.read.schema("log_partition int, last_seq long").parquet(planned)
+    write_once(requests.groupBy("log_partition").agg(F.max("seq").alias("last_seq"), F.lit(workers).alias("workers")), planned)
+    ends = spark.read.schema("log_partition int, last_seq long, workers int").parquet(planned)
+    workers = ends.agg(F.max("workers")).first()[0] or 1
     requests = (requests.join(ends, "log_partition").where("seq <= last_seq").select(*requests.columns))
     consumer = hashlib.sha1(state_path.encode()).hexdigest()[:12]
     write_once(RQ.request_decode_rejects(requests), f"{state_path}/rejects/after={run}")
     cutoffs = RQ.request_cutoffs(RQ.decode_requests(requests), as_of)
-    found = I.commits_since_cutoff(cutoffs, read_table(spark, base_dir, COMMIT_ARCHIVE))
-    enriched = I.commits_with_repository(found, read_table(spark, base_dir, REPOSITORIES))
-    messages = I.publish_commits(I.commit_records(enriched))
-    appended = KL.append_keyed_log(spark, commit_log_path, messages, ["request_seq", "key"],
-                                   segment=f"ingest-{consumer}-after-{run}")
+
+    def expand(worker: int) -> DataFrame:
+        share = cutoffs.where(F.pmod(F.xxhash64("seq"), F.lit(workers)) == worker) if workers > 1 else cutoffs
+        messages = commit_messages(spark, base_dir, I.commits_since_cutoff(share, read_table(spark, base_dir, COMMIT_ARCHIVE)))
+        name = f"ingest-{consumer}-after-{run}" + (f"-{worker}-of-{workers}" if workers > 1 else "")
+        return KL.append_keyed_log(spark, commit_log_path, messages, ["request_seq", "key"], segment=name)
+
+    with ThreadPoolExecutor(workers) as pool:
+        appended = reduce(DataFrame.unionByName, pool.map(expand, range(workers)))
     KL.save_positions(spark, requests, positions)
     return appended.select("request_seq", "key", "value", "seq")
 
 
+def parallel_request_ingestion_in_workdir(spark: SparkSession, base_dir: str, workers: int = 3) -> DataFrame:
+    """Several ingestion workers over the request log, appending to one new commit log at once."""
+    work = new_workdir(spark, "parallel_request_ingestion")
+    return expand_requests_to_commits(spark, base_dir, f"{work}/commit_log", f"{work}/state", workers=workers)
+
+
+def append_missing_commits(spark: SparkSession, base_dir: str, commit_log_path: str, quarantine_path: str,
+                           as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Append the requested commits that the commit log doesn't hold yet, each once, and return the
+    appended records: key, value, seq. Undecodable requests go to the quarantine.
+
+    Running it again adds nothing, and a deleted commit stays deleted. Runs must follow one another: two at
+    the same time can't see each other's commits."""
+    prepare_session(spark)
+    requests = KL.read_log(spark, table_path(base_dir, REQUEST_LOG))
+    write_once(RQ.request_decode_rejects(requests), f"{quarantine_path}/run={uuid.uuid4().hex}")
+    wanted = I.earliest_requests(RQ.request_cutoffs(RQ.decode_requests(requests), as_of))
+    found = I.commits_since_cutoff(wanted, read_table(spark, base_dir, COMMIT_ARCHIVE))
+    missing = I.missing_commits(found, KL.read_log(spark, commit_log_path))
+    return KL.append_keyed_log(spark, commit_log_path, commit_messages(spark, base_dir, missing), ["key"]).select("key", "value", "seq")
+
+
 def expand_requests_to_commits_in_workdir(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_workdir(spark, "expand_requests_to_commits")
     return expand_requests_to_commits(spark, base_dir, f"{work}/commit_log", f"{work}/state")

@@ -54,5 +54,5 @@ def reference_sql(name: str) -> str:
     body = f"SELECT * FROM {name}" if name in SHARED_VIEWS else _body(name)
     if body.upper().startswith("WITH "):
         # The job's own views continue the shared list.
-        return "WITH " + ",\n".join(ctes) + ",\n" + body[5:]
+        return "WITH RECURSIVE " + ",\n".join(ctes) + ",\n" + body[5:]
     return "WITH " + ",\n".join(ctes) + "\n" + body
