@@ -325,4 +325,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
 def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class of every document by two-word shingles, to train on one copy of each text."""
-    return near_duplicate_groups(read(spark, base_dir, "documents"), shingle_words=2)
+    with temporary_tables(spark):
+        return materialise(near_duplicate_groups(read(spark, base_dir, "documents"), shingle_words=2), "classes", keep=True)
