@@ -155,31 +155,34 @@ def _agreeing(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFr
             .mapInArrow(compare, "a long, b long"))
 
 
-def _search_nodes(rows: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Of the nodes ``rows`` (as from ``_branch``): pairs (a, b) to compare by sketch, pairs that need no
-    comparison, and the rows (node, doc) of nodes to branch further.
+def _search_nodes(rows: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Of the nodes ``rows`` (as from ``_branch``): pairs (a, b, sure), those that aren't ``sure`` to be
+    compared by sketch, and the rows (node, doc) of nodes to branch further.
 
     Small nodes give their pairs whose marks agree. A large node draws one document; if half of the
     others agree with it, the node is dense and gives a pair of that one with each, else it branches on.
     Most nodes hold one document, so the sizes of the others are written first: while they are few,
     Spark sends them to the rows instead of shuffling all rows."""
-    drawn = F.min(F.struct(F.xxhash64("node", "doc"), "doc")).getField("doc")
-    sizes = materialise(rows.groupBy("node").agg(F.count("*").alias("n"), drawn.alias("head")).where("n > 1"), "node-sizes")
-    sized = materialise(rows.join(sizes, "node"), "nodes")
-    unequal = lambda p, q: F.expr(f"bit_count({p}.x ^ {q}.x) + bit_count({p}.y ^ {q}.y)")
-    members = sized.where(F.col("n") <= SMALL_NODE).groupBy("node").agg(F.collect_set(F.struct("doc", "x", "y")).alias("docs"))
-    pairs = (members.select("docs", F.explode("docs").alias("p"))
-             .select("p", F.explode(F.expr("filter(docs, d -> d.doc > p.doc)")).alias("q"))
-             .where(unequal("p", "q") <= _most_unequal_bits(threshold))
-             .select(F.col("p.doc").alias("a"), F.col("q.doc").alias("b")).distinct())
-
-    large = sized.where(F.col("n") > SMALL_NODE).select("node", F.struct("doc", "x", "y").alias("p"), "head")
-    heads = large.where("p.doc = head").groupBy("node").agg(F.first("p").alias("q"))
-    agree = unequal("p", "q") <= (TOKENS - _least_equal(threshold)) / 2
-    dense = large.join(heads, "node").groupBy("node").agg(F.avg(agree.cast("int")).alias("share")).where("share >= 0.5")
-    large = large.select("node", F.col("head").alias("a"), F.col("p.doc").alias("b"))
-    return (pairs, large.join(dense, "node", "left_semi").select("a", "b").distinct(),
-            materialise(large.join(dense, "node", "left_anti").select("node", F.col("b").alias("doc")), "large-nodes"))
+    with temporary_tables(rows.sparkSession):
+        sizes = materialise(rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node-sizes")
+        sized = materialise(rows.join(sizes, "node"), "nodes")
+        unequal = lambda p, q: F.expr(f"bit_count({p}.x ^ {q}.x) + bit_count({p}.y ^ {q}.y)")
+        members = sized.where(F.col("n") <= SMALL_NODE).groupBy("node").agg(F.collect_set(F.struct("doc", "x", "y")).alias("docs"))
+        pairs = (members.select("docs", F.explode("docs").alias("p"))
+                 .select("p", F.explode(F.expr("filter(docs, d -> d.doc > p.doc)")).alias("q"))
+                 .where(unequal("p", "q") <= _most_unequal_bits(threshold))
+                 .select(F.col("p.doc").alias("a"), F.col("q.doc").alias("b"), F.lit(False).alias("sure")))
+
+        large = sized.where(F.col("n") > SMALL_NODE).select("node", F.struct("doc", "x", "y").alias("p"))
+        drawn = F.min(F.struct(F.xxhash64("node", "p.doc").alias("draw"), "p")).getField("p")
+        heads = large.groupBy("node").agg(drawn.alias("q"))
+        agree = unequal("p", "q") <= (TOKENS - _least_equal(threshold)) / 2
+        dense = (large.join(heads, "node").groupBy("node").agg(F.avg(agree.cast("int")).alias("share"), F.first("q.doc").alias("head"))
+                 .where("share >= 0.5").select("node", "head"))
+        large = materialise(large.select("node", F.col("p.doc").alias("doc")).join(dense, "node", "left"), "large-nodes", keep=True)
+        linked = large.where("head is not null").select(F.col("head").alias("a"), F.col("doc").alias("b"), F.lit(True).alias("sure"))
+        found = materialise(pairs.unionByName(linked).distinct(), "pairs", keep=True)
+    return found, large.where("head is null").select("node", "doc")
 
 
 def _candidates(sketches: DataFrame, threshold: float, miss: float) -> DataFrame:
@@ -188,14 +191,13 @@ def _candidates(sketches: DataFrame, threshold: float, miss: float) -> DataFrame
     The deeper a tree branches, the likelier it parts a pair. Documents of nodes that branch beyond the
     first levels are therefore searched again by as many further trees as the depth reached asks for, and
     by some more, so that a slightly deeper node among these trees needs no further search."""
-    near, sure, docs, trees, levels = [], [], sketches, 0, FIRST_LEVELS
+    found, docs, trees, levels = [], sketches, 0, FIRST_LEVELS
     while (wanted := tree_count(threshold, levels, miss)) > trees:
         depth, deep = FIRST_LEVELS, None
         rows = _branch(docs, threshold, FIRST_LEVELS, range(trees, wanted))
         while True:
-            pairs, linked, large = _search_nodes(rows, threshold)
-            near.append(pairs)
-            sure.append(linked)
+            pairs, large = _search_nodes(rows, threshold)
+            found.append(pairs)
             if large.isEmpty():
                 break
             deep = deep or large
@@ -205,8 +207,9 @@ def _candidates(sketches: DataFrame, threshold: float, miss: float) -> DataFrame
             break
         docs = materialise(sketches.join(deep.select("doc").distinct(), "doc", "left_semi"), "sketches")
         trees, levels = wanted, levels if depth <= levels else depth + NEXT_LEVELS
-    near = materialise(reduce(DataFrame.unionByName, near).distinct(), "pairs")
-    return reduce(DataFrame.unionByName, sure).unionByName(_agreeing(near, sketches, threshold))
+    pairs = reduce(DataFrame.unionByName, found)
+    near = materialise(pairs.where("not sure").select("a", "b").distinct(), "pairs")
+    return pairs.where("sure").select("a", "b").unionByName(_agreeing(near, sketches, threshold))
 
 
 def _full_sets(docs: DataFrame, clusters: DataFrame, size: int) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from commitpulse.session import shared_dir
 
 
-_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+_written: ContextVar[tuple[list[str], ...]] = ContextVar("written", default=())
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -24,13 +25,21 @@ def materialise(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` below the cluster's shared folder and read it back.
 
     Later steps then start from files that outlive any executor, and Spark knows the table's
-    real size when it picks a join. Each call makes a folder of its own. Within
-    ``temporary_tables`` the folder goes when that block ends, unless ``keep`` is set."""
-    path = f"{shared_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    if not keep and (written := _written.get()) is not None:
-        written.append(path)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    real size when it picks a join. The shuffle files of the write go when it ends. Each call makes a folder
+    of its own. Within ``temporary_tables`` the folder goes when that block ends, or with ``keep`` when the
+    block around it ends, if there is one."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    blocks = _written.get()
+    if owners := blocks[:-1] if keep else blocks:
+        owners[-1].append(path)
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
@@ -38,7 +47,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Delete the tables that ``materialise`` writes within this block when it ends. What is used later
     must be written with ``keep``."""
     written: list[str] = []
-    outer = _written.set(written)
+    outer = _written.set((*_written.get(), written))
     try:
         yield
     finally:
