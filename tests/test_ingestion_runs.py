@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
 import json
 from collections import Counter
 
@@ -61,3 +63,34 @@ def test_a_long_chain_of_forks_is_one_family(spark):
     assert all(found[c][0] == min(chain) and found[c][1] == 61 and found[c][3] == 61 for c in chain)
     assert found[chain[0]][2] == 1 and found[chain[3]][2] == 3
     assert found[f"o/{90 * 37 % 101:03d}"] == (f"o/{90 * 37 % 101:03d}", 1, 1, 1)
+
+
+@pytest.fixture()
+def busy_account(spark, workdir):
+    """Tables in which eight requests ask for one account with six commits; made up for the test."""
+    at = dt.datetime(2024, 6, 30)
+    commits = [(f"u{i}", f"s{i}", f"https://host/repos/o/{i % 2}/commits/x/comments", "Ann", "ann", at, at) for i in range(6)]
+    requests = [(i, i % 2, "ann", json.dumps({"login": "aNN", "interval": f"{i + 1}w"}), at) for i in range(8)]
+    tables = {
+        "commit_archive": (commits, "url string, sha string, comments_url string, author_login string, committer_login string, "
+                                    "author_ts timestamp, committer_ts timestamp"),
+        "request_log": (requests, "seq long, log_partition int, key string, value string, log_time timestamp"),
+        "repositories": ([("o/1", "Go", 1, 2)], "full_name string, language string, stargazers_count long, forks_count long"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{workdir}/{name}.parquet")
+    return workdir
+
+
+def copies_in_a_row(log, copies=8):
+    """Whether the log holds each of the six commits ``copies`` times, one after another."""
+    keys = [r.key for r in log.orderBy("seq").collect()]
+    return len(keys) == 6 * copies and [key for key, _ in itertools.groupby(keys)] == [f"u{i}" for i in range(6)]
+
+
+def test_workers_keep_the_messages_of_a_commit_together(spark, busy_account, workdir):
+    log_jobs.expand_requests_to_commits(spark, busy_account, f"{workdir}/log", f"{workdir}/state", workers=2)
+    segments = [r.segment for r in spark.read.parquet(f"{workdir}/log").select("segment").distinct().collect()]
+    logs = [KL.read_log(spark, f"{workdir}/log/segment={name}") for name in segments]
+    assert sum(log.count() for log in logs) == 48
+    assert all(copies_in_a_row(log, log.count() // 6) for log in logs)
