@@ -94,3 +94,8 @@ def test_workers_keep_the_messages_of_a_commit_together(spark, busy_account, wor
     logs = [KL.read_log(spark, f"{workdir}/log/segment={name}") for name in segments]
     assert sum(log.count() for log in logs) == 48
     assert all(copies_in_a_row(log, log.count() // 6) for log in logs)
+
+
+def test_one_worker_keeps_the_messages_of_a_commit_together(spark, busy_account, workdir):
+    log_jobs.expand_requests_to_commits(spark, busy_account, f"{workdir}/log", f"{workdir}/state")
+    assert copies_in_a_row(KL.read_log(spark, f"{workdir}/log"))
