@@ -30,11 +30,9 @@ def expand_batch(requests: DataFrame, batch_id: int, archive: DataFrame, reposit
     try:
         write_batch(RQ.request_decode_rejects(requests), rejects_path, batch_id)
         cutoffs = RQ.request_cutoffs(RQ.decode_requests(requests), as_of)
-        found = I.commits_since_cutoff(cutoffs, archive)
-        messages = I.publish_commits(I.commit_records(I.commits_with_repository(found,
-                                                                                repositories)))
+        messages = I.requested_messages(cutoffs, archive, repositories)
         append_keyed_log(requests.sparkSession, commit_log_path, messages,
-                         ["request_seq", "key"], segment=f"{job}-batch-{batch_id:012d}")
+                         ["key", "request_seq"], segment=f"{job}-batch-{batch_id:012d}")
     finally:
         requests.unpersist()
 

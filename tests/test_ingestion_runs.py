@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from commitpulse.operators.forks import fork_families
 from commitpulse.plans import ingestion, log_jobs
 from commitpulse.sources import keyed_log as KL
+from commitpulse.streaming.ingest import run_request_stream
 
 
 def messages(df, *columns):
@@ -99,3 +100,9 @@ def test_workers_keep_the_messages_of_a_commit_together(spark, busy_account, wor
 def test_one_worker_keeps_the_messages_of_a_commit_together(spark, busy_account, workdir):
     log_jobs.expand_requests_to_commits(spark, busy_account, f"{workdir}/log", f"{workdir}/state")
     assert copies_in_a_row(KL.read_log(spark, f"{workdir}/log"))
+
+
+def test_streams_keep_the_messages_of_a_commit_together(spark, busy_account, workdir):
+    read = lambda name: spark.read.parquet(f"{workdir}/{name}.parquet")
+    run_request_stream(spark, f"{workdir}/request_log.parquet", read("commit_archive"), read("repositories"), f"{workdir}/log", f"{workdir}/work")
+    assert copies_in_a_row(KL.read_log(spark, f"{workdir}/log"))
