@@ -10,7 +10,8 @@ from commitpulse.plans import commit_metrics as cm
 from commitpulse.plans import commit_tables as ct
 from commitpulse.plans import stream_jobs as sj
 from commitpulse.plans.stream_jobs import metric_streams, resumed_metrics
-from tests.helpers import rows_of_spark
+from commitpulse.streaming import tracker
+from tests.helpers import golden_log, rows_of_spark
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -80,3 +81,17 @@ def test_stream_jobs_over_four_micro_batches_equal_batch_jobs(spark, sf001, work
     assert exported == rows_of_spark(cm.export_author_counts_in_workdir(spark, sf001))
     batches = spark.read.parquet(f"{workdir}/job/tracker/committers").select("batch_id").distinct().count()
     assert batches == 4
+
+
+def test_records_read_once_are_not_kept(spark, workdir, monkeypatch):
+    kept = lambda: len(spark.sparkContext._jsc.getPersistentRDDs())
+    before, during, write = kept(), [], tracker.write_batch
+
+    def counted(*args):
+        write(*args)
+        during.append(kept() - before)
+
+    monkeypatch.setattr(tracker, "write_batch", counted)
+    tracker.handle_batch(golden_log(spark), 0, workdir, ("first",))
+    assert during == [1, 1]
+    assert spark.read.parquet(f"{workdir}/first").count() == 8
