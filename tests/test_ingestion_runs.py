@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from commitpulse.operators.forks import fork_families
 from commitpulse.plans import ingestion, log_jobs
+from commitpulse.plans.stream_jobs import requests_to_metrics
 from commitpulse.sources import keyed_log as KL
 from commitpulse.streaming.ingest import run_request_stream
 
@@ -106,3 +107,10 @@ def test_streams_keep_the_messages_of_a_commit_together(spark, busy_account, wor
     read = lambda name: spark.read.parquet(f"{workdir}/{name}.parquet")
     run_request_stream(spark, f"{workdir}/request_log.parquet", read("commit_archive"), read("repositories"), f"{workdir}/log", f"{workdir}/work")
     assert copies_in_a_row(KL.read_log(spark, f"{workdir}/log"))
+
+
+def test_ingestion_with_metrics_counts_commits_that_are_logged_together(spark, busy_account, workdir):
+    read = lambda name: spark.read.parquet(f"{workdir}/{name}.parquet")
+    metrics = requests_to_metrics(spark, f"{workdir}/request_log.parquet", read("commit_archive"), read("repositories"), f"{workdir}/work")
+    assert copies_in_a_row(KL.read_log(spark, f"{workdir}/work/commit_log"))
+    assert [r.value for r in metrics.where("metric = 'total_commits'").collect()] == [6]
