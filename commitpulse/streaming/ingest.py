@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from commitpulse.functions.intervals import DEFAULT_AS_OF
 from commitpulse.operators import ingest as I
 from commitpulse.operators import requests as RQ
-from commitpulse.sources.keyed_log import append_keyed_log, read_log_stream
+from commitpulse.sources.keyed_log import read_log_stream
 from commitpulse.streaming.runner import StreamJob, ensure_folder, prepare_streaming, run_until_caught_up, write_batch
 
 
@@ -30,9 +30,7 @@ def expand_batch(requests: DataFrame, batch_id: int, archive: DataFrame, reposit
     try:
         write_batch(RQ.request_decode_rejects(requests), rejects_path, batch_id)
         cutoffs = RQ.request_cutoffs(RQ.decode_requests(requests), as_of)
-        messages = I.requested_messages(cutoffs, archive, repositories)
-        append_keyed_log(requests.sparkSession, commit_log_path, messages,
-                         ["key", "request_seq"], segment=f"{job}-batch-{batch_id:012d}")
+        I.append_requested_messages(cutoffs, archive, repositories, commit_log_path, f"{job}-batch-{batch_id:012d}")
     finally:
         requests.unpersist()
 

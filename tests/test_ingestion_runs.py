@@ -10,6 +10,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from commitpulse.operators import ingest, states
+from commitpulse.operators.commits import decode_commits
 from commitpulse.operators.forks import fork_families
 from commitpulse.plans import ingestion, log_jobs
 from commitpulse.plans.stream_jobs import requests_to_metrics
@@ -114,3 +116,33 @@ def test_ingestion_with_metrics_counts_commits_that_are_logged_together(spark, b
     metrics = requests_to_metrics(spark, f"{workdir}/request_log.parquet", read("commit_archive"), read("repositories"), f"{workdir}/work")
     assert copies_in_a_row(KL.read_log(spark, f"{workdir}/work/commit_log"))
     assert [r.value for r in metrics.where("metric = 'total_commits'").collect()] == [6]
+
+
+@pytest.mark.parametrize("shared_requests", [0, 1 << 23])
+def test_commits_are_numbered_once_for_all_their_requests(spark, workdir, monkeypatch, shared_requests):
+    monkeypatch.setattr(ingest, "SHARED_REQUESTS", shared_requests)
+    monkeypatch.setattr(ingest, "REQUEST_BLOCK", 2)
+    day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(n)
+    # Seven requests for one account, two of them equal and two with one cutoff, and one for another account.
+    asked = [(1, "Ann", day(4)), (2, "ann", day(1)), (3, "ANN", day(2)), (4, "ann", day(2)), (5, "ann", day(3)), (5, "ann", day(3)),
+             (6, "ann", day(9)), (7, "bob", day(0))]
+    cutoffs = spark.createDataFrame(asked, "seq long, login string, cutoff timestamp")
+    name = lambda i: f"https://host/repos/o/r{i}/commits/x/comments"
+    commits = [(f"u{i}", f"s{i}", name(i), author, "c", day(i), day(i)) for i in range(7) for author in ("aNN", "bob", "eve")]
+    archive = spark.createDataFrame(commits, "url string, sha string, comments_url string, author_login string, committer_login string, "
+                                             "author_ts timestamp, committer_ts timestamp")
+    repositories = spark.createDataFrame([("o/r3", "Go", 1, 2)], "full_name string, language string, stargazers_count long, forks_count long")
+    expected = Counter((seq, c[0], c[3]) for seq, login, cutoff in asked for c in commits if c[3].lower() == login.lower() and c[5] > cutoff)
+    # One row for each commit found, however many requests find it.
+    once = ingest.requested_messages(cutoffs, archive, repositories)
+    assert once.count() == 11 and once.agg(F.sum("copies")).first()[0] == sum(expected.values())
+    appended = ingest.append_requested_messages(cutoffs, archive, repositories, f"{workdir}/log", "a")
+    rows = appended.orderBy("seq").collect()
+    assert Counter((r.request_seq, r.key, json.loads(r.value)["author"]["login"]) for r in rows) == expected
+    assert [r.seq for r in rows] == list(range(len(rows)))
+    log = KL.read_log(spark, f"{workdir}/log")
+    kept = ingest.one_of_each_message(log)
+    assert kept.count() == 11
+    state = lambda df: states.joined_states(states.fold_records(decode_commits(df)), spark.createDataFrame([], states.STATE_SCHEMA))
+    for rows_of in (states.first_seen, states.current_rows):
+        assert Counter(rows_of(state(kept)).collect()) == Counter(rows_of(state(log)).collect())
