@@ -11,10 +11,13 @@ then of each word, are seated anew, and the tables are the parent's customers. P
 sampled on the executors, from counts over all training text; only the byte restaurants, 2**24 counts at
 most, are sampled in one place. The words' probabilities are averaged over the last samples.
 
+A pair seen once has one table whatever is sampled, so such pairs follow from their words' counts. They are
+kept only if a held-out text has them too or one of their words is rare.
+
 A text's score is a sum over its words, as if no pair had been seen, and over what each seen pair gains.
-Frequent words and pairs can be no more than ``1 / FREQUENT`` each, so they go to every task. All others
-are joined by their hash. Random draws depend on the pair or word and the sweep alone, so a task that runs
-again gives the same result.
+The most frequent words and pairs, up to ``FREQUENT`` each, go to every task. All others are looked up by
+their hash. Random draws depend on the pair or word and the sweep alone, so a task that runs again gives the
+same result.
 
 Defined results: A-Z is folded; a null or empty text has one token, its end; rows that share ``doc_id``
 and text have equal scores; a null ``doc_id`` is in the training text; without training text, all
@@ -22,19 +25,23 @@ words are unknown."""
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitpulse.llm.tables import materialise, read
+from commitpulse.llm.tables import materialise, read, temporary_tables
 from commitpulse.llm.words import Words, mix, split_words, text_chunks
 
-FREQUENT = 2.0 ** -20      # share of all tokens from which a word or pair goes to every task
+FREQUENT = 1 << 19         # words, and pairs, that go to every task at most
+PART_TOKENS = 1 << 21      # tokens whose pairs are counted or looked up together
+LOOKUPS = 2                # rounds in which pairs are looked up, each with its share of them
 STRENGTH = 1.0
 BYTE_DISCOUNT = 0.5
 SWEEPS = 3                 # sweeps over the words; each one refits the spelling model, all but the last seat pairs
@@ -147,17 +154,50 @@ def _word_pairs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             np.repeat(np.arange(len(ends)), np.diff(words.bounds) + 1))
 
 
-def _count_pairs(docs: DataFrame) -> DataFrame:
-    """before, word (hashes), n: counts of word pairs over all training text."""
+def _packed(part: np.ndarray, parts: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each part that has values, with the bytes of its share of every column."""
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    packed = [pa.Array.from_buffers(pa.binary(), parts, [None, pa.py_buffer((cuts * x.itemsize).astype(np.int32)), pa.py_buffer(x[order].tobytes())])
+              for x in columns.values()]
+    rows = pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), *packed], ["part", *columns])
+    return rows.filter(pa.array(np.diff(cuts) > 0))
+
+
+def _part(key: np.ndarray, parts: int) -> np.ndarray:
+    return (key >> np.uint64(33)).astype(np.int64) % parts
+
+
+def _unpacked(rows: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[column].to_pylist()), kind)
+
+
+def _places(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key stands in the sorted ``known``, and whether it does."""
+    place = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
+    return place, known[place] == keys if len(known) else np.zeros(len(keys), dtype=bool)
+
+
+def _count_pairs(docs: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame:
+    """before, word (hashes), n: counts over all training text of the word pairs that are seen again in any
+    text or have a word that isn't ``frequent`` (sorted hashes)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_chunks(batches, "text", COUNT_BYTES):
             before, word, owner = _word_pairs(split_words(texts))
-            of = np.flatnonzero(~_held_out(rows.column(0).to_pylist())[owner])
-            _, first, count = np.unique(_pair_key(before[of], word[of]), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(before[of[first]].view(np.int64)), pa.array(word[of[first]].view(np.int64)),
-                                              pa.array(count)], ["before", "word", "n"])
+            key, first, which, seen = np.unique(_pair_key(before, word), return_index=True, return_inverse=True, return_counts=True)
+            n = np.bincount(which, ~_held_out(rows.column(0).to_pylist())[owner], minlength=len(key))
+            yield _packed(_part(key, parts), parts, before=before[first], word=word[first], n=n.astype(np.int32), seen=seen.astype(np.int32))
 
-    return docs.select("doc_id", "text").mapInArrow(run, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
+    def add(rows: pa.Table) -> pa.Table:
+        before, word = (_unpacked(rows, c, np.uint64) for c in ("before", "word"))
+        _, first, which = np.unique(_pair_key(before, word), return_index=True, return_inverse=True)
+        n, seen = (np.bincount(which, _unpacked(rows, c, np.int32)).astype(np.int64) for c in ("n", "seen"))
+        before, word = (x[first].view(np.int64) for x in (before, word))
+        keep = (n > 0) & ((seen > 1) | ~_places(frequent, before)[1] | ~_places(frequent, word)[1])
+        return pa.table({"before": before[keep], "word": word[keep], "n": n[keep]})
+
+    return (docs.select("doc_id", "text").mapInArrow(run, "part int, before binary, word binary, n binary, seen binary")
+            .groupBy("part").applyInArrow(add, "before long, word long, n long"))
 
 
 def _pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -167,24 +207,37 @@ def _pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 _PAIR_KEY = "before ^ (shiftleft(word, 1) | shiftrightunsigned(word, 63))"  # as in _pair_key
 
 
-def _discount(counts: DataFrame, column: str) -> float:
-    once, twice = counts.agg(F.count_if(F.col(column) == 1), F.count_if(F.col(column) == 2)).first()
+def _often(counts: DataFrame, total: int) -> int:
+    """The smallest count that at most ``FREQUENT`` rows of ``counts`` reach."""
+    most = max(math.ceil(total / FREQUENT), 1)
+    reached = counts.where(F.col("n") >= most).count()
+    for n, rows in sorted(counts.where(F.col("n") < most).groupBy("n").count().collect(), reverse=True):
+        if (reached := reached + rows) > FREQUENT:
+            break
+        most = n
+    return most
+
+
+def _discount(once: int, twice: int) -> float:
     return min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
 
 
-def _with_tables(words: DataFrame, pairs: DataFrame) -> DataFrame:
+def _with_tables(words: DataFrame, repeated: DataFrame) -> DataFrame:
     """word, spelled, n, customers (tables that serve the word after any other) and followers (tables in
-    the restaurant of the words after it)."""
-    ends = F.explode(F.array(F.struct(F.col("word").alias("word"), F.col("tables").alias("customers"), F.lit(0).cast("long").alias("followers")),
-                             F.struct(F.col("before").alias("word"), F.lit(0).cast("long").alias("customers"), F.col("tables").alias("followers"))))
-    sums = pairs.select(ends.alias("e")).groupBy("e.word").agg(F.sum("e.customers").alias("customers"), F.sum("e.followers").alias("followers"))
-    return materialise(words.select("word", "spelled", "n").join(sums, "word"), "word-tables")
+    the restaurant of the words after it): its count, less what the ``repeated`` pairs share."""
+    shared, none = F.expr("n - tables"), F.lit(0).cast("long")
+    ends = F.explode(F.array(F.struct("word", shared.alias("customers"), none.alias("followers")),
+                             F.struct(F.col("before").alias("word"), none.alias("customers"), shared.alias("followers"))))
+    sums = (repeated.where("n > tables").select(ends.alias("e")).groupBy("e.word")
+            .agg(F.sum("e.customers").alias("customers"), F.sum("e.followers").alias("followers")))
+    less = lambda c: (F.col("n") - F.coalesce(c, none)).alias(c)
+    return materialise(words.select("word", "spelled", "n").join(sums, "word", "left")
+                       .select("word", "spelled", "n", less("customers"), less("followers")), "word-tables")
 
 
-def _beside_words(pairs: DataFrame, words: DataFrame, chances: DataFrame) -> DataFrame:
-    """``pairs`` with the ``followers`` of the word before and the word's own ``chance``."""
-    return (pairs.join(chances.select("word", "chance"), "word")
-            .join(words.select(F.col("word").alias("before"), "followers"), "before"))
+def _beside_words(pairs: DataFrame, before: DataFrame, words: DataFrame) -> DataFrame:
+    """``pairs`` with the columns that ``before`` has for the word before and ``words`` for the word itself."""
+    return pairs.join(words, "word").join(before.withColumnRenamed("word", "before"), "before")
 
 
 def _seat_pairs(pairs: DataFrame, words: DataFrame, room: WordRestaurant, discount: float, sweep: int) -> DataFrame:
@@ -202,8 +255,8 @@ def _seat_pairs(pairs: DataFrame, words: DataFrame, room: WordRestaurant, discou
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("before", "word", "n")), pa.array(tables.astype(np.int64))],
                                              ["before", "word", "n", "tables"])
 
-    beside = _beside_words(pairs.drop("tables"), words, words.mapInArrow(chance, "word long, chance double"))
-    return materialise(beside.mapInArrow(run, "before long, word long, n long, tables long"), "pair-tables")
+    beside = _beside_words(pairs.drop("tables"), words.select("word", "followers"), words.mapInArrow(chance, "word long, chance double"))
+    return materialise(beside.mapInArrow(run, "before long, word long, n long, tables long"), "pair-tables", keep=sweep == SWEEPS - 2)
 
 
 def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -255,7 +308,7 @@ def _trigrams(words: DataFrame, room: WordRestaurant, sweep: int) -> tuple[np.nd
 
 
 def _scored_words(words: DataFrame, room: WordRestaurant, discount: float) -> DataFrame:
-    """word, n, chance (averaged over the last seatings), score (log10 of the chance and of the share that
+    """word, n, followers, chance (averaged over the last seatings), score (log10 of the chance and of the share that
     the word's followers leave to unseen pairs), and the probability of its spelling."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -264,64 +317,95 @@ def _scored_words(words: DataFrame, room: WordRestaurant, discount: float) -> Da
             chance = sum(s[1] for s in samples) / AVERAGED
             unseen = (STRENGTH + discount * followers) / (STRENGTH + n)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), batch.column("n"), pa.array(chance), pa.array(np.log10(chance * unseen)),
-                 pa.array(samples[0][2].astype(np.float32))], ["word", "n", "chance", "score", "spelling"])
+                [batch.column("word"), batch.column("n"), batch.column("followers"), pa.array(chance), pa.array(np.log10(chance * unseen)),
+                 pa.array(samples[0][2].astype(np.float32))], ["word", "n", "followers", "chance", "score", "spelling"])
 
-    return words.mapInArrow(run, "word long, n long, chance double, score double, spelling float")
+    return words.mapInArrow(run, "word long, n long, followers long, chance double, score double, spelling float")
 
 
-def _text_keys(words: Words) -> np.ndarray:
-    """A hash of each text's words in order."""
+def _text_keys(ids: pa.Array, words: Words) -> np.ndarray:
+    """A hash of each text's ``doc_id`` and its words in order."""
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(words.hash) * (2 * np.arange(len(words.hash), dtype=np.uint64) + np.uint64(1)))])
     first = words.bounds[:-1].astype(np.uint64)
     plain = np.concatenate([[np.uint64(0)], np.cumsum(mix(words.hash))])
     part = lambda s: s[words.bounds[1:]] - s[words.bounds[:-1]]
-    return mix(part(sums) - np.uint64(2) * first * part(plain)).view(np.int64)
+    own = mix(ids.cast(pa.int64()).fill_null(0).to_numpy().view(np.uint64) + _END) + ids.is_null().to_numpy(zero_copy_only=False)
+    return mix(mix(part(sums) - np.uint64(2) * first * part(plain)) ^ mix(own)).view(np.int64)
 
 
-def _document_pairs(docs: DataFrame, frequent: pa.Table) -> DataFrame:
-    """For each document a row with the gains of its frequent pairs summed up (pair is null), and one row for
-    each other pair: doc_id, text_key, pair, gain."""
-    order = np.argsort(frequent["pair"].to_numpy())
-    known, gain = (frequent[c].to_numpy()[order] for c in ("pair", "gain"))
+@dataclass
+class Frequent:
+    """The most frequent words and pairs, each sorted by hash, and what a pair seen once gains."""
+
+    words: dict[str, np.ndarray]
+    pairs: dict[str, np.ndarray]
+    discount: float
+
+    def gains(self, before: np.ndarray, word: np.ndarray, trained: np.ndarray) -> np.ndarray:
+        """What each pair gains; one that isn't frequent counts as seen once in training text and as unseen
+        elsewhere, and as unseen if one of its words isn't frequent."""
+        place, hit = _places(self.pairs["pair"], _pair_key(before, word).view(np.int64))
+        gain = np.zeros(len(word))
+        gain[hit] = self.pairs["gain"][place[hit]]
+        rest = np.flatnonzero(~hit & trained)
+        (b, b_known), (w, w_known) = (_places(self.words["word"], x[rest].view(np.int64)) for x in (before, word))
+        both = b_known & w_known
+        shared = (STRENGTH + self.discount * self.words["followers"][b[both]]) * self.words["chance"][w[both]]
+        gain[rest[both]] = np.log10(1 + (1 - self.discount) / shared)
+        return gain
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_chunks(batches, "text"):
-            words = split_words(texts)
-            before, word, owner = _word_pairs(words)
-            keys, text_key = _pair_key(before, word).view(np.int64), _text_keys(words)
-            place = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-            hit = known[place] == keys if len(known) else np.zeros(len(keys), dtype=bool)
-            of = np.append(np.arange(len(texts)), owner[~hit])
-            sums = np.bincount(owner[hit], gain[place[hit]], minlength=len(texts))
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0).take(pa.array(of)), pa.array(text_key[of]),
-                 pa.concat_arrays([pa.nulls(len(texts), pa.int64()), pa.array(keys[~hit])]),
-                 pa.array(np.append(sums, np.zeros(len(of) - len(texts))))], ["doc_id", "text_key", "pair", "gain"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text_key long, pair long, gain double")
+def _sorted_columns(table: pa.Table, key: str) -> dict[str, np.ndarray]:
+    order = np.argsort(table[key].to_numpy())
+    return {c: table[c].to_numpy()[order] for c in table.column_names}
 
 
-def _document_parts(docs: DataFrame, frequent: pa.Table) -> DataFrame:
-    """For each document a row with its frequent words summed up (word is null), and one row for each
-    other word: doc_id, text_key, word, n, n_known, base, score."""
-    order = np.argsort(frequent["word"].to_numpy())
-    known, count, score = (frequent[c].to_numpy()[order] for c in ("word", "n", "score"))
-    base = np.log10(count + 1.0)
+def _pair_changes(docs: DataFrame, gains: DataFrame, frequent: np.ndarray, parts: int, turn: int) -> DataFrame:
+    """text_key, score: what the pairs of ``gains`` (pair, gain, change) add to each text's score, for the parts of
+    one ``turn``. Held-out texts have the whole gain, others its ``change`` against that of a pair seen once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_chunks(batches, "text", COUNT_BYTES):
+            words = split_words(texts)
+            before, word, owner = _word_pairs(words)
+            key = _pair_key(before, word)
+            part = _part(key, parts)
+            of = np.flatnonzero(part % LOOKUPS == turn)
+            of = of[~_places(frequent, key[of].view(np.int64))[1]]
+            yield _packed(part[of], parts, pair=key[of], text=_text_keys(rows.column(0), words)[owner[of]],
+                          held_out=_held_out(rows.column(0).to_pylist())[owner[of]])
+
+    def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+        known = _sorted_columns(known.select(["pair", "gain", "change"]), "pair")
+        place, hit = _places(known["pair"], _unpacked(asked, "pair", np.int64))
+        place, held_out = place[hit], _unpacked(asked, "held_out", np.bool_)[hit]
+        text, which = np.unique(_unpacked(asked, "text", np.int64)[hit], return_inverse=True)
+        added = np.where(held_out, known["gain"][place], known["change"][place])
+        return pa.table({"text_key": text, "score": np.bincount(which, added, minlength=len(text)).astype(np.float64)})
+
+    part = F.expr(f"int(shiftrightunsigned(pair, 33) % {parts})")  # as in _part
+    known = gains.withColumn("part", part).where(F.col("part") % LOOKUPS == turn)
+    asked = docs.select("doc_id", "text").mapInArrow(run, "part int, pair binary, text binary, held_out binary")
+    return asked.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(look_up, "text_key long, score double")
+
+
+def _document_parts(docs: DataFrame, frequent: Frequent) -> DataFrame:
+    """For each document a row with its frequent words and the gains of its pairs summed up (word is null), and
+    one row for each other word: doc_id, text_key, word, n, n_known, base, score."""
+    known, score = frequent.words["word"], frequent.words["score"]
+    base = np.log10(frequent.words["n"] + 1.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_chunks(batches, "text"):
             ids = rows.column(0)
             words = split_words(texts)
-            n, owner, hashes = len(texts), words.text_of_word(), words.hash.view(np.int64)
-            text_key = _text_keys(words)
-            owner = np.append(owner, np.arange(n))
-            hashes = np.append(hashes, np.full(n, _END.view(np.int64)))
-            place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-            hit = known[place] == hashes if len(known) else np.zeros(len(hashes), dtype=bool)
+            n, text_key = len(texts), _text_keys(ids, words)
+            before, word, owner = _word_pairs(words)
+            gain = frequent.gains(before, word, ~_held_out(ids.to_pylist())[owner])
+            hashes = word.view(np.int64)
+            place, hit = _places(known, hashes)
             total = lambda x: np.bincount(owner[hit], x[place[hit]], minlength=n)
             yield _parts(ids, text_key, np.full(n, None), np.bincount(owner, minlength=n), np.bincount(owner[hit], minlength=n),
-                         total(base), total(score))
+                         total(base), total(score) + np.bincount(owner, gain, minlength=n))
             rest = np.flatnonzero(~hit)
             _, at, times = np.unique(mix(hashes[rest].view(np.uint64) ^ mix(owner[rest].astype(np.uint64) + np.uint64(1))), return_index=True, return_counts=True)
             at = rest[at]
@@ -338,48 +422,75 @@ def _parts(ids: pa.Array, text_key: np.ndarray, word: np.ndarray, n: np.ndarray,
          pa.array(base), pa.array(score)], ["doc_id", "text_key", "word", "n", "n_known", "base", "score"])
 
 
+def _seated(counts: DataFrame, repeated: DataFrame, total: int, kinds: int) -> tuple[DataFrame, DataFrame, WordRestaurant, float]:
+    """Sample all restaurants: scored words, the ``repeated`` pairs with their last tables, the word
+    restaurant and the discount of pairs."""
+    with temporary_tables(counts.sparkSession):
+        again, twice = repeated.agg(F.sum("n"), F.count_if(F.col("n") == 2)).first()
+        discount = _discount(total - (again or 0), twice)
+        words = _with_tables(counts, repeated)
+        room = WordRestaurant(0, kinds, 0, None)
+        for sweep in range(SWEEPS):
+            customers, *few = words.agg(F.sum("customers"), *[F.count_if(F.col("customers") == n) for n in (1, 2)]).first()
+            room.customers, room.discount = customers or 0, _discount(*few)
+            codes, tables, room.tables = _trigrams(words, room, sweep)
+            room.spelling = fit_spelling(codes, tables)
+            if sweep < SWEEPS - 1:
+                repeated = _seat_pairs(repeated, words, room, discount, sweep)
+                words = _with_tables(counts, repeated)
+        return materialise(_scored_words(words, room, discount), "word-scores", keep=True), repeated, room, discount
+
+
+def _gains(pairs: DataFrame, scored: DataFrame, often: int, discount: float) -> DataFrame:
+    """pair (its key), n, gain (log10 of what the pair adds to its word's chance) and change (the gain less that
+    of a pair seen once, which texts count for two frequent words)."""
+    common = lambda name: (F.col("n") >= often).alias(name)
+    shared = (STRENGTH + discount * F.col("followers")) * F.col("chance")
+    beside = _beside_words(pairs, scored.select("word", "followers", common("first")), scored.select("word", "chance", common("second")))
+    once = F.when(F.col("first") & F.col("second"), F.log10(1 + (1 - discount) / shared)).otherwise(0.0)
+    return (beside.select(F.expr(_PAIR_KEY).alias("pair"), "n", F.log10(1 + (F.col("n") - discount * F.col("tables")) / shared).alias("gain"), once.alias("once"))
+            .select("pair", "n", "gain", (F.col("gain") - F.col("once")).alias("change")))
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``held_out``, ``n_tokens``,
     ``n_known``, ``train_tokens``, ``base_score`` (smoothed word frequencies) and ``score`` (the model's
     log10 probability of the text).
 
     Documents whose CRC-32 of the id leaves 2 modulo 7 are held out of training."""
-    counts = materialise(_count_words(docs), "word-counts")
-    total, kinds = counts.agg(F.sum("n"), F.count("*")).first()
-    total = total or 0
-    pairs = materialise(_count_pairs(docs), "pair-counts").withColumn("tables", F.lit(1).cast("long"))
-    discount = _discount(pairs, "n")
-    single, repeated = pairs.where("n = 1"), pairs.where("n > 1")
-    words = _with_tables(counts, pairs)
-    room = WordRestaurant(0, kinds, 0, None)
-    for sweep in range(SWEEPS):
-        room.customers, room.discount = words.agg(F.sum("customers")).first()[0] or 0, _discount(words, "customers")
-        codes, tables, room.tables = _trigrams(words, room, sweep)
-        room.spelling = fit_spelling(codes, tables)
-        if sweep < SWEEPS - 1:
-            repeated = _seat_pairs(repeated, words, room, discount, sweep)
-            words = _with_tables(counts, single.unionByName(repeated))
-    scored = materialise(_scored_words(words, room, discount), "word-scores")
-    frequent = scored.where(F.col("n") >= max(total * FREQUENT, 1)).select("word", "n", "score").toArrow()
-
-    left = max(1 - (scored.agg(F.sum("spelling")).first()[0] or 0), 1e-9)
+    spark = docs.sparkSession
+    with temporary_tables(spark):
+        with temporary_tables(spark):
+            counts = materialise(_count_words(docs), "word-counts")
+            total, kinds = counts.agg(F.sum("n"), F.count("*")).first()
+            total = total or 0
+            parts = max(math.ceil(total / PART_TOKENS), 64)
+            often = _often(counts, total)
+            known = np.sort(counts.where(F.col("n") >= often).select("word").toArrow()["word"].to_numpy())
+            pairs = materialise(_count_pairs(docs, known, parts), "pair-counts").withColumn("tables", F.lit(1).cast("long"))
+            scored, repeated, room, discount = _seated(counts, pairs.where("n > 1"), total, kinds)
+            gains = materialise(_gains(pairs.where("n = 1").unionByName(repeated), scored, often, discount), "pair-gains", keep=True)
+            left = max(1 - (scored.agg(F.sum("spelling")).first()[0] or 0), 1e-9)
+            words = scored.where(F.col("n") >= often).drop("spelling").toArrow()
+            rare = materialise(scored.where(F.col("n") < often).select("word", F.col("n").alias("c"), F.col("score").alias("own")), "rare-words", keep=True)
+        rare = materialise(rare, "rare-words", keep=True)
+        pairs_often = _often(gains, total)
+        frequent = Frequent(_sorted_columns(words, "word"), _sorted_columns(
+            gains.where(F.col("n") >= pairs_often).select("pair", "gain").toArrow(), "pair"), discount)
+        others = gains.where(F.col("n") < pairs_often)
+        changes = [materialise(_pair_changes(docs, others, frequent.pairs["pair"], parts, turn), "pair-changes", keep=True)
+                   for turn in range(LOOKUPS)]
     unknown = float(np.log10(room.opening() * left / (STRENGTH + room.customers)))
-    own, shared = F.col("n") - discount * F.col("tables"), (STRENGTH + discount * F.col("followers")) * F.col("chance")
-    gains = materialise(_beside_words(single.unionByName(repeated), words, scored)
-                        .select(F.expr(_PAIR_KEY).alias("pair"), "n", F.log10(1 + own / shared).alias("gain")), "pair-gains")
-    often = F.col("n") >= max(total * FREQUENT, 1)
-    in_pairs = _document_pairs(docs, gains.where(often).select("pair", "gain").toArrow())
-    gained = (in_pairs.where("pair is not null").drop("gain").join(gains.where(~often).select("pair", "gain"), "pair")
-              .unionByName(in_pairs.where("pair is null"))
-              .select("doc_id", "text_key", *[F.lit(0).alias(c) for c in ("rows", "n", "n_known")], F.lit(0.0).alias("base"), F.col("gain").alias("score")))
+    gained = reduce(DataFrame.unionByName, changes).select(
+        F.lit(None).cast("long").alias("doc_id"), "text_key", *[F.lit(0).alias(c) for c in ("rows", "n", "n_known")], F.lit(0.0).alias("base"), "score")
     parts = _document_parts(docs, frequent)
-    rare = scored.where(F.col("n") < max(total * FREQUENT, 1)).select("word", F.col("n").alias("c"), F.col("score").alias("own"))
     seen, times = F.col("c").isNotNull(), F.col("n")
     joined = parts.where("word is not null").join(rare, "word", "left").select(
         "doc_id", "text_key", F.lit(0).alias("rows"), F.lit(0).alias("n"), F.when(seen, times).otherwise(0).alias("n_known"),
         F.when(seen, times * F.log10(F.col("c") + 1.0)).otherwise(0.0).alias("base"), (times * F.coalesce("own", F.lit(unknown))).alias("score"))
     whole = parts.where("word is null").select("doc_id", "text_key", F.lit(1).alias("rows"), "n", "n_known", "base", "score")
-    per = whole.unionByName(joined).unionByName(gained).groupBy("doc_id", "text_key").agg(*[F.sum(c).alias(c) for c in ("rows", "n", "n_known", "base", "score")])
+    per = whole.unionByName(joined).unionByName(gained).groupBy("text_key").agg(
+        F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("rows", "n", "n_known", "base", "score")])
     smoothing = float(np.log10(total + kinds + 1))
     share = lambda c: F.expr(f"{c} div rows")
     return per.select("doc_id", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False)).alias("held_out"),
