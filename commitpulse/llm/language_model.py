@@ -341,17 +341,15 @@ class Frequent:
     pairs: dict[str, np.ndarray]
     discount: float
 
-    def gains(self, before: np.ndarray, word: np.ndarray, trained: np.ndarray) -> np.ndarray:
+    def gains(self, before: np.ndarray, word: np.ndarray, at: np.ndarray, known: np.ndarray, trained: np.ndarray) -> np.ndarray:
         """What each pair gains; one that isn't frequent counts as seen once in training text and as unseen
-        elsewhere, and as unseen if one of its words isn't frequent."""
+        elsewhere, and as unseen if one of its words isn't frequent. ``at`` and ``known`` are the words' places."""
         place, hit = _places(self.pairs["pair"], _pair_key(before, word).view(np.int64))
         gain = np.zeros(len(word))
         gain[hit] = self.pairs["gain"][place[hit]]
-        rest = np.flatnonzero(~hit & trained)
-        (b, b_known), (w, w_known) = (_places(self.words["word"], x[rest].view(np.int64)) for x in (before, word))
-        both = b_known & w_known
-        shared = (STRENGTH + self.discount * self.words["followers"][b[both]]) * self.words["chance"][w[both]]
-        gain[rest[both]] = np.log10(1 + (1 - self.discount) / shared)
+        once = np.flatnonzero(~hit & trained & known & np.roll(known, 1))  # the word before is the last token, as an end precedes each text
+        shared = (STRENGTH + self.discount * self.words["followers"][at[once - 1]]) * self.words["chance"][at[once]]
+        gain[once] = np.log10(1 + (1 - self.discount) / shared)
         return gain
 
 
@@ -389,8 +387,8 @@ def _pair_changes(docs: DataFrame, gains: DataFrame, frequent: np.ndarray, parts
 
 
 def _document_parts(docs: DataFrame, frequent: Frequent) -> DataFrame:
-    """For each document a row with its frequent words and the gains of its pairs summed up (word is null), and
-    one row for each other word: doc_id, text_key, word, n, n_known, base, score."""
+    """For each document a row with its frequent words and the gains of its pairs summed up (rows is 1, word is the
+    text's key), and one row for each other word (rows is 0): doc_id, text_key, word, rows, n, n_known, base, score."""
     known, score = frequent.words["word"], frequent.words["score"]
     base = np.log10(frequent.words["n"] + 1.0)
 
@@ -400,26 +398,26 @@ def _document_parts(docs: DataFrame, frequent: Frequent) -> DataFrame:
             words = split_words(texts)
             n, text_key = len(texts), _text_keys(ids, words)
             before, word, owner = _word_pairs(words)
-            gain = frequent.gains(before, word, ~_held_out(ids.to_pylist())[owner])
             hashes = word.view(np.int64)
             place, hit = _places(known, hashes)
+            gain = frequent.gains(before, word, place, hit, ~_held_out(ids.to_pylist())[owner])
             total = lambda x: np.bincount(owner[hit], x[place[hit]], minlength=n)
-            yield _parts(ids, text_key, np.full(n, None), np.bincount(owner, minlength=n), np.bincount(owner[hit], minlength=n),
+            yield _parts(ids, text_key, text_key, 1, np.bincount(owner, minlength=n), np.bincount(owner[hit], minlength=n),
                          total(base), total(score) + np.bincount(owner, gain, minlength=n))
             rest = np.flatnonzero(~hit)
             _, at, times = np.unique(mix(hashes[rest].view(np.uint64) ^ mix(owner[rest].astype(np.uint64) + np.uint64(1))), return_index=True, return_counts=True)
             at = rest[at]
             none = np.zeros(len(at))
-            yield _parts(ids.take(pa.array(owner[at])), text_key[owner[at]], hashes[at], times, none, none, none)
+            yield _parts(ids.take(pa.array(owner[at])), text_key[owner[at]], hashes[at], 0, times, none, none, none)
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, text_key long, word long, n int, n_known int, base double, score double")
+        run, "doc_id long, text_key long, word long, rows int, n int, n_known int, base double, score double")
 
 
-def _parts(ids: pa.Array, text_key: np.ndarray, word: np.ndarray, n: np.ndarray, n_known: np.ndarray, base: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
+def _parts(ids: pa.Array, text_key: np.ndarray, word: np.ndarray, rows: int, n: np.ndarray, n_known: np.ndarray, base: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [ids, pa.array(text_key), pa.array(word, pa.int64()), pa.array(n.astype(np.int32)), pa.array(n_known.astype(np.int32)),
-         pa.array(base), pa.array(score)], ["doc_id", "text_key", "word", "n", "n_known", "base", "score"])
+        [ids, pa.array(text_key), pa.array(word, pa.int64()), pa.array(np.full(len(word), rows, np.int32)), pa.array(n.astype(np.int32)), pa.array(n_known.astype(np.int32)),
+         pa.array(base), pa.array(score)], ["doc_id", "text_key", "word", "rows", "n", "n_known", "base", "score"])
 
 
 def _seated(counts: DataFrame, repeated: DataFrame, total: int, kinds: int) -> tuple[DataFrame, DataFrame, WordRestaurant, float]:
@@ -484,12 +482,14 @@ def score_documents(docs: DataFrame) -> DataFrame:
     gained = reduce(DataFrame.unionByName, changes).select(
         F.lit(None).cast("long").alias("doc_id"), "text_key", *[F.lit(0).alias(c) for c in ("rows", "n", "n_known")], F.lit(0.0).alias("base"), "score")
     parts = _document_parts(docs, frequent)
-    seen, times = F.col("c").isNotNull(), F.col("n")
-    joined = parts.where("word is not null").join(rare, "word", "left").select(
-        "doc_id", "text_key", F.lit(0).alias("rows"), F.lit(0).alias("n"), F.when(seen, times).otherwise(0).alias("n_known"),
-        F.when(seen, times * F.log10(F.col("c") + 1.0)).otherwise(0.0).alias("base"), (times * F.coalesce("own", F.lit(unknown))).alias("score"))
-    whole = parts.where("word is null").select("doc_id", "text_key", F.lit(1).alias("rows"), "n", "n_known", "base", "score")
-    per = whole.unionByName(joined).unionByName(gained).groupBy("text_key").agg(
+    # The documents' own rows take part in the join, where they match no word: the texts are then read once.
+    whole, seen = F.col("rows") == 1, F.col("c").isNotNull()
+    joined = parts.join(rare.withColumn("rows", F.lit(0)), ["word", "rows"], "left").select(
+        "doc_id", "text_key", "rows", F.when(whole, F.col("n")).otherwise(0).alias("n"),
+        F.when(seen, F.col("n")).otherwise(F.col("n_known")).alias("n_known"),
+        F.when(seen, F.col("n") * F.log10(F.col("c") + 1.0)).otherwise(F.col("base")).alias("base"),
+        F.when(whole, F.col("score")).otherwise(F.col("n") * F.coalesce("own", F.lit(unknown))).alias("score"))
+    per = joined.unionByName(gained).groupBy("text_key").agg(
         F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("rows", "n", "n_known", "base", "score")])
     smoothing = float(np.log10(total + kinds + 1))
     share = lambda c: F.expr(f"{c} div rows")
