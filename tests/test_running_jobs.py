@@ -104,3 +104,16 @@ def test_requests_in_portions_with_restarts(spark, sf001, workdir):
 def test_golden_log_refresh(spark, workdir):
     golden_log(spark).write.parquet(f"{workdir}/log/segment=0")
     assert rows_of_spark(stream_jobs.refresh_commit_metrics(spark, f"{workdir}/log", f"{workdir}/state")) == batch_metrics(spark, golden_log(spark))
+
+
+def test_stored_metrics_read_the_revised_counts_once(spark, workdir):
+    """The second portion empties groups, and has a commit without author and language."""
+    for n in (0, 1):
+        rows = [r for _, batch, r in golden_rows() if (batch > 0) == n]
+        if n:
+            rows.append((12, 0, "u9", commit_message("ann", None, "u9", "2024-01-04T09:00:00", None), dt.datetime(2024, 1, 6)))
+        spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{workdir}/log/segment={n}")
+        metrics = stream_jobs.refresh_commit_metrics(spark, f"{workdir}/log", f"{workdir}/state")
+    assert rows_of_spark(metrics) == batch_metrics(spark, read_log(spark, f"{workdir}/log"))
+    plan = metrics._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [table_name") == 1
