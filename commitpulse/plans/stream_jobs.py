stream_resume: read the revised counts once, and derive only the tables that its jobs read

Symptom: the job scanned and reduced the stored author counts twice for its result, and its tracker wrote a table of current commits and one of daily authors that no job of the run reads.
Evidence: on the larger commit log (0.08 GB) 2,074,247 rows were read, 0.40 GB of disk was used, and the run took 1,115 CPU seconds a GB.
Fix: one read of the author counts gives both metrics, and the tracker is told which outputs the jobs use, as in the other streaming jobs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1011 -> 933 s, shuffle 3.43 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 16.64 -> 14.44 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5232 -> 3961 s, shuffle 27.05 -> 18.16 GB, spill 18.20 -> 11.36 GB, read 85.07 -> 68.84 GB, longest task 48 -> 36 s, peak JVM execution memory of a task 1577 -> 805 MB; with hot keys, at 1 GB of input CPU 1041 -> 949 s, shuffle 3.43 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 16.19 -> 13.99 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -77,27 +77,36 @@ def stream_late_commit_arrivals(spark: SparkSession, base_dir: str) -> DataFrame
             .run(("tracker", "late_arrivals")).late_arrivals())
 
 
+# The author tables whose metric has another name.
+REVISED_METRICS = {"commits_by_login": "commits_by_author", "commiters_by_day_login": "commits_by_day_author",
+                   "languages": "commits_by_latest_language"}
+
+
+def revised_metrics(streams: CommitMetricStreams) -> DataFrame:
+    """(metric, key1, key2, value) of all author tables, from one read of their counts. Groups that
+    revisions have emptied are left out."""
+    # The columns that a table doesn't group by are NULL.
+    return (streams.revised_counts().where("commits > 0").replace(REVISED_METRICS, subset="table_name")
+            .select(F.col("table_name").alias("metric"), F.coalesce("day", "login", "language").alias("key1"),
+                    F.when(F.col("day").isNotNull(), F.col("login")).alias("key2"), F.col("commits").alias("value")))
+
+
 def resumed_metrics(streams: CommitMetricStreams) -> DataFrame:
     """Committer metrics plus commits per author and per day, as
     (metric, key, value), from a job's outputs."""
-    revised = streams.revised_counts().where(F.col("commits") > 0)
-    by_author = (revised.where(F.col("table_name") == "commits_by_login")
-                 .select(F.lit("commits_by_author").alias("metric"), F.col("login").alias("key"),
-                         F.col("commits").alias("value")))
-    by_day = (revised.where(F.col("table_name") == "daily_commits")
-              .select(F.lit("daily_commits").alias("metric"), F.col("day").alias("key"),
-                      F.col("commits").alias("value")))
-    return streams.running_counts().unionByName(by_author).unionByName(by_day)
+    author_metrics = revised_metrics(streams).where(F.col("metric").isin("commits_by_author", "daily_commits"))
+    return streams.running_counts().unionByName(author_metrics.select("metric", F.col("key1").alias("key"), "value"))
 
 
 def stream_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the committer and author metric jobs, stop, and start them again
     from their checkpoints: the second run finds its state and positions and
     adds nothing twice."""
-    streams = metric_streams(spark, base_dir, "stream_resume")
+    outputs = (*COUNTED, "deltas")
+    streams = metric_streams(spark, base_dir, "stream_resume", outputs=outputs)
     stages = ("tracker", "first_counts", "revised", "committers")
     streams.run(stages)
-    restarted = CommitMetricStreams(spark, streams.log, streams.work)
+    restarted = CommitMetricStreams(spark, streams.log, streams.work, outputs=outputs)
     restarted.run(stages)
     return resumed_metrics(restarted)
 
@@ -149,20 +158,6 @@ def stream_requests_to_commits(spark: SparkSession, base_dir: str,
 METRIC_STAGES = ("tracker", "first_counts", "revised", "daily_authors")
 
 
-# The author tables whose metric has another name.
-REVISED_METRICS = {"commits_by_login": "commits_by_author", "commiters_by_day_login": "commits_by_day_author",
-                   "languages": "commits_by_latest_language"}
-
-
-def revised_metrics(streams: CommitMetricStreams) -> DataFrame:
-    """(metric, key1, key2, value) of all author tables, from one read of their counts. Groups that
-    revisions have emptied are left out."""
-    # The columns that a table doesn't group by are NULL.
-    return (streams.revised_counts().where("commits > 0").replace(REVISED_METRICS, subset="table_name")
-            .select(F.col("table_name").alias("metric"), F.coalesce("day", "login", "language").alias("key1"),
-                    F.when(F.col("day").isNotNull(), F.col("login")).alias("key2"), F.col("commits").alias("value")))
-
-
 def stored_metrics(streams: CommitMetricStreams) -> DataFrame:
     """All metrics of a job as they stand: (metric, key1, key2, value). Groups that revisions have
     emptied are left out, and the two totals are 0 before the first commit."""

@@ -117,3 +117,13 @@ def test_stored_metrics_read_the_revised_counts_once(spark, workdir):
     assert rows_of_spark(metrics) == batch_metrics(spark, read_log(spark, f"{workdir}/log"))
     plan = metrics._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [table_name") == 1
+
+
+def test_resumed_metrics_read_the_revised_counts_once(spark, workdir):
+    without_names = (12, 0, "u9", commit_message(None, None, "u9", "2024-01-04T09:00:00", None), dt.datetime(2024, 1, 6))
+    log = golden_log(spark).union(spark.createDataFrame([without_names], LOG_SCHEMA))
+    log.write.parquet(f"{workdir}/{COMMIT_LOG}.parquet")
+    found = stream_jobs.stream_resume(spark, workdir)
+    left_out = ("daily_authors", "commits_by_day_author", "commits_by_latest_language", "top_committers")
+    assert rows_of_spark(found) == [(metric, key, value) for metric, key, _, value in batch_metrics(spark, log) if metric not in left_out]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [table_name") == 1
