@@ -3,6 +3,8 @@ disagree in planned ways; every metric has a hand-derived answer."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from commitpulse.operators import commits as C
@@ -118,3 +120,21 @@ def test_changelog_is_the_same_for_any_chunk_width(decoded, chunk):
     flat = C.flat_commits(decoded)
     expected = sorted(tuple(r) for r in D.commit_changelog(flat).collect())
     assert sorted(tuple(r) for r in D.commit_changelog(flat, chunk_seqs=chunk).collect()) == expected
+
+
+def test_changelog_shuffles_only_the_columns_that_are_read(decoded):
+    authors = D.commit_changelog(C.flat_commits(decoded)).select("day", "login").distinct()
+    plan = authors._jdf.queryExecution().optimizedPlan().toString()
+    assert "AS repository_language#" not in plan and "last(repository_language" not in plan and "last(author_date" not in plan
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 100])
+def test_changelog_keeps_what_repeated_and_incomplete_records_leave_out(spark, chunk):
+    day = dt.datetime(2024, 1, 1)
+    schema = "seq long, url string, author_login string, author_date string, repository_language string, event_time timestamp"
+    rows = [(0, "u1", None, None, None, day), (1, "u1", "ann", "d1", "Go", day), (1, "u1", "ann", "d1", "Go", day),
+            (4, "u1", None, "d2", None, day - dt.timedelta(days=1)), (6, None, "bob", "d3", None, day), (7, "u1", "cy", None, "", day)]
+    versions = D.commit_changelog(spark.createDataFrame(rows, schema), chunk_seqs=chunk)
+    found = [(r.seq, r.login, r.date, r.language, r.day) for r in versions.orderBy("seq").collect()]
+    assert found == [(0, None, None, None, "2024-01-01"), (1, "ann", "d1", "Go", "2024-01-01"), (1, "ann", "d1", "Go", "2024-01-01"),
+                     (4, "ann", "d2", "Go", "2024-01-01"), (6, "bob", "d3", None, "2024-01-01"), (7, "cy", "d2", "", "2024-01-01")]

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from commitpulse.operators import states as ST
 from commitpulse.operators import summary as S
+from commitpulse.operators.commits import decode_commits
 from commitpulse.plans import commit_metrics as cm
 from commitpulse.plans import commit_tables as ct
 from commitpulse.plans import stream_jobs as sj
@@ -95,3 +97,10 @@ def test_records_read_once_are_not_kept(spark, workdir, monkeypatch):
     tracker.handle_batch(golden_log(spark), 0, workdir, ("first",))
     assert during == [1, 1]
     assert spark.read.parquet(f"{workdir}/first").count() == 8
+
+
+def test_a_first_batch_is_not_joined_with_earlier_states(spark, workdir):
+    batch = ST.fold_records(decode_commits(golden_log(spark)))
+    joined = ST.joined_states(batch, tracker.states_before(spark, workdir, 0))
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert joined.count() == joined.where("old IS NULL AND new.first.seq IS NOT NULL").count() == 8
